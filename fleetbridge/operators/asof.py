@@ -4,8 +4,8 @@ Spark has no as-of join. An equi-join on the key followed by a time filter
 would compare every left row with every right row of its key, which is
 quadratic for a busy device. Instead both sides are unioned, sorted once per
 key by time, and each left row takes the first right row that follows it
-through one window (``first(..., ignorenulls)`` over the following rows).
-The cost is one shuffle and one sort, linear in the rows of a key.
+through one running window. The cost is one shuffle and one sort, linear in
+the rows of a key.
 """
 
 from __future__ import annotations
@@ -16,34 +16,41 @@ from pyspark.sql import functions as F
 
 def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
                      right_time: str, right_tiebreak: list[str], payload: list[str],
-                     prefix: str = "match_") -> DataFrame:
+                     prefix: str = "match_", inclusive: bool = True) -> DataFrame:
     """Left rows with the payload of the earliest right row of the same key at or after them.
 
     Right rows with equal time are ordered by ``right_tiebreak``. A right row
-    with exactly the left row's time counts as after it. The payload columns
-    come back prefixed with ``prefix`` (null when nothing follows).
+    with exactly the left row's time counts as following it when
+    ``inclusive``; otherwise only strictly later right rows do. The payload
+    columns come back prefixed with ``prefix`` (null when nothing follows).
+    Left rows with a null time match nothing.
     """
+    left_side, right_side = (0, 1) if inclusive else (1, 0)
     lcols = left.columns
     payload_struct = F.struct(*[F.col(c) for c in payload])
     l_side = left.select(
         *[F.col(c) for c in lcols],
-        F.col(left_time).alias("_t"), F.lit(0).alias("_side"),
+        F.col(left_time).alias("_t"), F.lit(left_side).alias("_side"),
         *[F.lit(None).cast(right.schema[c].dataType).alias(f"_tb_{i}")
           for i, c in enumerate(right_tiebreak)],
         F.lit(None).cast(payload_struct_type(right, payload)).alias("_payload"))
     r_side = right.select(
         *[(F.col(c) if c in keys else F.lit(None).cast(left.schema[c].dataType)).alias(c)
           for c in lcols],
-        F.col(right_time).alias("_t"), F.lit(1).alias("_side"),
+        F.col(right_time).alias("_t"), F.lit(right_side).alias("_side"),
         *[F.col(c).alias(f"_tb_{i}") for i, c in enumerate(right_tiebreak)],
         payload_struct.alias("_payload"))
     both = l_side.unionByName(r_side)
-    order = ["_t", "_side"] + [f"_tb_{i}" for i in range(len(right_tiebreak))]
+    # Sorting descending turns "the first right row after me" into "the last
+    # right row before me", which a running frame computes incrementally.
+    order = [F.col(c).desc_nulls_last()
+             for c in ["_t", "_side"] + [f"_tb_{i}" for i in range(len(right_tiebreak))]]
     w = (Window.partitionBy(*keys).orderBy(*order)
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    matched = (both.withColumn("_next", F.first("_payload", ignorenulls=True).over(w))
-               .filter(F.col("_side") == 0))
-    return matched.select(*lcols, *[F.col(f"_next.{c}").alias(prefix + c) for c in payload])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = (both.withColumn("_next", F.last("_payload", ignorenulls=True).over(w))
+               .filter(F.col("_side") == left_side))
+    nxt = F.when(F.col("_t").isNotNull(), F.col("_next"))
+    return matched.select(*lcols, *[nxt[c].alias(prefix + c) for c in payload])
 
 
 def payload_struct_type(df: DataFrame, cols: list[str]):

@@ -10,6 +10,7 @@ from fleetbridge.operators.actuals import consolidated_actuals
 from fleetbridge.operators.batches import attribute_to_batches
 from fleetbridge.operators.batches import batch_intervals as intervals_of
 from fleetbridge.operators.exports import latest_instructions
+from fleetbridge.sources.acks import parse_acks
 from fleetbridge.sources.tables import Tables
 
 DEVICE = F.struct("area", "device_id")
@@ -173,3 +174,28 @@ def approx_distinct_products_per_device(spark: SparkSession, root: str) -> DataF
 def batch_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Batch open events as intervals ending at the device's next batch event."""
     return intervals_of(Tables(spark, root).batch_events)
+
+
+def fleet_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily commands created and failed, files landed, packs and fatal ack lines."""
+    t = Tables(spark, root)
+    cmds = (t.commands.groupBy(F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("commands_created"),
+                 F.count_if(F.col("status") == 3).alias("commands_failed")))
+    files = (t.landed_lines.filter(~F.col("file_path").endswith(".tmp"))
+             .groupBy(F.to_date("landed_at").alias("day"))
+             .agg(F.countDistinct("file_path").alias("files_landed")))
+    packs = (_kept(spark, root).filter(F.col("process_date").isNotNull())
+             .groupBy(F.col("process_date").alias("day"))
+             .agg(F.coalesce(F.sum("actual_qty"), F.lit(0)).cast("long").alias("packs")))
+    fatal = (parse_acks(t.landed_lines).filter(F.col("kind") == "fatal")
+             .groupBy(F.to_date("landed_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("fatal_lines")))
+    days = (cmds.join(files, "day", "full_outer").join(packs, "day", "full_outer")
+            .join(fatal, "day", "full_outer"))
+    counts = ["commands_created", "commands_failed", "files_landed", "packs", "fatal_lines"]
+    out = days.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    any_nonzero = F.lit(False)
+    for c in counts:
+        any_nonzero = any_nonzero | (F.col(c) != 0)
+    return out.filter(any_nonzero)

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the production reports, used as test oracles."""
 
+from fleetbridge.plans.acks_sql import ACK_PARSED_CTE
 from fleetbridge.plans.ingest_sql import WITH_CONSOLIDATED
 
 # Valid HHmmss as a DuckDB predicate on label_start.
@@ -121,3 +122,21 @@ FROM l LEFT JOIN intervals i
   ON i.area = l.area AND i.device_id = l.device_id AND i.start_ts <= l.ts
  AND (i.end_ts IS NULL OR l.ts < i.end_ts)
 GROUP BY l.area, l.device_id, i.order_no"""
+
+FLEET_DAILY_KPIS_SQL = (WITH_CONSOLIDATED + "," + ACK_PARSED_CTE + r""",
+c AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS commands_created,
+        count(*) FILTER (WHERE status = 3) AS commands_failed FROM commands GROUP BY 1),
+f AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, count(DISTINCT file_path) AS files_landed
+      FROM landed_lines WHERE NOT suffix(file_path, '.tmp') GROUP BY 1),
+p AS (SELECT process_date AS day, CAST(coalesce(sum(actual_qty), 0) AS BIGINT) AS packs
+      FROM kept WHERE process_date IS NOT NULL GROUP BY 1),
+x AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, count(*) AS fatal_lines
+      FROM ack_lines WHERE kind = 'fatal' GROUP BY 1),
+d AS (SELECT day FROM c UNION SELECT day FROM f UNION SELECT day FROM p UNION SELECT day FROM x)
+SELECT d.day, coalesce(c.commands_created, 0) AS commands_created,
+  coalesce(c.commands_failed, 0) AS commands_failed, coalesce(f.files_landed, 0) AS files_landed,
+  coalesce(p.packs, 0) AS packs, coalesce(x.fatal_lines, 0) AS fatal_lines
+FROM d LEFT JOIN c ON c.day = d.day LEFT JOIN f ON f.day = d.day LEFT JOIN p ON p.day = d.day
+LEFT JOIN x ON x.day = d.day
+WHERE coalesce(c.commands_created, 0) + coalesce(c.commands_failed, 0)
+  + coalesce(f.files_landed, 0) + coalesce(p.packs, 0) + coalesce(x.fatal_lines, 0) <> 0""")
