@@ -13,7 +13,6 @@ from fleetbridge.operators.exports import latest_instructions
 from fleetbridge.sources.acks import parse_acks
 from fleetbridge.sources.tables import Tables
 
-DEVICE = F.struct("area", "device_id")
 
 
 def _kept(spark: SparkSession, root: str, formats=("fixed", "csv")) -> DataFrame:
