@@ -26,9 +26,11 @@ def log_date(path="file_path") -> F.Column:
     return F.when(d.rlike("^[0-9]{8}$"), F.try_to_date(d, "yyyyMMdd"))
 
 
-def audit_events(lines: DataFrame) -> DataFrame:
-    """One event row per log line, continuation lines attached to their record."""
-    df = distinct_lines(lines)
+def record_fields(lines: DataFrame) -> DataFrame:
+    """Parse each line on its own: record flag and, for records, time and fields.
+
+    Needs no other line, so it also runs on an unordered stream of lines.
+    """
     parts = F.split(F.col("line"), r"\^", 5)
     is_record = (F.size(parts) == 5) & F.get(parts, 0).rlike(TIME_PATTERN)
     t = F.get(parts, 0)
@@ -38,9 +40,15 @@ def audit_events(lines: DataFrame) -> DataFrame:
     rec = F.when(is_record, F.struct(ts.alias("log_ts"), F.get(parts, 1).alias("area"),
                                      F.get(parts, 2).alias("device_id"),
                                      F.get(parts, 3).alias("step")))
-    df = df.select("file_path", "line_no", "line", F.coalesce(is_record, F.lit(False))
-                   .alias("is_record"), rec.alias("rec"),
-                   F.when(is_record, F.get(parts, 4)).alias("record_message"))
+    return lines.select("file_path", "line_no", "line",
+                        F.coalesce(is_record, F.lit(False)).alias("is_record"),
+                        rec.alias("rec"),
+                        F.when(is_record, F.get(parts, 4)).alias("record_message"))
+
+
+def audit_events(lines: DataFrame) -> DataFrame:
+    """One event row per log line, continuation lines attached to their record."""
+    df = record_fields(distinct_lines(lines))
     w = (Window.partitionBy("file_path").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("owner", F.last("rec", ignorenulls=True).over(w))
