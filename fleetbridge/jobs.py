@@ -12,7 +12,17 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fleetbridge.plans import acks, audit, dispatch, exports, ingest, production, replies
+from fleetbridge.plans import (
+    acks,
+    audit,
+    dispatch,
+    exchange,
+    exports,
+    ingest,
+    models,
+    production,
+    replies,
+)
 
 JOBS = {
     # Ingest of device uploads
@@ -82,6 +92,14 @@ JOBS = {
     "undelivered_export_backlog": exports.undelivered_export_backlog,
     "latest_delivery_state": exports.latest_delivery_state,
     "route_delivery_plan": exports.route_delivery_plan,
+    # Exchange steps over the fleet
+    "collection_requests": exchange.collection_requests,
+    "relay_staging_tiers": exchange.relay_staging_tiers,
+    "send_reference_masters": exchange.send_reference_masters,
+    "run_fleet_exchange_pass": exchange.run_fleet_exchange_pass,
+    # Models
+    "predict_command_failure": models.predict_command_failure,
+    "forecast_store_demand": models.forecast_store_demand,
 }
 
 
