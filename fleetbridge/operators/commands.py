@@ -99,14 +99,17 @@ def settle(commands: DataFrame, outcomes: DataFrame, at, memo_limit: int = 200)
     """
     o = outcomes.select("command_id", F.col("error").alias("_error"),
                         F.lit(True).alias("_has_outcome"))
-    j = commands.join(o, "command_id", "left")
-    applies = F.col("_has_outcome") & (F.col("status") == PENDING)
-    failed = F.coalesce(F.col("_error"), F.lit("")) != ""
-    return (j.withColumn("status", F.when(applies & failed, F.lit(FAILED))
-                         .when(applies, F.lit(SUCCEEDED)).otherwise(F.col("status")))
-            .withColumn("memo", F.when(applies & failed, F.substring("_error", 1, memo_limit))
-                        .when(applies, F.lit(None)).otherwise(F.col("memo")))
-            .withColumn("settled_at", F.when(applies, F.lit(at).cast("timestamp"))
-                        .otherwise(F.col("settled_at")))
-            .drop("_error", "_has_outcome")
+    j = commands.join(o, "command_id", "left").withColumns({
+        "_applies": F.coalesce(F.col("_has_outcome"), F.lit(False))
+        & (F.col("status") == PENDING),
+        "_failed": F.coalesce(F.col("_error"), F.lit("")) != ""})
+    applies, failed = F.col("_applies"), F.col("_failed")
+    return (j.withColumns({
+                "status": F.when(applies & failed, F.lit(FAILED))
+                .when(applies, F.lit(SUCCEEDED)).otherwise(F.col("status")),
+                "memo": F.when(applies & failed, F.substring("_error", 1, memo_limit))
+                .when(applies, F.lit(None)).otherwise(F.col("memo")),
+                "settled_at": F.when(applies, F.lit(at).cast("timestamp"))
+                .otherwise(F.col("settled_at"))})
+            .drop("_error", "_has_outcome", "_applies", "_failed")
             .select(*commands.columns))

@@ -12,7 +12,8 @@ per-partition counts:
 ``monotonically_increasing_id`` after the global sort numbers rows in
 partition order, and a group's rows are contiguous inside a partition, so
 the position is an id difference. Only a (group x partition) count table is
-windowed, which is small.
+windowed, which is small. The numbered rows are checkpointed (reliably)
+before they are used twice.
 """
 
 from __future__ import annotations
@@ -25,11 +26,18 @@ from pyspark.sql import functions as F
 
 def ranked_within_groups(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Rows with ``_rank`` (1-based, by value) and ``_n`` (group size)."""
+    from fleetbridge.session import work_root
+
     key = [F.col(c) for c in group_cols]
     s = (df.select(*group_cols, value_col)
          .orderBy(*key, F.col(value_col))
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id()))
+    # Partition ids and row ids are fixed once, in the reliable checkpoint
+    # folder, so both uses below see the same numbering even after a
+    # recomputation or a lost executor.
+    work_root(df.sparkSession)
+    s = s.checkpoint(eager=True)
     parts = s.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_cnt"),
                                                 F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid")
