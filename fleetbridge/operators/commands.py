@@ -73,20 +73,22 @@ def inject_command(pending_commands: DataFrame, workspace: DataFrame, area: str,
     The manual command carries the device's current batch, the next seq after
     the device's pending commands (1 when none) and covers no queued ids.
     """
-    from fleetbridge.operators.registry import current_batch
+    from fleetbridge.operators.registry import device_batches
 
     mine = pending_commands.filter((F.col("area") == area) & (F.col("device_id") == device_id))
     queued = mine.select(*DEVICE_KEY, "seq", "command_id", "order_no", "order_type",
                          F.lit(False).alias("manual"),
                          F.array(F.col("command_id")).alias("covered"))
-    manual = (mine.agg(F.max("seq").alias("last_seq"))
-              .select(F.lit(area).alias("area"), F.lit(device_id).alias("device_id"),
-                      F.coalesce(F.col("last_seq") + 1, F.lit(1)).cast("long").alias("seq")))
-    manual = (current_batch(manual, workspace)
-              .select(*DEVICE_KEY, "seq", F.lit(None).cast("long").alias("command_id"),
-                      "order_no", F.lit(order_type).alias("order_type"),
-                      F.lit(True).alias("manual"),
-                      F.array().cast("array<bigint>").alias("covered")))
+    batch = (device_batches(workspace.filter((F.col("area") == area)
+                                             & (F.col("device_id") == device_id)))
+             .select("current_order_no").scalar())
+    manual = mine.agg(F.max("seq").alias("last_seq")).select(
+        F.lit(area).alias("area"), F.lit(device_id).alias("device_id"),
+        F.coalesce(F.col("last_seq") + 1, F.lit(1)).cast("long").alias("seq"),
+        F.lit(None).cast("long").alias("command_id"),
+        F.coalesce(batch, F.lit("")).alias("order_no"),
+        F.lit(order_type).alias("order_type"), F.lit(True).alias("manual"),
+        F.array().cast("array<bigint>").alias("covered"))
     return queued.unionByName(manual)
 
 
