@@ -4,55 +4,100 @@ Spark has no as-of join. An equi-join on the key followed by a time filter
 would compare every left row with every right row of its key, which is
 quadratic for a busy device. Instead both sides are unioned, sorted once per
 key by time, and each left row takes the first right row that follows it
-through one running window. The cost is one shuffle and one sort, linear in
-the rows of a key.
+through one running window.
+
+To keep one busy key from landing in a single task, matching runs in two
+levels over time buckets (one day by default):
+
+1. within (key, bucket): the running window above;
+2. left rows with nothing after them in their own bucket take the first right
+   row of the next bucket of their key that has right rows. This level works
+   on (key, bucket) summaries only, a table of keys x buckets, and joins the
+   answer back on (key, bucket).
+
+The result is exact: the first right row at or after a time is either later
+in the same bucket or the first row of the next non-empty bucket.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+DAY_MICROS = 86_400_000_000
 
-def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
-                     right_time: str, right_tiebreak: list[str], payload: list[str],
-                     prefix: str = "match_", inclusive: bool = True) -> DataFrame:
-    """Left rows with the payload of the earliest right row of the same key at or after them.
 
-    Right rows with equal time are ordered by ``right_tiebreak``. A right row
-    with exactly the left row's time counts as following it when
-    ``inclusive``; otherwise only strictly later right rows do. The payload
-    columns come back prefixed with ``prefix`` (null when nothing follows).
-    Left rows with a null time match nothing.
-    """
+def _bucket(df: DataFrame, col: str, size) -> F.Column:
+    if isinstance(df.schema[col].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.floor(F.unix_micros(F.col(col)) / F.lit(size or DAY_MICROS))
+    return F.floor(F.col(col) / F.lit(size)) if size else F.lit(0).cast("long")
+
+
+def _running_match(left: DataFrame, right: DataFrame, keys: list[str], n_tiebreak: int,
+                   payload_type: T.StructType, inclusive: bool) -> DataFrame:
+    """Left rows (``_t``) with ``_next``: the payload of the first right row after them."""
     left_side, right_side = (0, 1) if inclusive else (1, 0)
-    lcols = left.columns
-    payload_struct = F.struct(*[F.col(c) for c in payload])
+    tb = [f"_tb_{i}" for i in range(n_tiebreak)]
     l_side = left.select(
-        *[F.col(c) for c in lcols],
-        F.col(left_time).alias("_t"), F.lit(left_side).alias("_side"),
-        *[F.lit(None).cast(right.schema[c].dataType).alias(f"_tb_{i}")
-          for i, c in enumerate(right_tiebreak)],
-        F.lit(None).cast(payload_struct_type(right, payload)).alias("_payload"))
+        "*", F.lit(left_side).alias("_side"),
+        *[F.lit(None).cast(right.schema[n].dataType).alias(n) for n in tb],
+        F.lit(None).cast(payload_type).alias("_payload"))
     r_side = right.select(
-        *[(F.col(c) if c in keys else F.lit(None).cast(left.schema[c].dataType)).alias(c)
-          for c in lcols],
-        F.col(right_time).alias("_t"), F.lit(right_side).alias("_side"),
-        *[F.col(c).alias(f"_tb_{i}") for i, c in enumerate(right_tiebreak)],
-        payload_struct.alias("_payload"))
+        *[F.col(c) for c in keys],
+        *[F.lit(None).cast(left.schema[c].dataType).alias(c)
+          for c in left.columns if c not in keys and c != "_t"],
+        "_t", F.lit(right_side).alias("_side"), *tb, "_payload")
     both = l_side.unionByName(r_side)
     # Sorting descending turns "the first right row after me" into "the last
     # right row before me", which a running frame computes incrementally.
-    order = [F.col(c).desc_nulls_last()
-             for c in ["_t", "_side"] + [f"_tb_{i}" for i in range(len(right_tiebreak))]]
+    order = [F.col(c).desc_nulls_last() for c in ["_t", "_side", *tb]]
     w = (Window.partitionBy(*keys).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = (both.withColumn("_next", F.last("_payload", ignorenulls=True).over(w))
                .filter(F.col("_side") == left_side))
-    nxt = F.when(F.col("_t").isNotNull(), F.col("_next"))
-    return matched.select(*lcols, *[nxt[c].alias(prefix + c) for c in payload])
+    return matched.drop("_side", "_payload", *tb)
+
+
+def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_time: str,
+                     right_time: str, right_tiebreak: list[str], payload: list[str],
+                     prefix: str = "match_", inclusive: bool = True,
+                     bucket=None) -> DataFrame:
+    """Left rows with the payload of the earliest right row of the same key at or after them.
+
+    Right rows with equal time are ordered by ``right_tiebreak``. A right row
+    with exactly the left row's time counts as following it when
+    ``inclusive``; otherwise only strictly later right rows do. The payload
+    columns come back prefixed with ``prefix`` (null when nothing follows).
+    Left rows with a null time match nothing. ``bucket`` is the bucket width
+    (microseconds for timestamps, default one day; units of the time column
+    otherwise, default a single bucket).
+    """
+    lcols = left.columns
+    payload_type = T.StructType([T.StructField(c, right.schema[c].dataType) for c in payload])
+    lb = left.select(*[F.col(c) for c in lcols], F.col(left_time).alias("_t"),
+                     _bucket(left, left_time, bucket).alias("_b"))
+    rb = right.select(*[F.col(c) for c in keys], F.col(right_time).alias("_t"),
+                      _bucket(right, right_time, bucket).alias("_b"),
+                      *[F.col(c).alias(f"_tb_{i}") for i, c in enumerate(right_tiebreak)],
+                      F.struct(*[F.col(c) for c in payload]).alias("_payload"))
+
+    # Level 1: within the same (key, bucket).
+    level1 = _running_match(lb, rb, keys + ["_b"], len(right_tiebreak), payload_type, inclusive)
+    found = level1.filter(F.col("_next").isNotNull())
+    missing = level1.filter(F.col("_next").isNull() & F.col("_t").isNotNull()).drop("_next")
+    undated = (level1.filter(F.col("_t").isNull()).drop("_next")
+               .withColumn("_next", F.lit(None).cast(payload_type)))
 
+    # Level 2: the first right row of the next non-empty bucket, on bucket summaries.
+    order_key = F.struct(F.col("_t"), *[F.col(f"_tb_{i}") for i in range(len(right_tiebreak))])
+    firsts = (rb.filter(F.col("_b").isNotNull())
+              .groupBy(*keys, "_b").agg(F.min_by("_payload", order_key).alias("_payload"))
+              .select(*keys, F.col("_b").alias("_t"), "_payload"))
+    wanted = missing.select(*keys, F.col("_b").alias("_t")).distinct()
+    nxt = (_running_match(wanted, firsts, keys, 0, payload_type, inclusive=False)
+           .withColumnRenamed("_t", "_b"))
+    later = missing.join(nxt, keys + ["_b"], "left")
 
-def payload_struct_type(df: DataFrame, cols: list[str]):
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(c, df.schema[c].dataType) for c in cols])
+    out = found.unionByName(later).unionByName(undated)
+    return out.select(*lcols, *[F.col("_next")[c].alias(prefix + c) for c in payload])

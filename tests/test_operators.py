@@ -15,8 +15,9 @@ from fleetbridge.operators.commands import rank_commands
 from fleetbridge.operators.stats import exact_percentiles
 
 
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_as_of_matches_brute_force(spark, inclusive):
+@pytest.mark.parametrize("inclusive,bucket", [(True, None), (False, None), (True, 7),
+                                              (False, 7)])
+def test_as_of_matches_brute_force(spark, inclusive, bucket):
     rnd = random.Random(7)
     left = [(i, rnd.choice("ab"), rnd.randint(0, 50)) for i in range(300)]
     right = [(j, rnd.choice("ab"), rnd.randint(0, 50), f"p{rnd.randint(0, 9)}")
@@ -26,7 +27,7 @@ def test_as_of_matches_brute_force(spark, inclusive):
     rdf = spark.createDataFrame(right, "rid long, k string, t2 long, tb string")
     got = {r.lid: r.m_rid for r in
            next_at_or_after(ldf, rdf, ["k"], "t", "t2", ["tb", "rid"], ["rid"], prefix="m_",
-                            inclusive=inclusive).collect()}
+                            inclusive=inclusive, bucket=bucket).collect()}
     for lid, k, t in left:
         if t is None:
             assert got[lid] is None
