@@ -101,3 +101,31 @@ def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_ti
 
     out = found.unionByName(later).unionByName(undated)
     return out.select(*lcols, *[F.col("_next")[c].alias(prefix + c) for c in payload])
+
+
+def next_in_group(df: DataFrame, group: list[str], time_col: str, tiebreak: list[str],
+                  payload: list[str], prefix: str = "next_", bucket=None) -> DataFrame:
+    """Each row with the payload of the next row of its group in (time, tiebreak) order.
+
+    Same two levels as the as-of match: ``lead`` within (group, time bucket),
+    then the last row of a bucket takes the first row of the group's next
+    non-empty bucket from a (group, bucket) summary. Rows with a null time
+    get no next row and are nobody's next row.
+    """
+    payload_type = T.StructType([T.StructField(c, df.schema[c].dataType) for c in payload])
+    order = [F.col(time_col), *[F.col(c) for c in tiebreak]]
+    b = df.withColumn("_b", _bucket(df, time_col, bucket))
+    dated = b.filter(F.col(time_col).isNotNull())
+    w = Window.partitionBy(*group, "_b").orderBy(*order)
+    lvl1 = dated.withColumn("_next", F.lead(F.struct(*[F.col(c) for c in payload])).over(w))
+    firsts = (dated.groupBy(*group, "_b")
+              .agg(F.min_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order))
+                   .alias("_first")))
+    wb = Window.partitionBy(*group).orderBy("_b")
+    nxt_bucket = firsts.select(*group, "_b", F.lead("_first").over(wb).alias("_after"))
+    tail = (lvl1.filter(F.col("_next").isNull()).drop("_next")
+            .join(nxt_bucket, group + ["_b"], "left").withColumnRenamed("_after", "_next"))
+    undated = (b.filter(F.col(time_col).isNull())
+               .withColumn("_next", F.lit(None).cast(payload_type)))
+    out = lvl1.filter(F.col("_next").isNotNull()).unionByName(tail).unionByName(undated)
+    return out.select(*df.columns, *[F.col("_next")[c].alias(prefix + c) for c in payload])

@@ -7,21 +7,25 @@ the current batch. Events may arrive out of order and about one percent twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetbridge.operators.asof import next_in_group
+
 DEVICE_KEY = ["area", "device_id"]
 
 
 def batch_intervals(batch_events: DataFrame) -> DataFrame:
-    """One row per 'open' event: start, end (next event of the device) and closed flag."""
-    events = batch_events.dropDuplicates(["event_id"])
-    w = Window.partitionBy(*DEVICE_KEY).orderBy("ts", "event_id")
-    nxt = events.select(
-        "event_id", "area", "device_id", "order_no", "action", "ts",
-        F.lead("ts").over(w).alias("end_ts"),
-        F.lead("action").over(w).alias("next_action"),
-        F.lead("order_no").over(w).alias("next_order_no"))
+    """One row per 'open' event: start, end (next event of the device) and closed flag.
+
+    The next event is found per (device, day) and across days from a daily
+    summary, so a device with many events is spread over its days.
+    """
+    events = (batch_events.dropDuplicates(["event_id"])
+              .select("event_id", "area", "device_id", "order_no", "action", "ts"))
+    nxt = next_in_group(events, DEVICE_KEY, "ts", ["event_id"], ["ts", "action", "order_no"])
+    nxt = nxt.withColumnsRenamed({"next_ts": "end_ts", "next_action": "next_action",
+                                  "next_order_no": "next_order_no"})
     return (nxt.filter(F.col("action") == "open")
             .select("event_id", "area", "device_id", "order_no",
                     F.col("ts").alias("start_ts"), "end_ts",

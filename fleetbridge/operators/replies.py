@@ -14,10 +14,10 @@ device is assumed to have consumed the request at once. Other replies (mode
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbridge.operators.asof import next_at_or_after
+from fleetbridge.operators.asof import next_at_or_after, next_in_group
 
 DEVICE_KEY = ["area", "device_id"]
 TRANSIENT_WAIT_SECONDS = 30
@@ -41,11 +41,11 @@ def reply_name(file_name="file_name") -> F.Column:
 
 def request_windows(events: DataFrame) -> DataFrame:
     """'sent' events with their reply name and the next send of the same name."""
-    sent = events.filter(F.col("kind") == "sent")
-    w = Window.partitionBy(*DEVICE_KEY, "file_name").orderBy("ts", "event_id")
-    return sent.select("event_id", *DEVICE_KEY, "file_name", F.col("ts").alias("sent_at"),
-                       reply_name().alias("reply_name"),
-                       F.lead("ts").over(w).alias("window_end"))
+    sent = (events.filter(F.col("kind") == "sent")
+            .select("event_id", *DEVICE_KEY, "file_name", "ts"))
+    nxt = next_in_group(sent, DEVICE_KEY + ["file_name"], "ts", ["event_id"], ["ts"])
+    return nxt.select("event_id", *DEVICE_KEY, "file_name", F.col("ts").alias("sent_at"),
+                      reply_name().alias("reply_name"), F.col("next_ts").alias("window_end"))
 
 
 def _in_window(c: str) -> F.Column:
