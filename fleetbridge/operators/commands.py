@@ -8,7 +8,7 @@ backlog states that order as data, without running anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PENDING, SUCCEEDED, FAILED = 1, 2, 3
@@ -40,18 +40,27 @@ def command_class(order_type="order_type") -> F.Column:
     return expr
 
 
+# Widths of the numbering buckets: queue positions and passes per bucket.
+SEQ_BUCKET = 1_000_000
+PASS_BUCKET = 1_024
+
+
 def rank_commands(pending_commands: DataFrame) -> DataFrame:
     """Add ``class``, ``pass_no`` and ``rank`` (null for unclassed commands).
 
     pass_no numbers a device's commands of one class by seq; rank orders the
-    device's classed commands by (pass_no, class).
+    device's classed commands by (pass_no, class). Both are exact row numbers
+    computed in buckets of seq and of pass_no, so a device with a very long
+    backlog is numbered by many tasks.
     """
+    from fleetbridge.operators.stats import bucketed_row_number
+
     df = pending_commands.withColumn("class", command_class())
     classed = df.filter(F.col("class").isNotNull())
-    by_class = Window.partitionBy(*DEVICE_KEY, "class").orderBy("seq")
-    classed = classed.withColumn("pass_no", F.row_number().over(by_class).cast("int"))
-    by_pass = Window.partitionBy(*DEVICE_KEY).orderBy("pass_no", "class")
-    classed = classed.withColumn("rank", F.row_number().over(by_pass).cast("int"))
+    classed = bucketed_row_number(classed, DEVICE_KEY + ["class"], ["seq"],
+                                  F.floor(F.col("seq") / SEQ_BUCKET), "pass_no")
+    classed = bucketed_row_number(classed, DEVICE_KEY, ["pass_no", "class"],
+                                  F.floor(F.col("pass_no") / PASS_BUCKET), "rank")
     unclassed = (df.filter(F.col("class").isNull())
                  .withColumns({"pass_no": F.lit(None).cast("int"),
                                "rank": F.lit(None).cast("int")}))

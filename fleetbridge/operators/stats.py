@@ -77,3 +77,26 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
 def ceil_rank(n: int, p: float) -> int:
     """The rank of the p-th percentile among n values (for tests)."""
     return max(1, math.ceil(n * p))
+
+
+def bucketed_row_number(df: DataFrame, group: list[str], order: list[str], bucket: F.Column,
+                        name: str = "row_no") -> DataFrame:
+    """``row_number()`` over ``group`` ordered by ``order``, without one task per group.
+
+    ``bucket`` must not decrease along ``order`` within a group (for example
+    the first order column divided by a width). Rows are numbered within
+    (group, bucket); each bucket then adds the number of the group's rows in
+    earlier buckets, from a (group, bucket) count table, which is small.
+    ``order`` must be unique within a group, as for any exact row number.
+    """
+    b = df.withColumn("_bucket", bucket)
+    local = b.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*group, "_bucket").orderBy(*order)))
+    counts = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = (Window.partitionBy(*group).orderBy("_bucket")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = counts.withColumn("_before", F.sum("_cnt").over(w) - F.col("_cnt")).drop("_cnt")
+    cond = [local[c].eqNullSafe(offsets[c]) for c in group + ["_bucket"]]
+    out = local.join(offsets, cond, "inner").select(local["*"], offsets["_before"])
+    return (out.withColumn(name, (F.col("_before") + F.col("_local")).cast("int"))
+            .drop("_bucket", "_local", "_before"))

@@ -104,3 +104,17 @@ def test_settle_leaves_settled_commands(spark):
     got = {r.command_id: (r.status, r.memo) for r in settle(cmds, outcomes, ts(9)).collect()}
     assert got[1] == (2, None) and got[2] == (3, "x" * 200)
     assert got[3] == (2, None) and got[4] == (1, None)
+
+
+@pytest.mark.parametrize("width", [1, 3, 1000])
+def test_bucketed_row_number_matches_window(spark, width):
+    from pyspark.sql import Window
+
+    from fleetbridge.operators.stats import bucketed_row_number
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]), i, rnd.randint(0, 40)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, id long, k long")
+    got = bucketed_row_number(df, ["g"], ["k", "id"], F.floor(F.col("k") / width), "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
