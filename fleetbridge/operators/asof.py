@@ -84,23 +84,21 @@ def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_ti
 
     # Level 1: within the same (key, bucket).
     level1 = _running_match(lb, rb, keys + ["_b"], len(right_tiebreak), payload_type, inclusive)
-    found = level1.filter(F.col("_next").isNotNull())
-    missing = level1.filter(F.col("_next").isNull() & F.col("_t").isNotNull()).drop("_next")
-    undated = (level1.filter(F.col("_t").isNull()).drop("_next")
-               .withColumn("_next", F.lit(None).cast(payload_type)))
 
-    # Level 2: the first right row of the next non-empty bucket, on bucket summaries.
+    # Level 2: per (key, bucket) of the left side, the first right row of the
+    # next non-empty bucket, computed on bucket summaries of both inputs.
     order_key = F.struct(F.col("_t"), *[F.col(f"_tb_{i}") for i in range(len(right_tiebreak))])
     firsts = (rb.filter(F.col("_b").isNotNull())
               .groupBy(*keys, "_b").agg(F.min_by("_payload", order_key).alias("_payload"))
               .select(*keys, F.col("_b").alias("_t"), "_payload"))
-    wanted = missing.select(*keys, F.col("_b").alias("_t")).distinct()
-    nxt = (_running_match(wanted, firsts, keys, 0, payload_type, inclusive=False)
-           .withColumnRenamed("_t", "_b"))
-    later = missing.join(nxt, keys + ["_b"], "left")
+    wanted = (lb.filter(F.col("_b").isNotNull())
+              .select(*keys, F.col("_b").alias("_t")).distinct())
+    later = (_running_match(wanted, firsts, keys, 0, payload_type, inclusive=False)
+             .select(*keys, F.col("_t").alias("_b"), F.col("_next").alias("_later")))
 
-    out = found.unionByName(later).unionByName(undated)
-    return out.select(*lcols, *[F.col("_next")[c].alias(prefix + c) for c in payload])
+    out = level1.join(later, keys + ["_b"], "left")
+    nxt = F.when(F.col("_t").isNotNull(), F.coalesce(F.col("_next"), F.col("_later")))
+    return out.select(*lcols, *[nxt[c].alias(prefix + c) for c in payload])
 
 
 def next_in_group(df: DataFrame, group: list[str], time_col: str, tiebreak: list[str],
@@ -112,20 +110,15 @@ def next_in_group(df: DataFrame, group: list[str], time_col: str, tiebreak: list
     non-empty bucket from a (group, bucket) summary. Rows with a null time
     get no next row and are nobody's next row.
     """
-    payload_type = T.StructType([T.StructField(c, df.schema[c].dataType) for c in payload])
     order = [F.col(time_col), *[F.col(c) for c in tiebreak]]
     b = df.withColumn("_b", _bucket(df, time_col, bucket))
-    dated = b.filter(F.col(time_col).isNotNull())
+    row = F.struct(*[F.col(c) for c in payload])
     w = Window.partitionBy(*group, "_b").orderBy(*order)
-    lvl1 = dated.withColumn("_next", F.lead(F.struct(*[F.col(c) for c in payload])).over(w))
-    firsts = (dated.groupBy(*group, "_b")
-              .agg(F.min_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order))
-                   .alias("_first")))
+    lvl1 = b.withColumn("_next", F.lead(row).over(w))
+    firsts = (b.filter(F.col(time_col).isNotNull())
+              .groupBy(*group, "_b").agg(F.min_by(row, F.struct(*order)).alias("_first")))
     wb = Window.partitionBy(*group).orderBy("_b")
-    nxt_bucket = firsts.select(*group, "_b", F.lead("_first").over(wb).alias("_after"))
-    tail = (lvl1.filter(F.col("_next").isNull()).drop("_next")
-            .join(nxt_bucket, group + ["_b"], "left").withColumnRenamed("_after", "_next"))
-    undated = (b.filter(F.col(time_col).isNull())
-               .withColumn("_next", F.lit(None).cast(payload_type)))
-    out = lvl1.filter(F.col("_next").isNotNull()).unionByName(tail).unionByName(undated)
-    return out.select(*df.columns, *[F.col("_next")[c].alias(prefix + c) for c in payload])
+    after = firsts.select(*group, "_b", F.lead("_first").over(wb).alias("_after"))
+    out = lvl1.join(after, group + ["_b"], "left")
+    nxt = F.when(F.col(time_col).isNotNull(), F.coalesce(F.col("_next"), F.col("_after")))
+    return out.select(*df.columns, *[nxt[c].alias(prefix + c) for c in payload])

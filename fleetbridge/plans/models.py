@@ -30,7 +30,18 @@ def _logit(p):
     return F.log(q / (1 - q))
 
 
-def failure_features(commands: DataFrame, devices: DataFrame, file_events: DataFrame,
+def reply_health(file_events: DataFrame) -> DataFrame:
+    """Per device: share of requests still pending and share assumed done.
+
+    One row per device, so it is cached once and shared by fitting and scoring.
+    """
+    return (match_replies(file_events).groupBy("area", "device_id")
+            .agg(F.avg((F.col("state") == "pending").cast("double")).alias("reply_pending"),
+                 F.avg((F.col("state") == "assumed").cast("double")).alias("reply_assumed"))
+            .cache())
+
+
+def failure_features(commands: DataFrame, devices: DataFrame, replies: DataFrame,
                      history: DataFrame, prior: float = PRIOR_WEIGHT) -> DataFrame:
     """Features of ``commands`` learned from the settled ``history``.
 
@@ -46,9 +57,6 @@ def failure_features(commands: DataFrame, devices: DataFrame, file_events: DataF
                                                 F.count(F.lit(1)).alias("n_t"))
     by_dev = settled.groupBy("area", "device_id", "order_type").agg(
         F.sum("y").alias("f_dt"), F.count(F.lit(1)).alias("n_dt"))
-    replies = (match_replies(file_events).groupBy("area", "device_id")
-               .agg(F.avg((F.col("state") == "pending").cast("double")).alias("reply_pending"),
-                    F.avg((F.col("state") == "assumed").cast("double")).alias("reply_assumed")))
     regs = registrations(devices).select("area", "device_id", "dialect")
     own = settled.select("command_id", F.col("y").alias("own_y"))
     df = (commands.select("command_id", "area", "device_id", "order_type")
@@ -86,24 +94,24 @@ def _vectors(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-def fit_failure_model(commands: DataFrame, devices: DataFrame, file_events: DataFrame,
+def fit_failure_model(commands: DataFrame, devices: DataFrame, replies: DataFrame,
                       history: DataFrame):
     """Logistic regression of failure on the shrunken rates and reply health."""
     from pyspark.ml.classification import LogisticRegression
 
-    train = _vectors(failure_features(history, devices, file_events, history)).join(
+    train = _vectors(failure_features(history, devices, replies, history)).join(
         history.select("command_id", (F.col("status") == 3).cast("double").alias("label")),
         "command_id")
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                               regParam=0.01).fit(train)
 
 
-def score_failures(model, commands: DataFrame, devices: DataFrame, file_events: DataFrame,
+def score_failures(model, commands: DataFrame, devices: DataFrame, replies: DataFrame,
                    history: DataFrame) -> DataFrame:
     """Probability of failure for each of ``commands``."""
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(_vectors(failure_features(commands, devices, file_events, history)))
+    scored = model.transform(_vectors(failure_features(commands, devices, replies, history)))
     return scored.withColumn("p_fail", vector_to_array("probability")[1])
 
 
@@ -112,8 +120,9 @@ def predict_command_failure(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     history = t.commands.filter(F.col("status").isin(2, 3))
     pending_cmds = t.commands.filter(F.col("status") == 1)
-    model = fit_failure_model(t.commands, t.devices, t.file_events, history)
-    scored = score_failures(model, pending_cmds, t.devices, t.file_events, history)
+    replies = reply_health(t.file_events)
+    model = fit_failure_model(t.commands, t.devices, replies, history)
+    scored = score_failures(model, pending_cmds, t.devices, replies, history)
     return scored.select("command_id", "area", "device_id", "order_type", "p_fail",
                          "device_type_rate", "type_rate", "history")
 

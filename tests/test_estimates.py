@@ -76,14 +76,15 @@ def test_wait_quantiles_rank_bound(spark, tables):
 
 
 def test_failure_model_beats_fleet_rate_on_later_commands(spark, tables):
-    from fleetbridge.plans.models import fit_failure_model, score_failures
+    from fleetbridge.plans.models import fit_failure_model, reply_health, score_failures
 
     settled = tables.commands.filter(F.col("status").isin(2, 3))
     cutoff = settled.agg(F.percentile_approx(F.unix_micros("created_at"), 0.8)).scalar()
     train = settled.filter(F.unix_micros("created_at") < cutoff)
     test = settled.filter(F.unix_micros("created_at") >= cutoff)
-    model = fit_failure_model(tables.commands, tables.devices, tables.file_events, train)
-    scored = score_failures(model, test, tables.devices, tables.file_events, train)
+    replies = reply_health(tables.file_events)
+    model = fit_failure_model(tables.commands, tables.devices, replies, train)
+    scored = score_failures(model, test, tables.devices, replies, train)
     base = train.agg(F.avg((F.col("status") == 3).cast("double"))).scalar()
     y = (F.col("status") == 3).cast("double")
     j = scored.join(test.select("command_id", "status"), "command_id")
