@@ -3,7 +3,6 @@
 from fleetbridge.functions.text import (
     area_of,
     base_name,
-    cells_line,
     device_of,
     digits_long,
     has_separator,
@@ -19,7 +18,7 @@ from fleetbridge.functions.text import (
 )
 
 __all__ = [
-    "area_of", "base_name", "cells_line", "device_of", "digits_long", "has_separator",
+    "area_of", "base_name", "device_of", "digits_long", "has_separator",
     "hhmmss_valid", "label_time", "path_part", "strip_cr", "strip_trailing_cr",
     "trim_unicode", "unicode_padded", "yymmdd_date", "yyyymmdd_date",
 ]

@@ -103,17 +103,3 @@ def unicode_padded(c) -> Column:
 def has_separator(c) -> Column:
     """True when a cell holds a comma, CR or LF, which would corrupt a line."""
     return F.coalesce(_col(c).rlike("[,\r\n]"), F.lit(False))
-
-
-def cells_line(cells: list, terminated: bool) -> Column:
-    """Join cells into one device line; null or missing cells become empty.
-
-    ``cells`` holds Columns, or None for an always-empty cell. ``terminated``:
-    every cell is followed by a comma (comma-terminated devices); otherwise
-    cells are only separated by commas. ``array_join`` with a null
-    replacement keeps positions, where ``concat_ws`` would drop null cells.
-    """
-    arr = F.array(*[F.lit(None).cast("string") if c is None else c.cast("string")
-                    for c in cells])
-    joined = F.array_join(arr, ",", "")
-    return F.concat(joined, F.lit(",")) if terminated else joined

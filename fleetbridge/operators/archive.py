@@ -62,3 +62,26 @@ def retention(files: DataFrame, ts_col: str, as_of: dt.datetime,
     """Flag files whose time is at or before ``as_of`` minus ``days`` as expired."""
     limit = as_of - dt.timedelta(days=days)
     return files.withColumn("expired", F.col(ts_col) <= F.lit(limit))
+
+
+def archive_received_files(spark, paths, direction: str = "received") -> DataFrame:
+    """Raw files from landing folders as archive rows (``binaryFile`` source).
+
+    Paths are ``.../<area>/<device_id>/<name>``; partial uploads (``.tmp``)
+    are skipped. Each file keeps its bytes, size and SHA-256, named
+    ``<yyyyMMddHHmmss of its modification time><name>``, with the UTC date for
+    partitioning. Write with :func:`append_archive`.
+    """
+    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+           .load(paths).filter(~F.col("path").endswith(".tmp")))
+    parts = F.split(F.col("path"), "/")
+    name = F.element_at(parts, -1)
+    return raw.select(
+        F.col("path").alias("file_path"), F.element_at(parts, -3).alias("area"),
+        F.element_at(parts, -2).alias("device_id"), F.lit(direction).alias("direction"),
+        name.alias("name"),
+        F.concat(F.date_format("modificationTime", "yyyyMMddHHmmss"), name).alias("archive_name"),
+        F.to_date("modificationTime").alias("archive_date"),
+        F.lit(None).cast("long").alias("line_count"),
+        F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"),
+        F.col("content"))

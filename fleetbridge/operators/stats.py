@@ -18,8 +18,6 @@ before they are used twice.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,10 +72,6 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     return ranked.filter(targets).groupBy(*group_cols).agg(*picks)
 
 
-def ceil_rank(n: int, p: float) -> int:
-    """The rank of the p-th percentile among n values (for tests)."""
-    return max(1, math.ceil(n * p))
-
 
 def bucketed_row_number(df: DataFrame, group: list[str], order: list[str], bucket: F.Column,
                         name: str = "row_no") -> DataFrame:

@@ -24,9 +24,6 @@ from fleetbridge.operators.registry import registered_only, registrations
 from fleetbridge.plans.dispatch import control_requests
 from fleetbridge.sources.tables import Tables
 
-LINE_COLUMNS = ["area", "device_id", "order_no", "file_name", "line_no", "line"]
-
-
 def instruction_rows(instructions: DataFrame, devices: DataFrame, dialect: str) -> DataFrame:
     """Latest instruction revisions of registered devices of one dialect."""
     regs = registrations(devices).filter(F.col("dialect") == dialect).select(

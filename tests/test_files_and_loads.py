@@ -95,3 +95,34 @@ def test_archive_replay_adds_no_copy(spark, data_dir, scratch_dir):
     append_archive(payloads, path, spark.read.parquet(path))
     assert spark.read.parquet(path).count() == n == payloads.count()
     assert "archive_date" in spark.read.parquet(path).columns
+
+
+def test_received_files_archived_once(spark, scratch_dir):
+    from fleetbridge.operators.archive import append_archive, archive_received_files
+
+    folder = os.path.join(scratch_dir, "inbox", "A01", "D0001")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "LCU0301.TXT"), "wb") as f:
+        f.write(b"line one\nline two\n")
+    with open(os.path.join(folder, "LCU0301.TXT.tmp"), "wb") as f:
+        f.write(b"partial")
+    rows = archive_received_files(spark, os.path.join(scratch_dir, "inbox"))
+    path = f"{scratch_dir}/archive"
+    append_archive(rows, path, None)
+    append_archive(rows, path, spark.read.parquet(path))
+    got = spark.read.parquet(path).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.area, r.device_id, r.name, r.size_bytes) == ("A01", "D0001", "LCU0301.TXT", 18)
+    import hashlib
+    assert r.sha256 == hashlib.sha256(b"line one\nline two\n").hexdigest()
+
+
+def test_scan_table_pushes_filters(spark, data_dir):
+    from fleetbridge.sources.tables import scan_table
+
+    df = scan_table(spark, f"{data_dir}/sf0.001/commands.parquet",
+                    ["command_id", "order_type"], area="A07", status=1)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(area,A07)" in plan
+    assert df.columns == ["command_id", "order_type"]
