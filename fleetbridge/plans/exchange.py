@@ -228,15 +228,21 @@ def exchange_pass(spark: SparkSession, t: Tables) -> DataFrame:
         "command_id", F.when(F.col("_all_ok") == 1, "succeeded").otherwise("pending")
         .alias("outcome"), F.lit(None).cast("string").alias("error"))
 
-    # collects: an actuals file landed at or after the command
+    # collects, and the forced collects before purges: an actuals file
+    # landed at or after the command
     files = collected_lines(t.landed_lines).select(*DEVICE_KEY, "landed_at", "file_path")
-    coll = ok.filter(F.col("order_type") == "20").select("command_id", *DEVICE_KEY, "created_at")
+    coll = (ok.filter((F.col("order_type") == "20")
+                      | ((F.col("order_type") == "120") & (F.col("profile") != "lite")))
+            .select("command_id", *DEVICE_KEY, "order_type", "created_at"))
     coll = next_at_or_after(coll, files, DEVICE_KEY, "created_at", "landed_at", ["file_path"],
                             ["file_path"], prefix="landed_")
-    coll_out = coll.select("command_id",
-                           F.when(F.col("landed_file_path").isNotNull(), "succeeded")
-                           .otherwise("pending").alias("outcome"),
-                           F.lit(None).cast("string").alias("error"))
+    collected = F.col("landed_file_path").isNotNull()
+    coll_out = (coll.filter(F.col("order_type") == "20")
+                .select("command_id", F.when(collected, "succeeded").otherwise("pending")
+                        .alias("outcome"), F.lit(None).cast("string").alias("error")))
+    # a purge whose forced collect has not come back is skipped, so it stays pending
+    purge_blocked = coll.filter((F.col("order_type") == "120") & ~collected).select(
+        "command_id", F.lit(True).alias("_blocked"))
 
     # start and end change status only
     status_only = (ok.filter(F.col("order_type").isin("10", "21"))
@@ -245,8 +251,10 @@ def exchange_pass(spark: SparkSession, t: Tables) -> DataFrame:
 
     outcomes = (bom1.unionByName(bom14).unionByName(term_out).unionByName(coll_out)
                 .unionByName(status_only))
-    out = cmds.join(outcomes, "command_id", "left")
-    outcome = F.coalesce("outcome", F.lit("skipped"))
+    out = (cmds.join(outcomes, "command_id", "left")
+           .join(purge_blocked, "command_id", "left"))
+    outcome = (F.when(F.col("_blocked") & (F.col("outcome") == "succeeded"), F.lit("pending"))
+               .otherwise(F.coalesce("outcome", F.lit("skipped"))))
     return out.select(
         "command_id", *DEVICE_KEY, "order_type", "rank", outcome.alias("outcome"),
         F.when(outcome == "succeeded", 2).when(outcome == "failed", 3).otherwise(1)

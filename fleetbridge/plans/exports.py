@@ -14,6 +14,7 @@ from fleetbridge.operators.exports import (
     TERMINATED_INSTRUCTION_FILE,
     bom_instruction_cells,
     join_cells,
+    separator_reason,
     latest_instructions,
     mark_deletes,
     number_lines,
@@ -150,6 +151,13 @@ def master_export_counts(commands: DataFrame, devices: DataFrame, master: DataFr
                     .otherwise(0).cast("long").alias("rejected"))
 
 
+def master_rejects(master: DataFrame, key: str, text_cols: list[str]) -> DataFrame:
+    """Master rows an export would corrupt, with the reason (quarantine)."""
+    reason = separator_reason(*text_cols)
+    return (master.select(key, reason.alias("reject_reason"))
+            .filter(F.col("reject_reason").isNotNull()))
+
+
 def send_product_master(spark: SparkSession, root: str) -> DataFrame:
     """Product master exports per pending send-products command."""
     t = Tables(spark, root)

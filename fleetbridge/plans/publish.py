@@ -119,3 +119,13 @@ def publish_retention(spark: SparkSession, root: str, out: str, snapshot_id: str
     path = audit.publish_kept(audit.expire_retained_files(spark, root), f"{out}/kept",
                               snapshot_id)
     return spark.read.parquet(path)
+
+
+def quarantine_master_rejects(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the product and store rows that master exports reject, with the reason."""
+    t = Tables(spark, root)
+    products = exports.master_rejects(t.products, "product_code", ["name", "label_text"])
+    stores = exports.master_rejects(t.stores, "store_code", ["name"])
+    products.write.mode("errorifexists").parquet(f"{out}/quarantine/products")
+    stores.write.mode("errorifexists").parquet(f"{out}/quarantine/stores")
+    return spark.read.parquet(f"{out}/quarantine/products")

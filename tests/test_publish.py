@@ -82,3 +82,14 @@ def test_retention_snapshot_is_the_kept_set(spark, root, scratch_dir):
 
     kept = publish.publish_retention(spark, root, scratch_dir, "1")
     assert kept.count() == expire_retained_files(spark, root).filter(~F.col("expired")).count()
+
+
+def test_master_rejects_match_export_counts(spark, root, scratch_dir):
+    from fleetbridge.plans.exports import send_product_master
+
+    rejects = publish.quarantine_master_rejects(spark, root, scratch_dir)
+    reasons = {r.reject_reason for r in rejects.collect()}
+    assert reasons <= {"separator_in_name", "separator_in_label_text"}
+    n = rejects.count()
+    assert send_product_master(spark, root).filter(F.col("file_name").isNotNull()) \
+        .filter(F.col("rejected") > n).count() == 0
