@@ -54,11 +54,14 @@ def _target_rank(p: float) -> F.Column:
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      percentiles: dict[str, float]) -> DataFrame:
+                      percentiles: dict[str, float], count: str | None = None,
+                      maximum: str | None = None) -> DataFrame:
     """One row per group with one column per named percentile.
 
     Nulls in ``value_col`` are ignored. Groups are compared with null-safe
-    equality, as in ``groupBy``.
+    equality, as in ``groupBy``. ``count`` and ``maximum`` name optional
+    columns for the group size and largest value, taken from the same
+    numbered rows so the input is computed once.
     """
     clean = df.filter(F.col(value_col).isNotNull())
     ranked = ranked_within_groups(clean, group_cols, value_col)
@@ -68,7 +71,12 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
         target = _target_rank(p)
         picks.append(F.max(F.when(F.col("_rank") == target, F.col(value_col))).alias(name))
         targets = targets | (F.col("_rank") == target)
-    # Only rows at a target rank matter; filter before the final grouping.
+    if count:
+        picks.append(F.first("_n").alias(count))
+    if maximum:
+        targets = targets | (F.col("_rank") == F.col("_n"))
+        picks.append(F.max(value_col).alias(maximum))
+    # Only rows at a target rank (and the last, for the maximum) matter.
     return ranked.filter(targets).groupBy(*group_cols).agg(*picks)
 
 

@@ -25,13 +25,10 @@ def _done(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_wait_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact median, 95th percentile and maximum reply wait per request file name."""
-    done = _done(spark, root)
-    basic = done.groupBy("file_name").agg(F.count(F.lit(1)).alias("requests"),
-                                          F.max("wait_seconds").alias("max_wait"))
-    pct = exact_percentiles(done, ["file_name"], "wait_seconds",
-                            {"p50_wait": 0.5, "p95_wait": 0.95})
-    return (basic.join(pct, "file_name", "left")
-            .select("file_name", "requests", "p50_wait", "p95_wait", "max_wait"))
+    pct = exact_percentiles(_done(spark, root), ["file_name"], "wait_seconds",
+                            {"p50_wait": 0.5, "p95_wait": 0.95}, count="requests",
+                            maximum="max_wait")
+    return pct.select("file_name", "requests", "p50_wait", "p95_wait", "max_wait")
 
 
 def approx_wait_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
