@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetbridge.operators.acks import ack_verdicts, command_outcomes, match_ack_files
+from fleetbridge.operators.acks import ack_verdicts, match_ack_files
 from fleetbridge.operators.asof import next_at_or_after
 from fleetbridge.operators.commands import pending, rank_commands
 from fleetbridge.operators.registry import registered_only, resolve_devices
@@ -185,28 +185,37 @@ def exchange_pass(spark: SparkSession, t: Tables) -> DataFrame:
     ok = cmds.filter(F.col("registered") & F.col("class").isNotNull())
     verdicts = ack_verdicts(t.landed_lines)
 
-    # bom, one acknowledgement file
+    # bom: one acknowledgement file per command, or four for the reference
+    # masters (type 14); both matched to their files in one pass
     reply = F.lit(None).cast("string")
     for otype, code in SINGLE_ACK_REPLY.items():
         reply = F.when(F.col("order_type") == otype, F.lit(code)).otherwise(reply)
-    bom1 = (ok.filter((F.col("dialect") == "bom") & F.col("order_type").isin(*SINGLE_ACK_REPLY))
-            .select("command_id", *DEVICE_KEY, "created_at", reply.alias("reply_code")))
-    bom1 = match_ack_files(bom1, verdicts).select(
-        "command_id",
-        F.when(F.col("ack_file").isNull(), "pending")
-        .when(F.col("ack_verdict") == "rejected", "failed").otherwise("succeeded")
-        .alias("outcome"),
-        F.when(F.col("ack_verdict") == "rejected", F.col("ack_errors")).alias("error"))
-
-    # bom, reference masters over four files
-    bom14 = (ok.filter((F.col("dialect") == "bom") & (F.col("order_type") == "14"))
+    bom = ok.filter(F.col("dialect") == "bom")
+    single = (bom.filter(F.col("order_type").isin(*SINGLE_ACK_REPLY))
+              .select("command_id", *DEVICE_KEY, "created_at", F.lit(1).alias("pos"),
+                      reply.alias("reply_code"), F.lit(1).alias("files")))
+    multi = (bom.filter(F.col("order_type") == "14")
              .select("command_id", *DEVICE_KEY, "created_at",
                      F.posexplode(F.array(*[F.lit(r) for r in REFERENCE_MASTER_REPLIES]))
                      .alias("pos", "reply_code"))
-             .withColumn("pos", (F.col("pos") + 1).cast("int")))
-    bom14 = (command_outcomes(match_ack_files(bom14, verdicts), len(REFERENCE_MASTER_REPLIES))
-             .select("command_id", F.col("outcome_any").alias("outcome"),
-                     F.when(F.col("errors") != "", F.col("errors")).alias("error")))
+             .select("command_id", *DEVICE_KEY, "created_at",
+                     (F.col("pos") + 1).cast("int").alias("pos"), "reply_code",
+                     F.lit(len(REFERENCE_MASTER_REPLIES)).alias("files")))
+    matched = match_ack_files(single.unionByName(multi), verdicts)
+    answered = F.col("ack_file").isNotNull()
+    rejected = answered & (F.col("ack_verdict") == "rejected")
+    bom_out = matched.groupBy("command_id").agg(
+        F.max(rejected.cast("int")).alias("_rejected"),
+        F.count_if(answered).alias("_answered"), F.first("files").alias("_files"),
+        F.array_sort(F.collect_list(F.when(rejected, F.struct("pos", "ack_errors"))))
+        .alias("_errs")).select(
+        "command_id",
+        F.when(F.col("_rejected") == 1, "failed")
+        .when(F.col("_answered") < F.col("_files"), "pending").otherwise("succeeded")
+        .alias("outcome"),
+        F.when(F.col("_rejected") == 1,
+               F.array_join(F.transform("_errs", lambda x: x["ack_errors"]), ""))
+        .alias("error"))
 
     # terminated sends, clears and purges: the request files and their replies
     term = ok.filter((F.col("dialect") == "terminated")
@@ -249,7 +258,7 @@ def exchange_pass(spark: SparkSession, t: Tables) -> DataFrame:
                    .select("command_id", F.lit("succeeded").alias("outcome"),
                            F.lit(None).cast("string").alias("error")))
 
-    outcomes = (bom1.unionByName(bom14).unionByName(term_out).unionByName(coll_out)
+    outcomes = (bom_out.unionByName(term_out).unionByName(coll_out)
                 .unionByName(status_only))
     out = (cmds.join(outcomes, "command_id", "left")
            .join(purge_blocked, "command_id", "left"))
