@@ -1,8 +1,11 @@
 """Reducing acknowledgement files to verdicts and commands to outcomes.
 
-A file is 'rejected' when any kept line is fatal. The legacy write-back flag
-follows line order: a fatal line followed later by a summary line marks the
-whole send 'NO', otherwise 'OK'.
+A file is 'rejected' when any kept line is fatal. The legacy exchange read
+the lines in order instead: a fatal line followed later by a summary line
+marked the whole send 'NO' yet reported the command as a success, while a
+fatal line with no later summary kept the write-back 'OK' and failed the
+command. Both legacy readings are kept beside the verdict
+(``legacy_writeback``, ``legacy_send_failed``); deletes fail on any fatal line.
 """
 
 from __future__ import annotations
@@ -54,6 +57,9 @@ def ack_verdicts(lines: DataFrame) -> DataFrame:
                    F.lit("")).alias("errors"),
         F.when(F.col("first_fatal") < F.col("last_summary"), "NO").otherwise("OK")
         .alias("legacy_writeback"),
+        (F.col("first_fatal").isNotNull()
+         & ~F.coalesce(F.col("first_fatal") < F.col("last_summary"), F.lit(False)))
+        .alias("legacy_send_failed"),
         F.col("file_landed_at").alias("landed_at"))
 
 
