@@ -75,9 +75,7 @@ def match_ack_files(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
     m = next_at_or_after(requests, right, ["area", "device_id", "reply_code"], "created_at",
                          "landed_at", ["file_path"], ["file_path", "verdict", "errors"],
                          prefix="ack_")
-    return (m.withColumnRenamed("ack_file_path", "ack_file")
-            .withColumnRenamed("ack_verdict", "ack_verdict")
-            .withColumnRenamed("ack_errors", "ack_errors"))
+    return m.withColumnRenamed("ack_file_path", "ack_file")
 
 
 def command_outcomes(file_results: DataFrame, positions: int) -> DataFrame:
