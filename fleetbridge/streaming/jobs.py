@@ -127,9 +127,15 @@ class ActualsLoader:
         self.staging.write(accepted, batch_id)
         fresh = drop_recollected(accepted)
         if self.history.exists():
-            seen = self.history.read().select(*IDENTITY)
+            # Only the history of the devices and batches in this load can
+            # hold a copy; the semi-join lets the scan skip the rest.
+            scope = fresh.select("format", "area", "device_id", "order_no").distinct()
+            seen = (self.history.read().select(*IDENTITY)
+                    .join(scope, ["format", "area", "device_id", "order_no"], "left_semi"))
             fresh = fresh.join(seen, list(IDENTITY), "left_anti")
-        self.history.write(fresh, batch_id)
+        # Sorted by device and batch so Parquet statistics can skip row groups.
+        self.history.write(fresh.sortWithinPartitions("area", "device_id", "order_no"),
+                           batch_id)
         accepted.unpersist()
         lines.unpersist()
 
