@@ -44,6 +44,16 @@ def build_session(master: str = "local[*]", app_name: str = "fleetbridge",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Compute calendar dates, hours and windows in UTC.
+
+    Device data carries UTC instants and every report groups by UTC days and
+    hours, so the session time zone is pinned to UTC for the jobs.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for persisted tables and checkpoints.
 

@@ -14,6 +14,9 @@ class Tables:
     """Named access to the tables of one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from fleetbridge.session import ensure_utc
+
+        ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

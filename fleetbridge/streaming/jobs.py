@@ -21,6 +21,9 @@ from fleetbridge.streaming.changelog import ChangelogTable
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files arriving in ``folder``."""
+    from fleetbridge.session import ensure_utc
+
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
