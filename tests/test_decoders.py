@@ -1,4 +1,7 @@
-"""Decoding uploaded files: the awkward cases devices produce."""
+"""Decoding uploaded files: the awkward cases devices produce.
+
+Every line below is made up for the tests, the deliberately broken ones included.
+"""
 
 from __future__ import annotations
 
