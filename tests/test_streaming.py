@@ -73,3 +73,51 @@ def test_reply_tracking_times_out_without_reply(spark, scratch_dir):
     assert got[4] == ("done", ts(2, 12, 0, 9))
     assert got[7] == ("assumed", ts(2, 13, 0, 30))
     assert set(got) == {1, 3, 4, 7}
+
+
+def test_actuals_stream_equals_batch_and_restarts(spark, data_dir, scratch_dir):
+    from fleetbridge.plans.ingest import collect_csv_actuals, collect_fixed_width_actuals
+
+    root = f"{data_dir}/sf0.001"
+    t = Tables(spark, root)
+    landing = f"{scratch_dir}/landing"
+    (t.landed_lines.repartitionByRange(4, "landed_at", "file_path")
+     .sortWithinPartitions("landed_at", "file_path", "line_no").write.parquet(landing))
+    parts = sorted(p for p in os.listdir(landing) if p.startswith("part-"))
+    for i, p in enumerate(parts):
+        os.utime(os.path.join(landing, p), (1_000_000 + i, 1_000_000 + i))
+    args = (spark, landing, t.landed_lines.schema, t.workspace, f"{scratch_dir}/actuals",
+            f"{scratch_dir}/ck")
+    first = jobs.run_actuals_ingest(*args).totals()
+    batch = collect_fixed_width_actuals(spark, root).unionByName(collect_csv_actuals(spark, root))
+    assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
+    again = jobs.run_actuals_ingest(*args).totals()
+    assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
+
+
+def test_reply_stream_equals_batch_matching(spark, data_dir, scratch_dir):
+    from fleetbridge.operators.replies import match_replies
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    events = t.file_events
+    landing = f"{scratch_dir}/events"
+    _land(events, landing, ["event_id"])
+    last = events.agg(F.max("ts").alias("ts"), F.max("event_id").alias("event_id"))
+    end = last.select((F.col("event_id") + 1).alias("event_id"), F.lit("").alias("area"),
+                      F.lit("").alias("device_id"), F.lit("").alias("file_name"),
+                      F.lit("end").alias("kind"),
+                      (F.col("ts") + F.expr("INTERVAL 4 DAYS")).alias("ts"))
+    end.select(*events.columns).coalesce(1).write.parquet(f"{scratch_dir}/end")
+    for p in os.listdir(f"{scratch_dir}/end"):
+        if p.startswith("part-"):
+            os.rename(os.path.join(scratch_dir, "end", p),
+                      os.path.join(landing, "part-zz-end.parquet"))
+    got = jobs.run_reply_tracking(spark, landing, events.schema, f"{scratch_dir}/out",
+                                  f"{scratch_dir}/ck")
+    late = F.col("done_at").isNull() | (F.col("done_at") > F.col("sent_at")
+                                        + F.expr("INTERVAL 600 SECONDS"))
+    want = match_replies(events).select(
+        "event_id", "area", "device_id", "file_name", "sent_at",
+        F.when(late, F.lit(None)).otherwise(F.col("done_at")).alias("done_at"),
+        F.when(late, F.lit("timed_out")).otherwise(F.col("state")).alias("state"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
