@@ -38,19 +38,31 @@ def collected_lines(lines: DataFrame) -> DataFrame:
 def lines_collected_before(requests: DataFrame, files: DataFrame, time_col: str) -> DataFrame:
     """Add ``collected``: actuals lines the device uploaded at or before ``time_col``.
 
-    A running sum over the device's files and requests in time order; files
-    are pre-aggregated, so the window sees one row per file, not per line.
+    Files are pre-aggregated (one row per file). The sum runs within each
+    (device, UTC day) over files and requests in time order, and adds the
+    device's lines of earlier days from a (device, day) summary, so a busy
+    device is spread over its days.
     """
     f = files.select(*DEVICE_KEY, F.col("landed_at").alias("_t"), F.lit(0).alias("_side"),
                      F.col("lines").alias("_lines"))
     r = requests.select(*DEVICE_KEY, F.col(time_col).alias("_t"), F.lit(1).alias("_side"),
                         F.lit(0).cast("long").alias("_lines"), F.struct(*requests.columns)
                         .alias("_req"))
-    both = f.withColumn("_req", F.lit(None).cast(r.schema["_req"].dataType)).unionByName(r)
-    w = (Window.partitionBy(*DEVICE_KEY).orderBy("_t", "_side")
+    both = (f.withColumn("_req", F.lit(None).cast(r.schema["_req"].dataType)).unionByName(r)
+            .withColumn("_day", F.to_date("_t")))
+    w = (Window.partitionBy(*DEVICE_KEY, "_day").orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run = both.withColumn("collected", F.sum("_lines").over(w)).filter(F.col("_side") == 1)
-    return run.select("_req.*", F.coalesce("collected", F.lit(0)).cast("long").alias("collected"))
+    run = both.withColumn("_today", F.sum("_lines").over(w)).filter(F.col("_side") == 1)
+    daily = f.groupBy(*DEVICE_KEY, F.to_date("_t").alias("_day")).agg(F.sum("_lines").alias("_n"))
+    days = (run.select(*DEVICE_KEY, "_day").distinct()
+            .withColumn("_n", F.lit(0).cast("long")).unionByName(daily))
+    wd = (Window.partitionBy(*DEVICE_KEY).orderBy("_day")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = (days.groupBy(*DEVICE_KEY, "_day").agg(F.sum("_n").alias("_n"))
+               .withColumn("_before", F.sum("_n").over(wd) - F.col("_n")))
+    out = run.join(offsets.select(*DEVICE_KEY, "_day", "_before"), DEVICE_KEY + ["_day"], "left")
+    collected = F.coalesce("_before", F.lit(0)) + F.coalesce("_today", F.lit(0))
+    return out.select("_req.*", collected.cast("long").alias("collected"))
 
 
 def collection_plan(spark: SparkSession, commands: DataFrame, devices: DataFrame,
