@@ -6,14 +6,31 @@ import pytest
 
 from fleetbridge.jobs import JOBS
 
-# Jobs whose plans carry Python on purpose or are built from eager steps.
+# Jobs whose plans carry Python on purpose.
 PYTHON_ALLOWED = set()
+# The only ranking over all rows: the top-k list, whose input is cut to the
+# codes at or above the k-th line count first.
+GLOBAL_WINDOW_ALLOWED = {"top_fatal_ack_codes"}
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _nodes(node):
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.executedPlan()
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def _unpartitioned_windows(df) -> int:
+    return sum(1 for n in _nodes(df._jdf.queryExecution().executedPlan())
+               if n.nodeName() == "Window" and n.partitionSpec().isEmpty())
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_no_python_udf_or_cartesian_product(spark, data_dir, name):
     df = JOBS[name](spark, f"{data_dir}/sf0.001")
@@ -22,9 +39,13 @@ def test_no_python_udf_or_cartesian_product(spark, data_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line and "Exchange SinglePartition" in line:
-            raise AssertionError(f"unpartitioned window in {name}")
+    if name not in GLOBAL_WINDOW_ALLOWED:
+        assert _unpartitioned_windows(df) == 0, f"window over all rows in {name}"
+
+
+def test_window_check_sees_global_windows(spark, data_dir):
+    df = JOBS["top_fatal_ack_codes"](spark, f"{data_dir}/sf0.001")
+    assert _unpartitioned_windows(df) == 1
 
 
 def test_fixed_width_scan_prunes_columns(spark, data_dir):
