@@ -102,7 +102,7 @@ def fit_failure_model(commands: DataFrame, devices: DataFrame, replies: DataFram
     train = _vectors(failure_features(history, devices, replies, history)).join(
         history.select("command_id", (F.col("status") == 3).cast("double").alias("label")),
         "command_id")
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                               regParam=0.01).fit(train)
 
 
