@@ -64,6 +64,7 @@ JOBS = {
     "registry_conflicts": dispatch.registry_conflicts,
     "unregistered_device_activity": dispatch.unregistered_device_activity,
     "device_last_contact": dispatch.device_last_contact,
+    "device_health_scorecard": dispatch.device_health_scorecard,
     # Acknowledgements
     "parse_ack_lines": acks.parse_ack_lines,
     "ack_file_verdicts": acks.ack_file_verdicts,

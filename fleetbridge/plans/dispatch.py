@@ -274,3 +274,46 @@ def device_last_contact(spark: SparkSession, root: str, as_of: dt.datetime = AS_
     return out.withColumn("silent_hours", silent).select(
         *key, "last_landed_at", "last_event_at", "last_command_at", "last_contact",
         "silent_hours")
+
+
+def device_health_scorecard(spark: SparkSession, root: str,
+                            as_of: dt.datetime = AS_OF) -> DataFrame:
+    """One row per registered device: backlog, failures, reply health, contact, output.
+
+    Combines per-device aggregates only (partial aggregations joined on the
+    device key): pending commands and the oldest one, settled commands and
+    their failure rate, requests sent and the share whose reply never came,
+    the last contact and hours of silence at ``as_of``, and the actuals lines
+    kept for the device.
+    """
+    from fleetbridge.operators.actuals import consolidated_actuals
+    from fleetbridge.operators.replies import match_replies
+    from fleetbridge.operators.registry import registrations
+
+    t = Tables(spark, root)
+    key = ["area", "device_id"]
+    regs = registrations(t.devices).select(*key, "dialect", "profile")
+    cmds = t.commands.groupBy(*key).agg(
+        F.count_if(F.col("status") == 1).alias("pending"),
+        F.min(F.when(F.col("status") == 1, F.col("created_at"))).alias("oldest_pending_at"),
+        F.count_if(F.col("status").isin(2, 3)).alias("settled"),
+        F.count_if(F.col("status") == 3).alias("failed"))
+    replies = match_replies(t.file_events).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("state") == "pending").alias("unanswered"))
+    output = (consolidated_actuals(t.landed_lines, t.workspace).groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("actuals_lines")))
+    contact = device_last_contact(spark, root, as_of).select(*key, "last_contact",
+                                                             "silent_hours")
+    out = (regs.join(cmds, key, "left").join(replies, key, "left")
+           .join(output, key, "left").join(contact, key, "left"))
+    zero = F.lit(0).cast("long")
+    return out.select(
+        *key, "dialect", "profile",
+        F.coalesce("pending", zero).alias("pending"), "oldest_pending_at",
+        F.coalesce("settled", zero).alias("settled"),
+        (F.col("failed") / F.col("settled")).alias("failure_rate"),
+        F.coalesce("requests", zero).alias("requests"),
+        (F.col("unanswered") / F.col("requests")).alias("unanswered_share"),
+        "last_contact", "silent_hours",
+        F.coalesce("actuals_lines", zero).alias("actuals_lines"))

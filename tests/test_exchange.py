@@ -68,3 +68,27 @@ def test_relay_replay_adds_nothing(spark, root):
     rows = exchange.relay_staging_tiers(spark, root).collect()
     assert rows and all(r.replay_added == 0 for r in rows)
     assert all(r.upper_rows == r.under_added == r.downstream_added for r in rows)
+
+
+def test_health_scorecard_agrees_with_queue_reports(spark, root):
+    from fleetbridge.plans.dispatch import (
+        command_failure_rates,
+        device_health_scorecard,
+        device_last_contact,
+    )
+
+    card = {(r.area, r.device_id): r for r in device_health_scorecard(spark, root).collect()}
+    regs = Tables(spark, root).devices.select("area", "device_id").distinct().count()
+    assert len(card) == regs
+    settled = {}
+    for r in command_failure_rates(spark, root).collect():
+        s = settled.setdefault((r.area, r.device_id), [0, 0])
+        s[0] += r.settled
+        s[1] += r.failed
+    for k, r in card.items():
+        n, f = settled.get(k, [0, 0])
+        assert r.settled == n
+        assert (r.failure_rate is None) if n == 0 else abs(r.failure_rate - f / n) < 1e-12
+    contact = {(r.area, r.device_id): r.last_contact for r in
+               device_last_contact(spark, root).collect()}
+    assert all(card[k].last_contact == v for k, v in contact.items())
