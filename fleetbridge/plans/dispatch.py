@@ -312,8 +312,8 @@ def device_health_scorecard(spark: SparkSession, root: str,
         *key, "dialect", "profile",
         F.coalesce("pending", zero).alias("pending"), "oldest_pending_at",
         F.coalesce("settled", zero).alias("settled"),
-        (F.col("failed") / F.col("settled")).alias("failure_rate"),
+        F.try_divide(F.col("failed"), F.col("settled")).alias("failure_rate"),
         F.coalesce("requests", zero).alias("requests"),
-        (F.col("unanswered") / F.col("requests")).alias("unanswered_share"),
+        F.try_divide(F.col("unanswered"), F.col("requests")).alias("unanswered_share"),
         "last_contact", "silent_hours",
         F.coalesce("actuals_lines", zero).alias("actuals_lines"))

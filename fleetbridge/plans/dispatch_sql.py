@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for the command-queue jobs, used as test oracles."""
 
+from fleetbridge.plans.ingest_sql import WITH_CONSOLIDATED
+from fleetbridge.plans.replies_sql import MATCHED_CTE
+
 REGISTRATION_CTE = r"""
 reg AS (
   SELECT area, device_id, address, dialect, profile, coalesce(version, 1) AS version
@@ -234,3 +237,39 @@ j AS (
 SELECT *, (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(last_contact)) / 3.6e9
   AS silent_hours
 FROM j"""
+
+DEVICE_HEALTH_SCORECARD_SQL = (WITH_CONSOLIDATED + "," + MATCHED_CTE + "," + REGISTRATION_CTE
+                               + r""",
+cm AS (
+  SELECT area, device_id, count(*) FILTER (WHERE status = 1) AS pending,
+    min(created_at) FILTER (WHERE status = 1) AS oldest_pending_at,
+    count(*) FILTER (WHERE status IN (2, 3)) AS settled,
+    count(*) FILTER (WHERE status = 3) AS failed
+  FROM commands GROUP BY ALL
+),
+rp AS (
+  SELECT area, device_id, count(*) AS requests,
+    count(*) FILTER (WHERE state = 'pending') AS unanswered
+  FROM matched2 GROUP BY ALL
+),
+op AS (SELECT area, device_id, count(*) AS actuals_lines FROM kept GROUP BY ALL),
+lc_l AS (SELECT split_part(file_path, '/', 2) AS area, split_part(file_path, '/', 3) AS device_id,
+           max(landed_at) AS t FROM landed_lines GROUP BY ALL),
+lc_f AS (SELECT area, device_id, max(ts) AS t FROM file_events GROUP BY ALL),
+lc_c AS (SELECT area, device_id, max(created_at) AS t FROM commands GROUP BY ALL)
+SELECT g.area, g.device_id, g.dialect, g.profile, coalesce(cm.pending, 0) AS pending,
+  cm.oldest_pending_at, coalesce(cm.settled, 0) AS settled,
+  CASE WHEN cm.settled > 0 THEN cm.failed / cm.settled END AS failure_rate,
+  coalesce(rp.requests, 0) AS requests,
+  CASE WHEN rp.requests > 0 THEN rp.unanswered / rp.requests END AS unanswered_share,
+  greatest(l.t, f.t, c.t) AS last_contact,
+  (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(greatest(l.t, f.t, c.t))) / 3.6e9
+    AS silent_hours,
+  coalesce(op.actuals_lines, 0) AS actuals_lines
+FROM reg g
+LEFT JOIN cm ON cm.area = g.area AND cm.device_id = g.device_id
+LEFT JOIN rp ON rp.area = g.area AND rp.device_id = g.device_id
+LEFT JOIN op ON op.area = g.area AND op.device_id = g.device_id
+LEFT JOIN lc_l l ON l.area = g.area AND l.device_id = g.device_id
+LEFT JOIN lc_f f ON f.area = g.area AND f.device_id = g.device_id
+LEFT JOIN lc_c c ON c.area = g.area AND c.device_id = g.device_id""")

@@ -165,7 +165,8 @@ def forecast_demand(daily: DataFrame, as_of: dt.date | None = None,
     dow_mean = (store_days.filter(F.col("dow") == F.dayofweek(target))
                 .groupBy("store_id").agg(F.avg("p").alias("mean_dow")))
     factor = (store_mean.join(dow_mean, "store_id", "left")
-              .select("store_id", F.coalesce(F.col("mean_dow") / F.col("mean_all"), F.lit(1.0))
+              .select("store_id",
+                      F.coalesce(F.try_divide(F.col("mean_dow"), F.col("mean_all")), F.lit(1.0))
                       .alias("weekday_factor")))
     return (level.join(factor, "store_id", "left")
             .select("store_id", "product_id", target.alias("forecast_date"),

@@ -159,7 +159,7 @@ def heavy_hitter_products(spark: SparkSession, root: str, threshold: float = 0.0
     total = per_product.agg(F.sum("packs").alias("total")).scalar()
     return (per_product.filter(F.col("product_id").isNotNull())
             .select("product_id", F.col("packs").cast("double").alias("packs_est"),
-                    (F.col("packs") / total).cast("double").alias("share_est"))
+                    F.try_divide(F.col("packs"), total).cast("double").alias("share_est"))
             .filter(F.col("share_est") > threshold))
 
 
