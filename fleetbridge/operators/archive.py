@@ -77,8 +77,9 @@ def archive_received_files(spark, paths, direction: str = "received") -> DataFra
     parts = F.split(F.col("path"), "/")
     name = F.element_at(parts, -1)
     return raw.select(
-        F.col("path").alias("file_path"), F.element_at(parts, -3).alias("area"),
-        F.element_at(parts, -2).alias("device_id"), F.lit(direction).alias("direction"),
+        F.col("path").alias("file_path"), F.try_element_at(parts, F.lit(-3)).alias("area"),
+        F.try_element_at(parts, F.lit(-2)).alias("device_id"),
+        F.lit(direction).alias("direction"),
         name.alias("name"),
         F.concat(F.date_format("modificationTime", "yyyyMMddHHmmss"), name).alias("archive_name"),
         F.to_date("modificationTime").alias("archive_date"),
