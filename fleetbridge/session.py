@@ -77,10 +77,10 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared work root."""
+    """A fresh, uniquely named folder under the shared work root, made on its own file system."""
     path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
@@ -92,8 +92,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (grouped-map state functions)
     pickle references to this package. Installed deployments already have
-    it on every executor; otherwise the package is zipped into the shared
-    work folder and added to the context like ``--py-files``.
+    it on every executor; otherwise the package is zipped into a temporary
+    folder of the driver, which serves it to executors like ``--py-files``.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
@@ -101,7 +101,7 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
+    target = tempfile.mkdtemp(prefix="fleetbridge-pyfiles-")
     archive = shutil.make_archive(f"{target}/fleetbridge", "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
