@@ -27,7 +27,7 @@ NO_ID = np.iinfo(np.int64).max
 
 def squeeze(values: np.ndarray) -> bytes:
     """Compress an array of numbers: equal bytes of neighbouring numbers stand together."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
