@@ -37,6 +37,7 @@ WINDOWS = BEFORE + 1  # windows around an anchor
 CUT = BEFORE + WINDOW  # bytes that these windows span
 ROW = CUT + 4  # with how many of them belong to the document, before and after
 PIECE = 1 << 17
+ROWS_AT_ONCE = 1 << 14
 
 
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -123,15 +124,34 @@ def _known_copies(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return ids > ids[text], text
 
 
+def _anchor_keys(rows: np.ndarray) -> np.ndarray:
+    """A number for the anchor of each row; rows with equal anchors have equal numbers."""
+    anchor = rows[:, BEFORE:BEFORE + GRAM].copy().view(np.uint64)
+    return anchor[:, 0] ^ (anchor[:, 1] * np.uint64(3)) ^ (anchor[:, 2] * np.uint64(7))
+
+
 def repeated_windows(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Per row a bit for each window that also occurs in a row of a smaller id."""
+    """Per row a bit for each window that also occurs in a row of a smaller id.
+
+    Only rows with equal anchors are compared, some thousand rows at a time.
+    """
+    key = _anchor_keys(rows)
+    order = np.argsort(key, kind="stable")
+    first = _first_of_each(key[order])
+    cuts = np.unique(first[np.searchsorted(first, np.arange(0, len(rows), ROWS_AT_ONCE), "right") - 1])
+    found = np.zeros(len(rows), np.int64)
+    for part in np.split(order, cuts[1:]):
+        found[part] = _compare(rows[part], ids[part])
+    return found
+
+
+def _compare(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     copy, text = _known_copies(rows, ids)
     found = np.where(copy, _valid(rows), 0)
     # One row for each different text; anchors that have only one need no more.
     distinct = np.unique(text)
-    anchor = rows[distinct, BEFORE:BEFORE + GRAM].copy().view(np.uint64)
-    _, group, size = np.unique(anchor[:, 0] ^ (anchor[:, 1] * np.uint64(3)) ^ (
-        anchor[:, 2] * np.uint64(7)), return_inverse=True, return_counts=True)
+    _, group, size = np.unique(_anchor_keys(rows[distinct]), return_inverse=True,
+                               return_counts=True)
     distinct = distinct[size[group] > 1]
     if not len(distinct):
         return found
