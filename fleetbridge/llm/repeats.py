@@ -29,7 +29,7 @@ from fleetbridge.llm.blocks import (
     unsqueeze_sorted,
 )
 from fleetbridge.llm.common import stored
-from fleetbridge.llm.suffixes import sort_suffixes, words_at
+from fleetbridge.llm.suffixes import sort_suffixes
 
 WINDOW, GRAM = 50, 24
 BEFORE = WINDOW - GRAM  # bytes of a window that can stand before its anchor
@@ -37,7 +37,16 @@ WINDOWS = BEFORE + 1  # windows around an anchor
 CUT = BEFORE + WINDOW  # bytes that these windows span
 ROW = CUT + 4  # with how many of them belong to the document, before and after
 PIECE = 1 << 17
-ROWS_AT_ONCE = 1 << 14
+ROWS_AT_ONCE = 1 << 16
+
+
+def words_at(data: np.ndarray, kind: str = "<u8") -> np.ndarray:
+    """The eight bytes that begin at each position, as one number."""
+    out = np.empty(max(0, len(data) - 7), np.uint64)
+    for shift in range(min(8, len(out))):
+        whole = (len(data) - shift) // 8 * 8
+        out[shift::8] = data[shift:shift + whole].view(kind)
+    return out
 
 
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -56,7 +65,7 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for begin in range(0, total, PIECE):
         low, high = max(0, begin - BEFORE), min(total, begin + PIECE + BEFORE)
-        word = words_at(data[low:high + GRAM - 1], "<u8")
+        word = words_at(data[low:high + GRAM - 1])
         h = word[:high - low] * np.uint64(0x9E3779B97F4A7C15)
         for shift, factor in ((8, 0xC2B2AE3D27D4EB4F), (16, 0x165667B19E3779F9)):
             h ^= h >> np.uint64(31)
@@ -155,16 +164,16 @@ def _compare(rows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     distinct = distinct[size[group] > 1]
     if not len(distinct):
         return found
-    valid = (_valid(rows[distinct])[:, None] >> np.arange(WINDOWS)) & 1
-    row, window = np.nonzero(valid)
-    order, head = sort_suffixes(rows[distinct].ravel(), row * ROW + window, WINDOW)
-    owner = ids[distinct][row]
-    first = np.nonzero(head == np.arange(len(head)))[0]
-    smallest = np.minimum.reduceat(owner[order], first)[np.searchsorted(first, head)]
-    repeated = np.zeros(len(order), bool)
-    repeated[order] = smallest < owner[order]
-    bits = np.zeros(len(rows), np.int64)
-    np.bitwise_or.at(bits, distinct[row[repeated]], np.int64(1) << window[repeated])
+    # Equal windows have the anchor at the same place, so each place is sorted on its own.
+    valid, bits = _valid(rows), np.zeros(len(rows), np.int64)
+    for window in range(WINDOWS):
+        own = distinct[(valid[distinct] >> window) & 1 == 1]
+        if len(own) < 2:
+            continue
+        order, head = sort_suffixes(rows[own, window:window + WINDOW])
+        first = np.nonzero(head == np.arange(len(head)))[0]
+        smallest = np.minimum.reduceat(ids[own[order]], first)[np.searchsorted(first, head)]
+        bits[own[order[smallest < ids[own[order]]]]] |= np.int64(1) << window
     return np.where(copy, found, bits[text])
 
 
@@ -186,8 +195,9 @@ def _shared_anchors(blocks: DataFrame, shards: int) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         keys = [unsqueeze_sorted(blob.as_py()) for blob in table.column("keys")]
         every = np.sort(np.concatenate(keys))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
-        bits = [np.packbits(np.isin(own, shared)).tobytes() for own in keys]
+        # A largest number at the end, so that each key finds a place.
+        shared = np.append(np.unique(every[1:][every[1:] == every[:-1]]), np.uint64(2 ** 64 - 1))
+        bits = [np.packbits(shared[np.searchsorted(shared, own)] == own).tobytes() for own in keys]
         return pa.table({"block": table.column("block"), "shard": table.column("shard"),
                          "bits": pa.array(bits, pa.binary())})
 

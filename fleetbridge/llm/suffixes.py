@@ -14,15 +14,6 @@ import numpy as np
 SHALLOW = 40
 
 
-def words_at(data: np.ndarray, kind: str = ">u8") -> np.ndarray:
-    """The eight bytes that begin at each position, as one number."""
-    out = np.empty(max(0, len(data) - 7), np.uint64)
-    for shift in range(min(8, len(out))):
-        whole = (len(data) - shift) // 8 * 8
-        out[shift::8] = data[shift:shift + whole].view(kind)
-    return out
-
-
 class BlindTrie:
     """Byte strings in order; equal strings share a leaf."""
 
@@ -66,40 +57,34 @@ class BlindTrie:
         return out
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order suffixes by their first ``depth`` bytes.
+def sort_suffixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order suffixes that are given as a matrix of bytes, cut at some depth.
 
-    ``data`` must hold at least ``depth`` bytes from each start. Returns the
-    order, as indices into ``starts``, and for each place in it the first place
-    with an equal prefix.
+    Returns the order, as row numbers, and for each place in it the first
+    place with an equal suffix.
     """
-    words = words_at(np.concatenate([data, np.zeros(8, np.uint8)]))
-    order, head = np.arange(len(starts)), np.zeros(len(starts), np.int64)
-    tied = np.arange(len(starts))
-    shallow = min(SHALLOW, depth) // 8 * 8
-    for at in range(0, shallow, 8):
-        if not len(tied):
-            break
-        word, group = words[starts[order[tied]] + at], head[tied]
+    n, depth = suffixes.shape
+    words = np.pad(suffixes, ((0, 0), (0, -depth % 8))).view(">u8").astype(np.uint64)
+    order, head, tied = np.arange(n), np.zeros(n, np.int64), np.arange(n)
+    for word_of in words.T[:SHALLOW // 8]:
+        word, group = word_of[order[tied]], head[tied]
         ranks = np.lexsort((word, group))
         order[tied], word = order[tied][ranks], word[ranks]
         new = np.ones(len(tied), bool)
         new[1:] = (word[1:] != word[:-1]) | (group[1:] != group[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))
-        head[tied] = tied[first]
-        alone = new & np.append(new[1:], True)
-        tied = tied[~alone]
+        head[tied] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        tied = tied[~(new & np.append(new[1:], True))]
+        if not len(tied):
+            return order, head
     # Groups that are equal to the full depth are in order; blind tries are for the others.
-    same = np.ones(len(tied), bool)
-    for at in {*range(shallow, depth - 7, 8), max(0, depth - 8)}:
-        mine = words[starts[order[tied]] + at]
-        same &= mine == words[starts[order[head[tied]]] + at]
-    mixed = np.unique(head[tied][~same])
-    members = tied[np.isin(head[tied], mixed)]
-    for group in np.split(members, np.nonzero(np.diff(head[members]))[0] + 1) if len(members) else []:
+    deep = words[:, SHALLOW // 8:]
+    differ = (deep[order[tied]] != deep[order[head[tied]]]).any(axis=1)
+    members = tied[np.isin(head[tied], np.unique(head[tied][differ]))]
+    groups = np.split(members, np.nonzero(np.diff(head[members]))[0] + 1) if len(members) else []
+    for group in groups:
         trie, place = BlindTrie(), int(group[0])
         for item in order[group].tolist():
-            trie.add(data[starts[item]:starts[item] + depth].tobytes(), item)
+            trie.add(suffixes[item].tobytes(), item)
         for leaf in trie.leaves():
             order[place:place + len(leaf)], head[place:place + len(leaf)] = leaf, place
             place += len(leaf)
