@@ -210,7 +210,7 @@ def _repeated(blocks: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
 
     def message(target: int, block: int, place: np.ndarray, **more: bytes) -> dict:
         return {"target": target, "block": block, "place": squeeze(place.astype(np.uint32)),
-                "ids": b"", "rows": b"", "found": b""} | more
+                "ids": b"", "rows": b"", "found": b"", "like": b""} | more
 
     def cut_out(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block, number = Block.of(blocks), blocks.column("block")[0].as_py()
@@ -230,14 +230,20 @@ def _repeated(blocks: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
             if not len(own):
                 continue
             rows, ids = _cut_out(block, own), block.ids[doc[ends[a]:ends[b]][chosen]]
-            copy, _ = _known_copies(rows, ids)  # these need no other block
+            # The shard sees each text once. What else the block knows, it tells itself.
+            copy, text = _known_copies(rows, ids)
+            first_seen = text == np.arange(len(text))
+            again = ~copy & ~first_seen
             out.append(message(-1 - number, number, own[copy],
                                found=squeeze(_valid(rows[copy]).astype(np.uint32))))
-            out.append(message(shard, number, own[~copy], ids=squeeze(ids[~copy]),
-                               rows=squeeze(rows[~copy].reshape(-1).view(f"V{ROW}"))))
+            out.append(message(-1 - number, number, own[again],
+                               like=squeeze(own[text[again]].astype(np.uint32))))
+            out.append(message(shard, number, own[first_seen], ids=squeeze(ids[first_seen]),
+                               rows=squeeze(rows[first_seen].reshape(-1).view(f"V{ROW}"))))
         return pa.Table.from_pylist(out, schema=pa.schema([
             ("target", pa.int64()), ("block", pa.int64()), ("place", pa.binary()),
-            ("ids", pa.binary()), ("rows", pa.binary()), ("found", pa.binary())]))
+            ("ids", pa.binary()), ("rows", pa.binary()), ("found", pa.binary()),
+            ("like", pa.binary())]))
 
     def compare(table: pa.Table) -> pa.Table:
         if table.column("target")[0].as_py() >= 0:
@@ -250,11 +256,13 @@ def _repeated(blocks: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
         else:
             found = table.column("found")
         return pa.table({"block": table.column("block"), "place": table.column("place"),
-                         "found": found})
+                         "found": found, "like": table.column("like")})
 
     cuts = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        cut_out, "target long, block long, place binary, ids binary, rows binary, found binary")
-    return cuts.groupBy("target").applyInArrow(compare, "block long, place binary, found binary")
+        cut_out, "target long, block long, place binary, ids binary, rows binary, found binary, "
+                 "like binary")
+    return cuts.groupBy("target").applyInArrow(
+        compare, "block long, place binary, found binary, like binary")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -275,13 +283,21 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(blocks: pa.Table, messages: pa.Table) -> Iterator[pa.RecordBatch] | pa.Table:
         block = Block.of(blocks)
-        start_of_repeat = np.zeros(len(block.text) + 1, bool)
-        for place, found in zip(messages.column("place"), messages.column("found"), strict=True):
-            place = unsqueeze(place.as_py(), np.uint32).astype(np.int64)
-            found = unsqueeze(found.as_py(), np.uint32)
-            for window in range(WINDOWS):
-                hit = (found >> np.uint32(window)) & np.uint32(1) == 1
-                start_of_repeat[place[hit] - BEFORE + window] = True
+        windows_at = np.zeros(len(block.text), np.uint32)
+        later = []
+        for place, found, like in zip(*map(messages.column, ("place", "found", "like")), strict=True):
+            place = unsqueeze(place.as_py(), np.uint32)
+            if like.as_py():
+                later.append((place, unsqueeze(like.as_py(), np.uint32)))
+            else:
+                windows_at[place] = unsqueeze(found.as_py(), np.uint32)
+        for place, like in later:
+            windows_at[place] = windows_at[like]
+        place = np.nonzero(windows_at)[0]
+        found, start_of_repeat = windows_at[place], np.zeros(len(block.text) + 1, bool)
+        for window in range(WINDOWS):
+            hit = (found >> np.uint32(window)) & np.uint32(1) == 1
+            start_of_repeat[place[hit] - BEFORE + window] = True
         spans, kept = [], []
         for start, text in zip(block.starts.tolist(), block.texts(), strict=True):
             first = np.nonzero(start_of_repeat[start:start + len(text)])[0]
