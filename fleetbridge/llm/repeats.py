@@ -77,7 +77,8 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
         smallest = np.pad(_slide(np.minimum, h, WINDOWS), BEFORE)
         found = np.nonzero(h == _slide(np.maximum, smallest, WINDOWS))[0] + low
         found = found[(found >= begin) & (found < begin + PIECE)]
-        hashes.append(h[found - low])
+        # Anchors have small hashes; a second factor spreads them over the key space again.
+        hashes.append(h[found - low] * np.uint64(0xD6E8FEB86659FD93))
         places.append(found)
     key, place = np.concatenate(hashes), np.concatenate(places)
     inside = place + GRAM <= block.ends[np.searchsorted(block.ends, place, side="right")] if len(
