@@ -46,7 +46,7 @@ def base_name(path) -> Column:
 
 def strip_trailing_cr(c) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def strip_cr(c) -> Column:
@@ -57,25 +57,25 @@ def strip_cr(c) -> Column:
 def digits_long(c) -> Column:
     """Text of digits only as a long; null for blanks, signs or other text."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike("^[0-9]+\\z"), c.try_cast("long"))
 
 
 def yymmdd_date(c) -> Column:
     """``yyMMdd`` read as 20yy; null when not six digits or not a real date."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]{6}$"),
+    return F.when(c.rlike("^[0-9]{6}\\z"),
                   F.try_to_date(F.concat(F.lit("20"), c), "yyyyMMdd"))
 
 
 def yyyymmdd_date(c) -> Column:
     """``yyyyMMdd``; null when not eight digits or not a real date."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike("^[0-9]{8}\\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def hhmmss_valid(c) -> Column:
     """True when the text is six digits forming a valid 24-hour ``HHmmss``."""
-    return F.coalesce(_col(c).rlike("^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"), F.lit(False))
+    return F.coalesce(_col(c).rlike("^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\\z"), F.lit(False))
 
 
 def label_time(date, hhmmss) -> Column:

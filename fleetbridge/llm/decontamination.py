@@ -20,6 +20,11 @@ MASKS = ("11101100101", "11010011011")
 BROADCAST_ROWS = 2_000_000
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def word_hashes(text: Column) -> Column:
     """Hashes of the words of a text: runs of letters and digits, in lower case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
@@ -51,13 +56,14 @@ def _agreement(words: Column, item: Column, shift: Column, stretch: int) -> Colu
     width = F.least(F.size(item), F.lit(stretch))
     start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
 
-    def slide(state: Column, k: Column) -> Column:
+    def slide(equal: Column, state: Column, k: Column) -> Column:
         now = (state["now"] + F.get(equal, k)
                - F.when(k >= width, F.get(equal, k - width)).otherwise(0))
         return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start, slide,
-                       lambda state: state["most"])
+    return _once(equal, lambda equal: F.aggregate(
+        F.sequence(F.lit(0), F.size(item) - 1), start, lambda state, k: slide(equal, state, k),
+        lambda state: state["most"]))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
@@ -82,16 +88,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     # A benchmark is small; a huge one is joined by shuffling both sides.
     if item_seeds.count() <= BROADCAST_ROWS:
         item_seeds = F.broadcast(item_seeds)
-    seeds = (docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-             .select("doc_id", F.explode(seed_hashes(F.col("words"), masks)).alias("s"))
+    seeds = (docs.select("doc_id", F.explode(_once(
+        word_hashes(F.col("text")), lambda words: seed_hashes(words, masks))).alias("s"))
              .select("doc_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("at")))
     hits = stored(seeds.join(item_seeds, "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
     found = hits.withColumnRenamed("doc_id", "hit_id").join(items, "item_id")
     checked = (docs.select("doc_id", "text")
                .join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-               .select("doc_id", "item_id", "item", "shift", word_hashes(F.col("text")).alias("words"))
-               .withColumn("agreeing", _agreement(F.col("words"), F.col("item"), F.col("shift"), stretch))
+               .select("doc_id", "item_id", "item", _once(word_hashes(F.col("text")), lambda words: _agreement(
+                   words, F.col("item"), F.col("shift"), stretch)).alias("agreeing"))
                .filter(F.col("agreeing") >= F.ceil(F.least(F.size("item"), F.lit(stretch)) * agree)))
     return checked.groupBy("doc_id").agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("agreeing").alias("agreeing"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetbridge.functions import area_of, device_of
 from fleetbridge.operators.archive import file_payloads, retention
-from fleetbridge.sources.audit import EVENT_COLUMNS, audit_events, log_date
+from fleetbridge.sources.audit import EVENT_COLUMNS, audit_events, log_date, record_fields
 from fleetbridge.sources.tables import Tables
 
 # Reporting instant of the retention job.
@@ -36,7 +36,9 @@ def write_audit_events(events: DataFrame, path: str) -> None:
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return load_audit_logs(spark, root).filter(~F.col("is_continuation"))
+    """Record lines only; they parse on their own, without the lines around them."""
+    lines = record_fields(Tables(spark, root).audit_lines).filter("is_record")
+    return lines.select("rec.*", F.col("record_message").alias("message"))
 
 
 def exchange_stats_by_device(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,7 @@ def sorting_instruction_exports(commands: DataFrame, devices: DataFrame,
     """Per pending send-instructions command: its file and the rows it exports."""
     cmds = (registered_only(pending(commands), devices)
             .filter(F.col("order_type") == "15"))
-    counts = (exportable_instructions(instructions, deliveries)
+    counts = (exportable_instructions(instructions, deliveries).filter("order_no <> ''")
               .groupBy("area", "device_id", "order_no")
               .agg(F.count(F.lit(1)).alias("exported")))
     j = cmds.join(counts, ["area", "device_id", "order_no"], "left")

@@ -102,7 +102,7 @@ def fit_failure_model(commands: DataFrame, devices: DataFrame, replies: DataFram
     train = _vectors(failure_features(history, devices, replies, history)).join(
         history.select("command_id", (F.col("status") == 3).cast("double").alias("label")),
         "command_id")
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                               regParam=0.01).fit(train)
 
 
@@ -129,7 +129,7 @@ def predict_command_failure(spark: SparkSession, root: str) -> DataFrame:
 
 # Store demand ------------------------------------------------------------------------
 
-HISTORY_DAYS = 28
+HALF_LIFE_DAYS = 14
 
 
 def daily_packs(kept: DataFrame) -> DataFrame:
@@ -141,22 +141,27 @@ def daily_packs(kept: DataFrame) -> DataFrame:
 
 
 def forecast_demand(daily: DataFrame, as_of: dt.date | None = None,
-                    days: int = HISTORY_DAYS) -> DataFrame:
+                    half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast packs per store and product for the day after the history.
 
-    forecast = (packs over the last ``days`` days / ``days``) x the store's
-    weekday factor (its mean daily packs on the forecast weekday over its
-    mean daily packs), so days without production count as zero.
+    forecast = the weighted mean of daily packs over the whole history x the
+    store's weekday factor (its mean daily packs on the forecast weekday over
+    its mean daily packs). A day's weight halves every ``half_life`` days, and
+    days without production count as zero, so every store and product that
+    was ever produced gets a forecast.
     ``as_of`` is the forecast day; by default the day after the last one.
     """
     if as_of is None:
         target = daily.agg((F.max("process_date") + 1).alias("d")).scalar()
     else:
         target = F.lit(as_of)
-    hist = daily.filter((F.col("process_date") < target)
-                        & (F.col("process_date") >= F.date_sub(target, days)))
+    hist = daily.filter(F.col("process_date") < target)
+    fade = 0.5 ** (1 / half_life)
+    age = F.date_diff(target, F.col("process_date"))
+    days = hist.agg(F.max(age)).scalar()
+    all_weights = fade * (1 - F.pow(F.lit(fade), days)) / (1 - fade)
     level = (hist.groupBy("store_id", "product_id")
-             .agg((F.sum("packs") / days).alias("level"),
+             .agg((F.sum(F.col("packs") * F.pow(F.lit(fade), age)) / F.first(all_weights)).alias("level"),
                   F.countDistinct("process_date").alias("history_days")))
     store_days = (daily.filter(F.col("process_date") < target)
                   .groupBy("store_id", "process_date").agg(F.sum("packs").alias("p"))

@@ -164,9 +164,9 @@ def heavy_hitter_products(spark: SparkSession, root: str, threshold: float = 0.0
 
 
 def approx_distinct_products_per_device(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per device (1% relative error)."""
+    """HyperLogLog sketch estimate of distinct products per device; small counts are exact."""
     return (_kept(spark, root).groupBy("area", "device_id")
-            .agg(F.approx_count_distinct("product_id", rsd=0.01).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", 14)).cast("double")
                  .alias("products_est")))
 
 

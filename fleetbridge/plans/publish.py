@@ -81,30 +81,32 @@ def publish_settled_commands(spark: SparkSession, root: str, out: str,
     sends = (t.commands.filter(F.col("order_type") == "15")
              .join(decided.select("command_id", "ack_file",
                                   F.col("status").alias("ack_status")), "command_id")
-             .select("command_id", "area", "device_id", "order_no", "ack_file",
-                     F.when(F.col("ack_status") == 2, "accepted").otherwise("rejected")
-                     .alias("verdict")))
+             # A batch that was sent more than once has the state of its last command.
+             .groupBy("area", "device_id", "order_no")
+             .agg(F.max_by(F.when(F.col("ack_status") == 2, "accepted").otherwise("rejected"),
+                           "seq").alias("verdict")))
     rows = exports.exportable_instructions(t.instructions, t.deliveries)
-    exported = (rows.join(sends.select("area", "device_id", "order_no", "verdict"),
-                          ["area", "device_id", "order_no"])
-                .withColumn("file_name", F.lit(exports.BOM_INSTRUCTION_FILE))
+    file_name = F.lit(exports.BOM_INSTRUCTION_FILE)
+    exported = (rows.withColumn("file_name", file_name)
                 .withColumn("content_hash", F.md5(F.concat_ws("|", "instruction_id", "qty",
                                                               "updated_at"))))
-    verdicts = exported.select("area", "device_id", "file_name", "verdict").distinct()
-    ledger = mark_delivered(exported.drop("verdict"), verdicts, "SFD001", "instruction_id", at)
+    last_id = t.deliveries.agg(F.coalesce(F.max("delivery_id"), F.lit(-1))).scalar()
+    ledger = mark_delivered(exported, sends.withColumn("file_name", file_name), "SFD001",
+                            "instruction_id", at, last_id + 1)
     ledger.write.mode("errorifexists").parquet(f"{out}/deliveries")
     return (spark.read.parquet(f"{out}/commands"), spark.read.parquet(f"{out}/deliveries"))
 
 
-def load_actuals(spark: SparkSession, root: str, out: str, batch_id: int = 0) -> ActualsLoader:
+def load_actuals(spark: SparkSession, root: str, out: str,
+                 batch_id: int | None = None) -> ActualsLoader:
     """Load every landed actuals file into staging, quarantine and history.
 
-    Calling it again with the same batch id does nothing; a later call with
-    new files appends only lines whose identity history does not hold.
+    Each call is a batch of its own and loads the files that earlier ones
+    haven't. Pass a ``batch_id`` to make a repeated call do nothing.
     """
     t = Tables(spark, root)
     loader = ActualsLoader(spark, out, t.workspace)
-    loader.load(t.landed_lines, batch_id)
+    loader.load(t.landed_lines, loader.history.next_batch() if batch_id is None else batch_id)
     return loader
 
 

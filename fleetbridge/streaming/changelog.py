@@ -56,6 +56,14 @@ class ChangelogTable:
             return False
         return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
 
+    def next_batch(self) -> int:
+        """The id after the last batch; 0 for an empty table."""
+        if not self.exists():
+            return 0
+        fs, p, _ = _fs(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return 1 + max(int(n.split("=")[1]) for n in names if n.startswith("batch_id="))
+
     def read(self) -> DataFrame:
         """All batches, with their ``batch_id``."""
         return (self.spark.read.option("basePath", self.path)

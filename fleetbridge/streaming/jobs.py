@@ -117,6 +117,11 @@ class ActualsLoader:
 
         if self.history.has_batch(batch_id):
             return
+        # A file that comes again in a later batch is already staged.
+        for table in (self.staging, self.quarantine):
+            if table.exists():
+                files = table.read().filter(F.col("batch_id") != batch_id).select("file_path")
+                lines = lines.join(files.distinct(), "file_path", "left_anti")
         lines = lines.persist()
         fixed = decode_fixed_width(lines)
         csv = decode_positional_csv(lines)

@@ -66,7 +66,7 @@ def test_actuals_loader_replay_adds_nothing(spark, scratch_dir):
     loader.load(second, 1)
     loader.load(second, 2)
     assert loader.history.read().count() == 3
-    assert loader.staging.read().count() == 2 + 3 + 3
+    assert loader.staging.read().count() == 2 + 3
     totals = {r.product_id: r.records for r in loader.totals().collect()}
     assert totals == {"000001": 2, "000002": 1}
 
