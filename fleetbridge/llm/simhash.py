@@ -104,7 +104,8 @@ def _joint_counts(prints: DataFrame) -> tuple[int, np.ndarray]:
 
 def plan_parts(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Parts of the fingerprint, as lists of bits, and the threshold of each (-1: not probed)."""
-    share = both / max(n, 1)
+    n = max(n, 1)  # without costs, any number of probes would do
+    share = both / n
     ones = np.diag(share)
     spread = np.sqrt(np.maximum(ones * (1 - ones), 1e-9))
     related = np.abs((share - np.outer(ones, ones)) / np.outer(spread, spread))
