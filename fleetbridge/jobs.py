@@ -18,6 +18,7 @@ from fleetbridge.plans import (
     dispatch,
     exchange,
     exports,
+    files,
     ingest,
     models,
     production,
@@ -94,6 +95,13 @@ JOBS = {
     "latest_delivery_state": exports.latest_delivery_state,
     "route_delivery_plan": exports.route_delivery_plan,
     # Exchange steps over the fleet
+    "export_master_files": files.export_master_files,
+    "export_delete_files": files.export_delete_files,
+    "export_reference_files": files.export_reference_files,
+    "export_instruction_files": files.export_instruction_files,
+    "settle_replied_commands": files.settle_replied_commands,
+    "delivery_ledger_append": files.delivery_ledger_append,
+    "stale_device_masters": files.stale_device_masters,
     "collection_requests": exchange.collection_requests,
     "relay_staging_tiers": exchange.relay_staging_tiers,
     "send_reference_masters": exchange.send_reference_masters,

@@ -68,12 +68,12 @@ def match_ack_files(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     The ack file is that of the same device and reply code with the earliest
     landing time at or after the request (ties: smaller path). Adds
-    ``ack_file``, ``ack_verdict`` and ``ack_errors``.
+    ``ack_file``, ``ack_verdict``, ``ack_errors`` and ``ack_landed_at``.
     """
     right = verdicts.select("area", "device_id", "reply_code", "landed_at", "file_path",
                             "verdict", "errors")
     m = next_at_or_after(requests, right, ["area", "device_id", "reply_code"], "created_at",
-                         "landed_at", ["file_path"], ["file_path", "verdict", "errors"],
+                         "landed_at", ["file_path"], ["file_path", "verdict", "errors", "landed_at"],
                          prefix="ack_")
     return m.withColumnRenamed("ack_file_path", "ack_file")
 

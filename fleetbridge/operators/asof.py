@@ -75,8 +75,11 @@ def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_ti
     """
     lcols = left.columns
     payload_type = T.StructType([T.StructField(c, right.schema[c].dataType) for c in payload])
+    # Left rows without a time match nothing; negative buckets spread them over many tasks.
+    spread = -1 - F.pmod(F.xxhash64(*lcols), F.lit(1024))
     lb = left.select(*[F.col(c) for c in lcols], F.col(left_time).alias("_t"),
-                     _bucket(left, left_time, bucket).alias("_b"))
+                     F.when(F.col(left_time).isNull(), spread)
+                     .otherwise(_bucket(left, left_time, bucket)).alias("_b"))
     rb = right.select(*[F.col(c) for c in keys], F.col(right_time).alias("_t"),
                       _bucket(right, right_time, bucket).alias("_b"),
                       *[F.col(c).alias(f"_tb_{i}") for i, c in enumerate(right_tiebreak)],
@@ -91,7 +94,7 @@ def next_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], left_ti
     firsts = (rb.filter(F.col("_b").isNotNull())
               .groupBy(*keys, "_b").agg(F.min_by("_payload", order_key).alias("_payload"))
               .select(*keys, F.col("_b").alias("_t"), "_payload"))
-    wanted = (lb.filter(F.col("_b").isNotNull())
+    wanted = (lb.filter(F.col("_t").isNotNull())
               .select(*keys, F.col("_b").alias("_t")).distinct())
     later = (_running_match(wanted, firsts, keys, 0, payload_type, inclusive=False)
              .select(*keys, F.col("_t").alias("_b"), F.col("_next").alias("_later")))

@@ -108,19 +108,38 @@ def separator_reason(*cols) -> F.Column:
     return reason
 
 
-def product_master_cells(dialect_col: str = "dialect") -> F.Column:
-    """Product master cells: code, name, price, cost, mode, shelf days, tare, label."""
-    body = [F.col("product_code"), F.col("name"), F.col("unit_price"), F.col("cost"),
-            F.col("pricing_mode"), F.col("shelf_days"), F.col("tare_g"),
-            F.col("storage_code"), F.col("label_text")]
-    return F.when(F.col(dialect_col) == "bom",
-                  _cells([F.lit("SFM001"), F.lit("2")] + body)
-                  ).otherwise(_cells([F.lit("CS")] + body))
-
-
-def store_master_cells(dialect_col: str = "dialect") -> F.Column:
-    """Store master cells: code, name, sorting position, route."""
-    body = [F.col("store_code"), F.col("name"), F.col("store_seq"), F.col("route_code")]
-    return F.when(F.col(dialect_col) == "bom",
-                  _cells([F.lit("SFM002"), F.lit("2")] + body)
-                  ).otherwise(_cells([F.lit("CS")] + body))
+def delete_cells(cells) -> F.Column:
+    """Cells of a master's delete line: separators become blanks, so every row can be deleted."""
+    return mark_deletes(F.transform(cells, lambda c: F.regexp_replace(c, "[,\r\n]", " ")))
+
+
+def _placed(width: int, cells: dict[int, F.Column]) -> F.Column:
+    """``width`` cells, empty but for those given by position (from 1)."""
+    return _cells([cells.get(k) for k in range(1, width + 1)])
+
+
+def bom_product_cells() -> F.Column:
+    """The 85 cells of a product in the bom layout; the name and label share the last one."""
+    def price(mode: str) -> F.Column:
+        return F.when(F.col("pricing_mode") == mode, F.col("unit_price").cast("string")).otherwise("0")
+
+    label = F.when(F.col("label_text") != "", F.concat(F.lit("\uff1e"), F.col("label_text")))
+    return _placed(85, {
+        1: F.lit("SFM001"), 2: F.lit("2"), 4: F.col("product_code"), 60: F.col("shelf_days"),
+        64: F.col("pricing_mode"), 65: price("0"), 66: price("1"),
+        85: F.concat(F.coalesce("name", F.lit("")), F.coalesce(label, F.lit("")))})
+
+
+def bom_store_cells() -> F.Column:
+    """The 26 cells of a store in the bom layout."""
+    return _placed(26, {1: F.lit("SFM002"), 2: F.lit("2"), 3: F.col("store_code"),
+                        4: F.col("name"), 7: F.col("store_seq")})
+
+
+def terminated_product_cells() -> F.Column:
+    return _cells([F.lit("CS"), *map(F.col, (
+        "product_code", "name", "unit_price", "pricing_mode", "shelf_days", "tare_g", "label_text"))])
+
+
+def terminated_store_cells() -> F.Column:
+    return _cells([F.lit("CS"), *map(F.col, ("store_code", "name", "store_seq", "route_code"))])

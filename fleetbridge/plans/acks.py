@@ -59,7 +59,7 @@ def _reply_of(order_type: str, mapping: dict[str, str]) -> F.Column:
 
 def settle_acknowledged(commands: DataFrame, devices: DataFrame, lines: DataFrame,
                         memo_limit: int = 200) -> DataFrame:
-    """Pending bom sends and deletes with their ack file and new status and memo."""
+    """Pending bom sends and deletes with their ack file, new status, memo and time."""
     cmds = (registered_only(pending(commands), devices)
             .filter((F.col("dialect") == "bom") & F.col("order_type").isin(*SETTLED_REPLY))
             .select("command_id", "area", "device_id", "created_at",
@@ -69,13 +69,13 @@ def settle_acknowledged(commands: DataFrame, devices: DataFrame, lines: DataFram
               .when(F.col("ack_verdict") == "accepted", F.lit(2)).otherwise(F.lit(3)))
     return m.select("command_id", "ack_file", status.alias("status"),
                     F.when(status == 3, F.substring("ack_errors", 1, memo_limit))
-                    .alias("memo"))
+                    .alias("memo"), F.col("ack_landed_at").alias("settled_at"))
 
 
 def settle_acknowledged_sends(spark: SparkSession, root: str) -> DataFrame:
     """Settle pending bom sends and deletes from their acknowledgement files."""
     t = Tables(spark, root)
-    return settle_acknowledged(t.commands, t.devices, t.landed_lines)
+    return settle_acknowledged(t.commands, t.devices, t.landed_lines).drop("settled_at")
 
 
 def command_file_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetbridge.operators.commands import settle
 from fleetbridge.operators.exports import BOM_PREAMBLE
-from fleetbridge.operators.ledger import mark_delivered
-from fleetbridge.plans import audit, exports
+from fleetbridge.operators.ledger import ITEM_COLUMN
+from fleetbridge.plans import audit, exports, files
 from fleetbridge.plans.acks import settle_acknowledged
 from fleetbridge.plans.dispatch import control_requests
 from fleetbridge.sinks.device_files import publish_device_files
@@ -61,39 +61,49 @@ def write_delete_files(spark: SparkSession, root: str, out: str) -> DataFrame:
                                 name_col="file_name", text_col="line", preamble=BOM_PREAMBLE)
 
 
+def write_export_files(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the files that pending sends and clears of masters and instructions need.
+
+    They lie in ``files/<group>/<area>/<device>``; instructions have a folder
+    per command. bom files open with the byte-order mark and LF. Files without
+    rows aren't written. Returns the manifest.
+    """
+    groups = {"masters": files.export_master_files, "references": files.export_reference_files,
+              "instructions": files.export_instruction_files, "deletes": files.export_delete_files}
+    for group, lines in groups.items():
+        rows = lines(spark, root)
+        folders = ["area", "device_id"] + (["command_id"] if group == "instructions" else [])
+        for suffix, preamble in ((".csv", BOM_PREAMBLE), (".TXT", b"")):
+            publish_device_files(rows.filter(F.col("file_name").endswith(suffix)), f"{out}/files/{group}",
+                                 f"{out}/manifest/group={group}/dialect={suffix[1:].lower()}",
+                                 folder_cols=folders, name_col="file_name", text_col="line",
+                                 preamble=preamble)
+    return spark.read.parquet(f"{out}/manifest")
+
+
 def publish_settled_commands(spark: SparkSession, root: str, out: str,
                              at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Settle acknowledged bom commands: a new commands snapshot and new ledger rows.
+    """Settle answered commands: a new commands snapshot and new ledger rows.
 
-    The commands snapshot keeps every command; only pending commands with an
-    acknowledgement change (status 2 or 3, memo cut to 200 characters). The
-    instruction rows exported by settled send-instructions commands get an OK
-    or NO ledger row.
+    The commands snapshot keeps every command; only pending commands whose
+    acknowledgement or replies arrived change (status 2 or 3, memo cut to 200
+    characters). The products, stores and instructions that settled sends
+    exported get an OK or NO ledger row each.
     """
     t = Tables(spark, root)
-    settled = settle_acknowledged(t.commands, t.devices, t.landed_lines)
-    decided = settled.filter(F.col("status") != 1)
-    outcomes = decided.select("command_id", F.when(F.col("status") == 3,
-                                                   F.coalesce("memo", F.lit("rejected")))
-                              .otherwise(F.lit("")).alias("error"))
-    snapshot = settle(t.commands, outcomes, at)
-    snapshot.write.mode("errorifexists").parquet(f"{out}/commands")
-    sends = (t.commands.filter(F.col("order_type") == "15")
-             .join(decided.select("command_id", "ack_file",
-                                  F.col("status").alias("ack_status")), "command_id")
-             # A batch that was sent more than once has the state of its last command.
-             .groupBy("area", "device_id", "order_no")
-             .agg(F.max_by(F.when(F.col("ack_status") == 2, "accepted").otherwise("rejected"),
-                           "seq").alias("verdict")))
-    rows = exports.exportable_instructions(t.instructions, t.deliveries)
-    file_name = F.lit(exports.BOM_INSTRUCTION_FILE)
-    exported = (rows.withColumn("file_name", file_name)
-                .withColumn("content_hash", F.md5(F.concat_ws("|", "instruction_id", "qty",
-                                                              "updated_at"))))
+    acknowledged = settle_acknowledged(t.commands, t.devices, t.landed_lines).select(
+        "command_id", "status", "memo")
+    replied = files.settle_replied(t).select("command_id", "status", F.lit(None).cast("string").alias("memo"))
+    outcomes = acknowledged.unionByName(replied).filter("status <> 1").select(
+        "command_id", F.when(F.col("status") == 3, F.coalesce("memo", F.lit("rejected")))
+        .otherwise("").alias("error"))
+    settle(t.commands, outcomes, at).write.mode("errorifexists").parquet(f"{out}/commands")
     last_id = t.deliveries.agg(F.coalesce(F.max("delivery_id"), F.lit(-1))).scalar()
-    ledger = mark_delivered(exported, sends.withColumn("file_name", file_name), "SFD001",
-                            "instruction_id", at, last_id + 1)
-    ledger.write.mode("errorifexists").parquet(f"{out}/deliveries")
+    ledger = files.new_ledger_rows(t).withColumns(
+        {"delivery_id": last_id + 1 + F.monotonically_increasing_id()}
+        | {column: F.when(F.col("file_code") == code, F.col("item")).cast(
+            t.deliveries.schema[column].dataType) for code, column in ITEM_COLUMN.items()})
+    ledger.select(t.deliveries.columns).write.mode("errorifexists").parquet(f"{out}/deliveries")
     return (spark.read.parquet(f"{out}/commands"), spark.read.parquet(f"{out}/deliveries"))
 
 
