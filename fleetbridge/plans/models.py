@@ -46,33 +46,29 @@ def failure_features(commands: DataFrame, devices: DataFrame, replies: DataFrame
     """Features of ``commands`` learned from the settled ``history``.
 
     The failure rate of a device and command type is shrunk towards the rate
-    of its type, itself shrunk towards the fleet rate. A command that is part
-    of the history is left out of its own rate. Reply health per device comes
-    from the reply matching (share of requests still pending or assumed).
+    of its type, itself shrunk towards the fleet rate. ``commands`` must not be
+    part of the history, or the rates would give their outcome away. Reply
+    health per device comes from the reply matching (share of requests still
+    pending or assumed).
     """
     settled = history.select("command_id", "area", "device_id", "order_type",
                              (F.col("status") == 3).cast("double").alias("y"))
-    fleet_rate = settled.agg(F.avg("y")).scalar()
+    g = F.coalesce(settled.agg(F.avg("y")).scalar(), F.lit(0.5))
     by_type = settled.groupBy("order_type").agg(F.sum("y").alias("f_t"),
                                                 F.count(F.lit(1)).alias("n_t"))
     by_dev = settled.groupBy("area", "device_id", "order_type").agg(
         F.sum("y").alias("f_dt"), F.count(F.lit(1)).alias("n_dt"))
     regs = registrations(devices).select("area", "device_id", "dialect")
-    own = settled.select("command_id", F.col("y").alias("own_y"))
     df = (commands.select("command_id", "area", "device_id", "order_type")
           .join(by_type, "order_type", "left")
           .join(by_dev, ["area", "device_id", "order_type"], "left")
-          .join(own, "command_id", "left")
           .join(replies, ["area", "device_id"], "left")
           .join(regs, ["area", "device_id"], "left"))
-    g = fleet_rate
-    mine = F.coalesce("own_y", F.lit(0.0))
-    counted = F.col("own_y").isNotNull().cast("double")
-    f_t = F.coalesce("f_t", F.lit(0.0)) - mine
-    n_t = F.coalesce("n_t", F.lit(0)).cast("double") - counted
+    f_t = F.coalesce("f_t", F.lit(0.0))
+    n_t = F.coalesce("n_t", F.lit(0)).cast("double")
     p_t = (f_t + prior * g) / (n_t + prior)
-    f_dt = F.coalesce("f_dt", F.lit(0.0)) - mine
-    n_dt = F.coalesce("n_dt", F.lit(0)).cast("double") - counted
+    f_dt = F.coalesce("f_dt", F.lit(0.0))
+    n_dt = F.coalesce("n_dt", F.lit(0)).cast("double")
     p_dt = (f_dt + prior * p_t) / (n_dt + prior)
     return df.select(
         "command_id", "area", "device_id", "order_type",
@@ -96,10 +92,18 @@ def _vectors(df: DataFrame) -> DataFrame:
 
 def fit_failure_model(commands: DataFrame, devices: DataFrame, replies: DataFrame,
                       history: DataFrame):
-    """Logistic regression of failure on the shrunken rates and reply health."""
+    """Logistic regression of failure on the shrunken rates and reply health.
+
+    The history is split in two halves by command id, and each half takes its
+    rates from the other, so no row sees its own outcome.
+    """
     from pyspark.ml.classification import LogisticRegression
 
-    train = _vectors(failure_features(history, devices, replies, history)).join(
+    half = F.pmod(F.xxhash64("command_id"), F.lit(2))
+    one, other = history.filter(half == 0), history.filter(half == 1)
+    features = failure_features(one, devices, replies, other).unionByName(
+        failure_features(other, devices, replies, one))
+    train = _vectors(features).join(
         history.select("command_id", (F.col("status") == 3).cast("double").alias("label")),
         "command_id")
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,

@@ -94,7 +94,7 @@ def test_failure_model_beats_fleet_rate_on_later_commands(spark, tables):
         return F.avg(-(y * F.log(q) + (1 - y) * F.log(1 - q)))
 
     model_loss, base_loss = j.agg(logloss(F.col("p_fail")), logloss(F.lit(base))).first()
-    assert model_loss <= base_loss * 1.02
+    assert model_loss <= base_loss * 1.005
 
 
 def test_demand_forecast_beats_last_value(spark, tables):
@@ -113,3 +113,24 @@ def test_demand_forecast_beats_last_value(spark, tables):
     ours, naive = j.agg(F.avg(F.abs(F.col("forecast_packs") - F.col("packs"))),
                         F.avg(F.abs(F.col("naive") - F.col("packs")))).first()
     assert ours <= naive
+
+
+def test_failure_model_tells_reliable_devices_from_failing_ones(spark, tables):
+    """Made-up commands of one type: half of the devices fail 5% of them, half fail 50%."""
+    from fleetbridge.plans.models import fit_failure_model, score_failures
+
+    made = spark.range(20_000).select(
+        F.col("id").alias("command_id"), F.lit("A").alias("area"), F.lit("11").alias("order_type"),
+        F.format_string("D%03d", F.col("id") % 100).alias("device_id"),
+        F.when(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1000)) < F.when(F.col("id") % 2 == 0, 50).otherwise(500), 3)
+        .otherwise(2).alias("status"))
+    train, test = made.filter("command_id < 15000"), made.filter("command_id >= 15000")
+    replies = spark.createDataFrame([], "area string, device_id string, reply_pending double, reply_assumed double")
+    model = fit_failure_model(made, tables.devices, replies, train)
+    scored = score_failures(model, test, tables.devices, replies, train).join(
+        test.select("command_id", (F.col("status") == 3).cast("double").alias("failed")), "command_id")
+    loss = -F.avg(F.col("failed") * F.log("p_fail") + (1 - F.col("failed")) * F.log(1 - F.col("p_fail")))
+    model_loss, mean, rate = scored.agg(loss, F.avg("p_fail"), F.avg("failed")).first()
+    constant_loss = -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
+    assert model_loss < 0.85 * constant_loss
+    assert abs(mean - rate) < 0.03
