@@ -64,15 +64,16 @@ class BlockPairs:
         self.held_out = np.fromiter(map(held_out, block.ids.tolist()), bool, len(streams))
         keys = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
         order = np.argsort(keys)
-        rank = np.empty(len(keys), np.int64)
-        rank[order] = np.arange(len(keys))
+        rank = np.empty(len(keys), np.int32)
+        rank[order] = np.arange(len(keys), dtype=np.int32)
         self.contexts = keys[order]
         self.token = rank[np.concatenate(streams)]
         # An end comes before the first word of each text.
         self.context = np.concatenate([[rank[0]], self.token[:-1]])
         pairs = (self.context.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | (
             self.contexts[self.token] & LOW)
-        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
+        self.pairs, pair = np.unique(pairs, return_inverse=True)
+        self.pair = pair.astype(np.int32)
 
     def parts(self, shards: int) -> Iterator[tuple[int, int, int, int]]:
         """For each shard its range of contexts and of pairs."""
@@ -83,21 +84,23 @@ class BlockPairs:
 
 def _ask(blocks: DataFrame, shards: int) -> DataFrame:
 
+    def messages(number: int, block: Block) -> pa.RecordBatch:
+        own = BlockPairs(block)
+        learned = np.bincount(own.pair[np.repeat(~own.held_out, own.lengths)],
+                              minlength=len(own.pairs)).astype(np.uint32)
+        return pa.RecordBatch.from_pylist([{
+            "shard": shard, "block": number, "contexts": squeeze_sorted(own.contexts[a:b]),
+            "followers": squeeze(np.bincount(
+                (own.pairs[c:d] >> np.uint64(SUCCESSOR_BITS)).astype(np.int64) - a,
+                minlength=b - a).astype(np.uint32)),
+            "successors": squeeze(own.pairs[c:d] & LOW), "counts": squeeze(learned[c:d])}
+            for shard, (a, b, c, d) in enumerate(own.parts(shards))])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                own = BlockPairs(Block.of(batch, row))
-                learned = np.bincount(own.pair, np.repeat(~own.held_out, own.lengths),
-                                      len(own.pairs)).astype(np.uint32)
-                number = batch.column("block")[row].as_py()
-                messages = [{
-                    "shard": shard, "block": number, "contexts": squeeze_sorted(own.contexts[a:b]),
-                    "followers": squeeze(np.bincount(
-                        (own.pairs[c:d] >> np.uint64(SUCCESSOR_BITS)).astype(np.int64) - a,
-                        minlength=b - a).astype(np.uint32)),
-                    "successors": squeeze(own.pairs[c:d] & LOW), "counts": squeeze(learned[c:d])}
-                    for shard, (a, b, c, d) in enumerate(own.parts(shards))]
-                yield pa.RecordBatch.from_pylist(messages)
+                # Nothing of a block is kept while the next one is read.
+                yield messages(batch.column("block")[row].as_py(), Block.of(batch, row))
 
     return blocks.mapInArrow(ask, "shard long, block long, contexts binary, followers binary, "
                                   "successors binary, counts binary")
