@@ -69,7 +69,9 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600,
         return np.column_stack([rows, np.ones(len(rows))]).astype(np.float32)
 
     good, mixed = standard(good), standard(mixed)
+    # One type throughout, or every product would first copy the whole matrix.
     weights = np.zeros(FEATURES + 1, np.float32)
+    shrink = np.append(np.full(FEATURES, decay), 0).astype(np.float32)
     speed, power = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         g, u = good @ weights, mixed @ weights
@@ -78,7 +80,7 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600,
         as_good = prior * (good.T @ (p_good - 1)) / len(good)
         as_bad = mixed.T @ p_mixed / len(mixed) - prior * (good.T @ p_good) / len(good)
         gradient = as_good + as_bad if bad_risk >= 0 else -as_bad
-        gradient = gradient + decay * np.append(weights[:-1], 0)
+        gradient = (gradient + shrink * weights).astype(np.float32)
         speed = 0.9 * speed + 0.1 * gradient
         power = 0.999 * power + 0.001 * gradient ** 2
         weights = weights - rate * (speed / (1 - 0.9 ** step)) / (
