@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetbridge.operators.acks import ack_verdicts, match_ack_files
+from fleetbridge.operators.actuals import consolidated_actuals
 from fleetbridge.operators.asof import next_at_or_after
 from fleetbridge.operators.commands import pending, rank_commands
 from fleetbridge.operators.registry import registered_only, resolve_devices
@@ -35,43 +36,60 @@ def collected_lines(lines: DataFrame) -> DataFrame:
             .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines")))
 
 
-def lines_collected_before(requests: DataFrame, files: DataFrame, time_col: str) -> DataFrame:
-    """Add ``collected``: actuals lines the device uploaded at or before ``time_col``.
+def cursor_resets(commands: DataFrame, batch_events: DataFrame) -> DataFrame:
+    """When each device began to count its lines anew: at a successful purge or a batch's opening."""
+    purges = commands.filter((F.col("order_type") == "120") & (F.col("status") == 2))
+    opens = batch_events.filter(F.col("action") == "open")
+    return purges.select(*DEVICE_KEY, F.col("settled_at").alias("reset_at")).unionByName(
+        opens.select(*DEVICE_KEY, F.col("ts").alias("reset_at")))
 
-    Files are pre-aggregated (one row per file). The sum runs within each
-    (device, UTC day) over files and requests in time order, and adds the
-    device's lines of earlier days from a (device, day) summary, so a busy
-    device is spread over its days.
+
+def lines_since_reset(requests: DataFrame, kept: DataFrame, resets: DataFrame,
+                      time_col: str) -> DataFrame:
+    """Add ``collected``: lines a device uploaded after its last reset and up to ``time_col``.
+
+    ``kept`` holds actuals lines without re-collected copies. A line that lands
+    at the very time of a reset belongs to what the reset cleared. The running
+    total less the total at the last reset is the answer. Both are taken within
+    each (device, UTC day) and continued from a (device, day) summary, so a
+    busy device is spread over its days.
     """
-    f = files.select(*DEVICE_KEY, F.col("landed_at").alias("_t"), F.lit(0).alias("_side"),
-                     F.col("lines").alias("_lines"))
-    r = requests.select(*DEVICE_KEY, F.col(time_col).alias("_t"), F.lit(1).alias("_side"),
+    r = requests.select(*DEVICE_KEY, F.col(time_col).alias("_t"), F.lit(2).alias("_side"),
                         F.lit(0).cast("long").alias("_lines"), F.struct(*requests.columns)
                         .alias("_req"))
-    both = (f.withColumn("_req", F.lit(None).cast(r.schema["_req"].dataType)).unionByName(r)
-            .withColumn("_day", F.to_date("_t")))
+    no_request = F.lit(None).cast(r.schema["_req"].dataType).alias("_req")
+    landings = kept.groupBy(*DEVICE_KEY, F.col("landed_at").alias("_t")).agg(
+        F.count(F.lit(1)).alias("_lines")).select(
+        *DEVICE_KEY, "_t", F.lit(0).alias("_side"), "_lines", no_request)
+    cleared = resets.select(*DEVICE_KEY, F.col("reset_at").alias("_t"), F.lit(1).alias("_side"),
+                            F.lit(0).cast("long").alias("_lines"), no_request)
     w = (Window.partitionBy(*DEVICE_KEY, "_day").orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run = both.withColumn("_today", F.sum("_lines").over(w)).filter(F.col("_side") == 1)
-    daily = f.groupBy(*DEVICE_KEY, F.to_date("_t").alias("_day")).agg(F.sum("_lines").alias("_n"))
-    days = (run.select(*DEVICE_KEY, "_day").distinct()
-            .withColumn("_n", F.lit(0).cast("long")).unionByName(daily))
-    wd = (Window.partitionBy(*DEVICE_KEY).orderBy("_day")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = (days.groupBy(*DEVICE_KEY, "_day").agg(F.sum("_n").alias("_n"))
-               .withColumn("_before", F.sum("_n").over(wd) - F.col("_n")))
-    out = run.join(offsets.select(*DEVICE_KEY, "_day", "_before"), DEVICE_KEY + ["_day"], "left")
-    collected = F.coalesce("_before", F.lit(0)) + F.coalesce("_today", F.lit(0))
-    return out.select("_req.*", collected.cast("long").alias("collected"))
-
-
-def collection_plan(spark: SparkSession, commands: DataFrame, devices: DataFrame,
-                    lines: DataFrame) -> DataFrame:
+    run = (landings.unionByName(cleared).unionByName(r).withColumn("_day", F.to_date("_t"))
+           .withColumn("_today", F.sum("_lines").over(w))
+           .withColumn("_reset", F.max(F.when(F.col("_side") == 1, F.col("_today"))).over(w)))
+    by_day = Window.partitionBy(*DEVICE_KEY).orderBy("_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = (run.groupBy(*DEVICE_KEY, "_day")
+            .agg(F.sum("_lines").alias("_n"), F.max("_reset").alias("_day_reset"))
+            .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+            .withColumn("_last_reset", F.coalesce(
+                F.max(F.col("_before") + F.col("_day_reset")).over(earlier), F.lit(0)))
+            .select(*DEVICE_KEY, "_day", "_before", "_last_reset"))
+    out = run.filter(F.col("_side") == 2).join(days, DEVICE_KEY + ["_day"], "left")
+    collected = (F.col("_before") + F.col("_today")
+                 - F.coalesce(F.col("_before") + F.col("_reset"), "_last_reset"))
+    return out.select("_req.*", F.coalesce(collected, F.lit(0)).cast("long").alias("collected"))
+
+
+def collection_plan(commands: DataFrame, devices: DataFrame, lines: DataFrame,
+                    workspace: DataFrame, batch_events: DataFrame) -> DataFrame:
     """Per pending collect: full or incremental upload, and the request files to send.
 
-    A collect is forced full when it precedes a purge; otherwise it is full
-    when the device has uploaded no accepted actuals line before the command
-    was created, and incremental from that line count otherwise (the cursor).
+    The cursor is the number of lines the device has uploaded for its current
+    batch since its last successful purge, up to the command's creation; copies
+    that it uploaded again don't count. A collect is full (cursor 0) when it
+    precedes a purge or when there is no such line, and incremental otherwise.
     terminated devices get a cursor file (``CS``, start position) for a full
     upload, then always the trigger file; bom devices get one request file
     whose third cell is the cursor.
@@ -83,7 +101,8 @@ def collection_plan(spark: SparkSession, commands: DataFrame, devices: DataFrame
                              .withColumn("force", F.lit("1"))))
     collects = collects.select("command_id", *DEVICE_KEY, "dialect", "profile", "order_no",
                                "created_at", "force")
-    counted = lines_collected_before(collects, collected_lines(lines), "created_at")
+    counted = lines_since_reset(collects, consolidated_actuals(lines, workspace),
+                                cursor_resets(commands, batch_events), "created_at")
     full = (F.col("force") == "1") | (F.col("collected") == 0)
     planned = counted.withColumns({
         "mode": F.when(full, "FULL").otherwise("INCREMENTAL"),
@@ -110,7 +129,7 @@ def collection_plan(spark: SparkSession, commands: DataFrame, devices: DataFrame
 def collection_requests(spark: SparkSession, root: str) -> DataFrame:
     """Full or incremental collection requests for every pending collect."""
     t = Tables(spark, root)
-    return collection_plan(spark, t.commands, t.devices, t.landed_lines)
+    return collection_plan(t.commands, t.devices, t.landed_lines, t.workspace, t.batch_events)
 
 
 # Staging tiers ----------------------------------------------------------------------
@@ -119,30 +138,33 @@ def _per_device(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy(*DEVICE_KEY).agg(F.count(F.lit(1)).alias(name))
 
 
-def relay_tiers(spark: SparkSession, upper: DataFrame, work: str,
-                keys: list[str]) -> DataFrame:
-    """Promote rows upper -> under -> downstream, then replay both hops.
+def relay_tiers(upper: DataFrame, tiers: str, keys: list[str]) -> DataFrame:
+    """Promote the rows that are new since the last run: upper -> under -> downstream.
 
-    Returns per device the rows of the upper tier, the rows each hop added
-    and the rows the replay added (always 0 for an idempotent hop).
+    The tiers last in the folder ``tiers``. A run that stopped between the hops
+    is made up for by the next one. Returns per device the rows of the upper
+    tier and the rows each hop added.
     """
-    under, downstream = Tier(spark, f"{work}/under"), Tier(spark, f"{work}/downstream")
+    spark = upper.sparkSession
+    under, downstream = Tier(spark, f"{tiers}/under"), Tier(spark, f"{tiers}/downstream")
     added_under = under.promote(upper, keys)
     added_down = downstream.promote(under.read(), keys)
-    replay = (under.promote(upper, keys).select(*DEVICE_KEY)
-              .unionByName(downstream.promote(under.read(), keys).select(*DEVICE_KEY)))
-    out = (_per_device(upper, "upper_rows").join(_per_device(added_under, "under_added"), DEVICE_KEY, "left")
-           .join(_per_device(added_down, "downstream_added"), DEVICE_KEY, "left")
-           .join(_per_device(replay, "replay_added"), DEVICE_KEY, "left"))
+    out = (_per_device(upper, "upper_rows")
+           .join(_per_device(added_under, "under_added"), DEVICE_KEY, "left")
+           .join(_per_device(added_down, "downstream_added"), DEVICE_KEY, "left"))
     return out.select(*DEVICE_KEY, "upper_rows",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                        for c in ("under_added", "downstream_added", "replay_added")])
+                        for c in ("under_added", "downstream_added")])
 
 
-def relay_staging_tiers(spark: SparkSession, root: str) -> DataFrame:
-    """Relay the command queue through the staging tiers, keyed by command id."""
-    t = Tables(spark, root)
-    return relay_tiers(spark, t.commands, new_work_dir(spark, "relay"), ["command_id"])
+def relay_staging_tiers(spark: SparkSession, root: str, tiers: str | None = None) -> DataFrame:
+    """Relay the command queue through the staging tiers, keyed by command id.
+
+    Give the same ``tiers`` folder on every run to relay only what is new;
+    without one, the relay starts from empty tiers in the shared work folder.
+    """
+    return relay_tiers(Tables(spark, root).commands, tiers or new_work_dir(spark, "relay"),
+                       ["command_id"])
 
 
 # Reference masters ------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from helpers import fw_line, landed, ts, workspace
 from pyspark.sql import functions as F
 
 from fleetbridge.plans import exchange
@@ -64,10 +65,54 @@ def test_reference_masters_in_fixed_order(spark, root):
             assert masters[:4] == ["storage_methods", "shifts", "trays", "advert_texts"]
 
 
-def test_relay_replay_adds_nothing(spark, root):
-    rows = exchange.relay_staging_tiers(spark, root).collect()
-    assert rows and all(r.replay_added == 0 for r in rows)
-    assert all(r.upper_rows == r.under_added == r.downstream_added for r in rows)
+def test_relay_adds_only_new_rows(spark, scratch_dir):
+    def queue(*ids):
+        return spark.createDataFrame([("A01", "D1", n) for n in ids],
+                                     "area string, device_id string, command_id long")
+
+    tiers = f"{scratch_dir}/relay"
+    first = exchange.relay_tiers(queue(1, 2, 3), tiers, ["command_id"]).first()
+    assert (first.upper_rows, first.under_added, first.downstream_added) == (3, 3, 3)
+    second = exchange.relay_tiers(queue(1, 2, 3, 4), tiers, ["command_id"]).first()
+    assert (second.upper_rows, second.under_added, second.downstream_added) == (4, 1, 1)
+
+
+def test_cursor_counts_kept_lines_of_the_batch_since_the_purge(spark):
+    """D1 is terminated (fixed width), D2 is bom (CSV). All rows are made up."""
+    def path(device, n, name):
+        return f"inbox/A01/{device}/2024010{n}000000_{n:016x}_{name}"
+
+    def csv(*counters):
+        return ["header"] + [f"RFD100,2,P1,S1,1,20240105,{n}" for n in counters]
+
+    def fixed(*counters):
+        return [fw_line(actual_qty=n) for n in counters]
+
+    lines = landed(spark, [
+        (path(device, day, name), make(*counters), ts(day))
+        for device, name, make in (("D1", "LCU0301.TXT", fixed), ("D2", "RFD100.csv", csv))
+        for day, counters in ((1, (1, 2)), (3, (3, 4, 5)), (4, (4, 5, 6)), (7, (7, 8)))])
+    devices = spark.createDataFrame(
+        [("A01", "D1", "terminated", "standard", 1, "10.0.0.1", "1", 1),
+         ("A01", "D2", "bom", "standard", 2, "10.0.0.2", "1", 2)],
+        "area string, device_id string, dialect string, profile string, seq long, address string, "
+        "version string, reg_id long")
+    # A purge on day 2 and a new batch on day 6; collects are asked for on days 1, 2, 5, 6 and 8.
+    asked = {1: 2, 2: 0, 5: 4, 6: 0, 8: 2}
+    rows = []
+    for k, device in enumerate(("D1", "D2")):
+        rows.append((100 * k, 100 * k, "A01", device, "B1", "120", 2, None, ts(2), ts(2, 1)))
+        rows += [(100 * k + day, 100 * k + day, "A01", device, "B1", "20", 1, None, ts(day, 12), None)
+                 for day in asked]
+    commands = spark.createDataFrame(rows, (
+        "command_id long, seq long, area string, device_id string, order_no string, "
+        "order_type string, status int, memo string, created_at timestamp, settled_at timestamp"))
+    events = spark.createDataFrame(
+        [(k, "A01", device, "B2", "open", ts(6)) for k, device in enumerate(("D1", "D2"))],
+        "event_id long, area string, device_id string, order_no string, action string, ts timestamp")
+    plan = exchange.collection_plan(commands, devices, lines, workspace(spark, []), events)
+    cursors = {(r.device_id, r.command_id % 100): r.cursor for r in plan.collect()}
+    assert cursors == {(device, day): n for device in ("D1", "D2") for day, n in asked.items()}
 
 
 def test_health_scorecard_agrees_with_queue_reports(spark, root):
