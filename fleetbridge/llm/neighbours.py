@@ -16,6 +16,8 @@ merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,40 +28,52 @@ from fleetbridge.session import ship_package
 
 
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of one block of vectors, and each vector's place in them."""
 
     def __init__(self, vectors: np.ndarray, longest: float, lines: int, seed: int):
-        self.vectors, self.lines = vectors, lines
         scaled = vectors / longest
+        self.rough = scaled.astype(np.float32)
         missing = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
         self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, lines))
         projected = (np.column_stack([scaled, missing]) @ self.directions).T
-        self.order = np.argsort(projected, axis=1, kind="stable").astype(np.int32)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(projected, order, axis=1)
+        self.places = np.empty(order.shape, np.uint16 if len(vectors) < 1 << 16 else np.uint32)
+        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=self.places.dtype)[None],
+                          axis=1)
         self.spread = float(self.sorted.std(axis=1).mean()) or 1.0
 
-    def candidates(self, query: np.ndarray, threshold: int, enough: int) -> np.ndarray:
-        """Rows in at least ``threshold`` windows, the windows being wide enough for ``enough`` rows."""
-        n = len(self.vectors)
+    def candidates(self, queries: np.ndarray, threshold: int,
+                   enough: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query its number and the rows in at least ``threshold`` of its windows.
+
+        The windows of a query widen until there are ``enough`` such rows.
+        """
+        n = self.places.shape[1]
         if enough >= n:
-            return np.arange(n)
-        centre = (query / np.linalg.norm(query)) @ self.directions[:-1]
-        middle = [row.searchsorted(c) for row, c in zip(self.sorted, centre, strict=True)]
-        low, high = middle, middle
-        counts, radius = np.zeros(n, np.int64), 0.5 * self.spread
-        while True:
-            left = [row.searchsorted(c - radius) for row, c in zip(self.sorted, centre, strict=True)]
-            right = [row.searchsorted(c + radius) for row, c in zip(self.sorted, centre, strict=True)]
-            added = [order[a:b] for order, a, b in zip(self.order, left, low, strict=True)]
-            added += [order[a:b] for order, a, b in zip(self.order, high, right, strict=True)]
-            counts += np.bincount(np.concatenate(added), minlength=n)
-            found = np.nonzero(counts >= threshold)[0]
-            if len(found) >= enough:
-                return found
-            low, high, radius = left, right, radius * 1.25
-
-
-def nearest(vectors: DataFrame, queries_every: int = 20, k: int = 20, lines: int = 96,
+            yield from ((number, np.arange(n)) for number in range(len(queries)))
+            return
+        centres = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.directions[:-1]
+        waiting, radius = np.arange(len(queries)), 0.7 * self.spread
+        ahead, inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        count_type = np.uint8 if len(self.places) < 1 << 8 else np.uint32
+        while len(waiting):
+            low, high = (np.stack([line.searchsorted(centre) for line, centre in zip(
+                self.sorted, (centres[waiting] + side * radius).T, strict=True)], axis=1)
+                .astype(self.places.dtype)[:, :, None] for side in (-1, 1))
+            still = []
+            for number, start, width in zip(waiting, low, high - low, strict=True):
+                # Places before the start wrap round to large numbers, so one comparison will do.
+                np.less(np.subtract(self.places, start, out=ahead), width, out=inside)
+                found = np.nonzero(inside.view(np.uint8).sum(axis=0, dtype=count_type) >= threshold)[0]
+                if len(found) >= enough:
+                    yield number, found
+                else:
+                    still.append(number)
+            waiting, radius = np.array(still, int), radius * 1.25
+
+
+def nearest(vectors: DataFrame, queries_every: int = 20, k: int = 20, lines: int = 64,
             verified: float = 0.5, block_rows: int = 8192, seed: int = 3) -> DataFrame:
     """The ``k`` nearest rows of each query row.
 
@@ -102,12 +116,13 @@ def nearest(vectors: DataFrame, queries_every: int = 20, k: int = 20, lines: int
             own, others = ids[~query], values[~query]
             index = CollisionIndex(others, longest, lines, seed)
             enough = max(4 * k, int(verified * len(own)))
-            for query_id, vector in zip(ids[query], values[query], strict=True):
-                rows = index.candidates(vector, lines // 2, enough)
+            query_ids, vectors = ids[query], values[query]
+            for number, rows in index.candidates(vectors, lines // 2, enough):
+                query_id, vector = query_ids[number], vectors[number]
                 rows = rows[own[rows] != query_id]
-                if len(rows) > k:  # a first cut with some room for rounding
-                    rough = others[rows] @ vector
-                    rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * longest ** 2]
+                if len(rows) > k:  # a first cut in single precision, with room for its rounding
+                    rough = index.rough.take(rows, axis=0) @ (vector / longest).astype(np.float32)
+                    rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-6 * len(vector)]
                 score = (others[rows] * vector).sum(axis=1)
                 best = np.lexsort((own[rows], -score))[:k]
                 found["query_id"].append(np.full(len(best), query_id))
