@@ -6,17 +6,23 @@ benchmark and in the documents, and equal hashes are hits. A replaced word
 under a 0 doesn't matter, and different masks forgive different words. Each
 hit fixes how the document and the benchmark text lie against each other; the
 words around it are then compared one by one, and the hit counts only if a long
-enough stretch agrees. Everything runs as DataFrame expressions.
+enough stretch agrees. The masks are completed until every stretch that would
+count has a hit, wherever its replaced words are. Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbridge.llm.common import stored
 
-MASKS = ("11101100101", "11010011011")
+# Hits every run of 13 words of which 11 agree.
+MASKS = ("11010011",)
+ADDED_WORDS = 4  # that must agree under an added mask
 BROADCAST_ROWS = 2_000_000
 
 
@@ -31,18 +37,55 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def seed_hashes(words: Column, masks: tuple[str, ...]) -> Column:
+def _unhit(width: int, replaced: int, masks: list[str]) -> str | None:
+    """``width`` words (1: equal, 0: replaced) that no mask hits, at most ``replaced`` of them 0."""
+    reach = max(map(len, masks), default=1)
+
+    def hit(words: str) -> bool:
+        return any(len(words) >= len(mask) and all(
+            word >= bit for word, bit in zip(words[-len(mask):], mask, strict=True)) for mask in masks)
+
+    # Only the last words decide what comes next, so of equal endings the one with most 1s will do.
+    runs = [""]
+    for _ in range(width):
+        best = {}
+        for run in sorted((run + bit for run in runs for bit in "10"), key=lambda run: run.count("0")):
+            if run.count("0") <= replaced and not hit(run):
+                best.setdefault(run[-reach:], run)
+        runs = list(best.values())
+    return runs[0] if runs else None
+
+
+def plan_masks(widths: set[int], agree: float, masks: tuple[str, ...] = MASKS) -> dict[int, list[str]]:
+    """For each width the masks that together hit every run of so many words that agrees enough.
+
+    Starts from ``masks``, which begin and end with 1, and adds the narrowest
+    mask for a run that isn't hit until there is none. Long runs come first,
+    so they never get the masks of few words that only short ones need.
+    """
+    masks, plan = list(masks), {}
+    for width in sorted(widths, reverse=True):
+        while run := _unhit(width, width - ceil(width * agree), masks):
+            equal = [k for k, bit in enumerate(run) if bit == "1"]
+            kept = min(ADDED_WORDS, len(equal))
+            first, last = min(zip(equal, equal[kept - 1:], strict=False), key=lambda ends: ends[1] - ends[0])
+            masks.append(run[first:last + 1])
+        plan[width] = [mask for mask in masks if len(mask) <= width]
+    return plan
+
+
+def seed_hashes(words: Column, masks: list[str]) -> Column:
     """An array of (seed, at): the hash of each run of words under each mask, and its position."""
 
-    def under(number: int, mask: str) -> Column:
+    def under(mask: str) -> Column:
         kept = [k for k, bit in enumerate(mask) if bit == "1"]
         starts = F.when(F.size(words) >= len(mask), F.sequence(
             F.lit(0), F.size(words) - len(mask))).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda at: F.struct(
-            F.xxhash64(F.lit(number), *[F.get(words, at + k) for k in kept]).alias("seed"),
+            F.xxhash64(F.lit(mask), *[F.get(words, at + k) for k in kept]).alias("seed"),
             at.alias("at")))
 
-    return F.concat(*[under(number, mask) for number, mask in enumerate(masks)])
+    return F.concat(*[under(mask) for mask in masks])
 
 
 def _agreement(words: Column, item: Column, shift: Column, stretch: int) -> Column:
@@ -75,30 +118,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     ``stretch`` neighbouring words of an item (or all words of a shorter one)
     stand in it in order with at least the share ``agree`` equal. Returns one
     row per contaminated document: ``doc_id``, ``item_ids`` (in order) and
-    ``agreeing`` (most equal words in a stretch). Null and empty texts, and
-    texts shorter than a mask, overlap with nothing. Repeated rows count once.
-    Empty tables give no rows.
+    ``agreeing`` (most equal words in a stretch). Null and empty texts overlap
+    with nothing. Repeated rows count once. Empty tables give no rows.
+    ``masks`` are where the search starts; which others it needs depends on
+    the lengths of the items.
     """
     items = stored(benchmark.select(F.col("item_id").cast("long").alias("item_id"),
                                     word_hashes(F.col("text")).alias("item"))
                    .filter(F.size("item") > 0), "benchmark-words")
-    item_seeds = stored(items.select("item_id", F.explode(seed_hashes(F.col("item"), masks)).alias("s"))
+    width = F.least(F.size("item"), F.lit(stretch))
+    widths = {row["width"] for row in items.select(width.alias("width")).distinct().collect()}
+    plan = plan_masks(widths | {stretch}, agree, masks)
+    own_seeds = F.coalesce(*[F.when(width == n, seed_hashes(F.col("item"), own)) for n, own in plan.items()])
+    item_seeds = stored(items.select("item_id", F.explode(own_seeds).alias("s"))
                         .select("s.seed", "item_id", F.col("s.at").alias("item_at")).distinct(),
                         "benchmark-seeds")
     # A benchmark is small; a huge one is joined by shuffling both sides.
     if item_seeds.count() <= BROADCAST_ROWS:
         item_seeds = F.broadcast(item_seeds)
+    every_mask = list(dict.fromkeys(mask for own in plan.values() for mask in own))
     seeds = (docs.select("doc_id", F.explode(_once(
-        word_hashes(F.col("text")), lambda words: seed_hashes(words, masks))).alias("s"))
+        word_hashes(F.col("text")), lambda words: seed_hashes(words, every_mask))).alias("s"))
              .select("doc_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("at")))
-    hits = stored(seeds.join(item_seeds, "seed").select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
+    hits = stored(seeds.join(item_seeds, "seed").groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")), "seed-hits")
     found = hits.withColumnRenamed("doc_id", "hit_id").join(items, "item_id")
+    most = _once(word_hashes(F.col("text")), lambda words: F.array_max(F.transform(
+        "shifts", lambda shift: _agreement(words, F.col("item"), shift, stretch))))
     checked = (docs.select("doc_id", "text")
                .join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-               .select("doc_id", "item_id", "item", _once(word_hashes(F.col("text")), lambda words: _agreement(
-                   words, F.col("item"), F.col("shift"), stretch)).alias("agreeing"))
-               .filter(F.col("agreeing") >= F.ceil(F.least(F.size("item"), F.lit(stretch)) * agree)))
+               .select("doc_id", "item_id", "item", most.alias("agreeing"))
+               .filter(F.col("agreeing") >= F.ceil(width * agree)))
     return checked.groupBy("doc_id").agg(
         F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("agreeing").alias("agreeing"))
 
