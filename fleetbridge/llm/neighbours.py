@@ -7,7 +7,9 @@ verified with the exact inner product. If too few are, all windows widen, which
 stands for hashing anew with wider buckets but only reads what was added.
 
 Windows find near vectors, not large products. So vectors get one more
-component that brings all of them to the same length; then both orders agree.
+component that brings all of a block to the same length; then both orders
+agree. Next to a much longer vector that component would outweigh the others
+and hide which vectors are near, so a block only holds vectors of similar length.
 
 Vectors are dealt into blocks and queries into chunks. Each pair of a block and
 a chunk is searched on its own, and a query's best finds from all blocks are
@@ -17,6 +19,7 @@ merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,15 @@ from pyspark.sql import functions as F
 from fleetbridge.llm.common import stored
 from fleetbridge.session import ship_package
 
+# The longest vector of a block is at most so many times as long as the shortest.
+LENGTH_RATIO = 1.25
+
 
 class CollisionIndex:
     """Sorted projections of one block of vectors, and each vector's place in them."""
 
-    def __init__(self, vectors: np.ndarray, longest: float, lines: int, seed: int):
-        scaled = vectors / longest
+    def __init__(self, vectors: np.ndarray, lines: int, seed: int):
+        scaled = vectors / np.linalg.norm(vectors, axis=1).max()
         self.rough = scaled.astype(np.float32)
         missing = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
         self.directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, lines))
@@ -84,24 +90,34 @@ def nearest(vectors: DataFrame, queries_every: int = 20, k: int = 20, lines: int
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (inner product in
     double precision), ties to the smaller ``vec_id``. Vectors that are null,
     zero or hold a null or non-finite component take no part, nor do rows
-    without an id. Repeated rows count once. Vectors of different lengths are
-    never compared. An empty table gives no rows.
+    without an id. Repeated rows count once. Vectors with different numbers of
+    components are never compared. An empty table gives no rows.
     """
     ship_package(vectors.sparkSession)
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     rows = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
                   .filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~odd)
-                  .withColumn("norm", norm).filter("norm > 0").distinct(), "vectors")
+                  .withColumn("norm", norm).filter("norm > 0")
+                  .withColumn("length_class", F.floor(F.log("norm") / log(LENGTH_RATIO) + 0.5))
+                  .distinct(), "vectors")
     is_query = F.col("vec_id") % queries_every == 0
-    n, asked, longest = rows.agg(F.count("vec_id"), F.count_if(is_query), F.max("norm")).first()
-    blocks, chunks = max(1, -(-n // block_rows)), max(1, -(-asked // block_rows))
+    classes, blocks, asked = [], 0, 0
+    for row in rows.groupBy("length_class").agg(
+            F.count("vec_id").alias("n"), F.count_if(is_query).alias("asked")).collect():  # some hundred at most
+        parts = -(-row["n"] // block_rows)
+        classes.append((row["length_class"], blocks, parts))
+        blocks, asked = blocks + parts, asked + row["asked"]
+    blocks, chunks = max(1, blocks), max(1, -(-asked // block_rows))
+    classes = vectors.sparkSession.createDataFrame(classes, "length_class long, first_block long, parts long")
     spread = F.xxhash64("vec_id")
-    own_block, own_chunk = F.pmod(spread, F.lit(blocks)), F.pmod(spread, F.lit(chunks))
+    own_block = F.col("first_block") + F.pmod(spread, F.col("parts"))
+    own_chunk = F.pmod(spread, F.lit(chunks))
     dims = F.size("embedding").alias("dims")
-    data = rows.select(dims, own_block.alias("block"),
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"),
-                       F.lit(False).alias("query"), "vec_id", "embedding")
+    data = rows.join(F.broadcast(classes), "length_class").select(
+        dims, own_block.alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"),
+        F.lit(False).alias("query"), "vec_id", "embedding")
     asked = rows.filter(is_query).select(
         dims, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
         own_chunk.alias("chunk"), F.lit(True).alias("query"), "vec_id", "embedding")
@@ -114,14 +130,14 @@ def nearest(vectors: DataFrame, queries_every: int = 20, k: int = 20, lines: int
         values = flat.reshape(len(ids), -1).astype(np.float64)
         if query.any() and not query.all():
             own, others = ids[~query], values[~query]
-            index = CollisionIndex(others, longest, lines, seed)
+            index = CollisionIndex(others, lines, seed)
             enough = max(4 * k, int(verified * len(own)))
             query_ids, vectors = ids[query], values[query]
             for number, rows in index.candidates(vectors, lines // 2, enough):
                 query_id, vector = query_ids[number], vectors[number]
                 rows = rows[own[rows] != query_id]
                 if len(rows) > k:  # a first cut in single precision, with room for its rounding
-                    rough = index.rough.take(rows, axis=0) @ (vector / longest).astype(np.float32)
+                    rough = index.rough.take(rows, axis=0) @ (vector / np.linalg.norm(vector)).astype(np.float32)
                     rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-6 * len(vector)]
                 score = (others[rows] * vector).sum(axis=1)
                 best = np.lexsort((own[rows], -score))[:k]
