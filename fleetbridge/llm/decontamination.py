@@ -24,6 +24,7 @@ from fleetbridge.llm.common import stored
 MASKS = ("11010011",)
 ADDED_WORDS = 4  # that must agree under an added mask
 BROADCAST_ROWS = 2_000_000
+BROADCAST_HITS = 8_000_000  # numbers of 4 to 8 bytes
 
 
 def _once(value: Column, use) -> Column:
@@ -110,15 +111,17 @@ def _agreement(words: Column, item: Column, shift: Column, stretch: int) -> Colu
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-                       stretch: int = 13, agree: float = 0.8) -> DataFrame:
+                       stretch: int = 13, agree: float = 0.8, least_words: int = 8) -> DataFrame:
     """Documents that overlap with benchmark texts.
 
     Takes ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of
     the benchmark; other columns are ignored. A document is contaminated if
     ``stretch`` neighbouring words of an item (or all words of a shorter one)
     stand in it in order with at least the share ``agree`` equal. Returns one
-    row per contaminated document: ``doc_id``, ``item_ids`` (in order) and
-    ``agreeing`` (most equal words in a stretch). Null and empty texts overlap
+    row per document with an overlap: ``doc_id``, ``item_ids`` (in order),
+    ``agreeing`` (most equal words in a stretch) and ``short_item_ids``. The
+    last one has the items with fewer than ``least_words`` words, which say
+    little: a common phrase is no contamination. Null and empty texts overlap
     with nothing. Repeated rows count once. Empty tables give no rows.
     ``masks`` are where the search starts; which others it needs depends on
     the lengths of the items.
@@ -134,23 +137,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
                         .select("s.seed", "item_id", F.col("s.at").alias("item_at")).distinct(),
                         "benchmark-seeds")
     # A benchmark is small; a huge one is joined by shuffling both sides.
-    if item_seeds.count() <= BROADCAST_ROWS:
+    few_items = item_seeds.count() <= BROADCAST_ROWS
+    if few_items:
         item_seeds = F.broadcast(item_seeds)
     every_mask = list(dict.fromkeys(mask for own in plan.values() for mask in own))
     seeds = (docs.select("doc_id", F.explode(_once(
         word_hashes(F.col("text")), lambda words: seed_hashes(words, every_mask))).alias("s"))
              .select("doc_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("at")))
     hits = stored(seeds.join(item_seeds, "seed").groupBy("doc_id", "item_id").agg(
-        F.collect_set(F.col("at") - F.col("item_at")).alias("shifts")), "seed-hits")
-    found = hits.withColumnRenamed("doc_id", "hit_id").join(items, "item_id")
+        F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
+        .withColumnRenamed("doc_id", "hit_id"), "seed-hits")
+    # Few documents have hits. Those are sent to the texts, unless they are many after all.
+    size = hits.agg(F.sum(F.size("shifts") + 8)).first()[0] or 0
+    texts, same = docs.select("doc_id", "text"), F.col("doc_id").eqNullSafe(F.col("hit_id"))
+    if few_items and size <= BROADCAST_HITS:
+        found = texts.join(F.broadcast(hits), same).join(F.broadcast(items), "item_id")
+    else:
+        found = texts.join(hits.join(items, "item_id"), same)
     most = _once(word_hashes(F.col("text")), lambda words: F.array_max(F.transform(
         "shifts", lambda shift: _agreement(words, F.col("item"), shift, stretch))))
-    checked = (docs.select("doc_id", "text")
-               .join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-               .select("doc_id", "item_id", "item", most.alias("agreeing"))
-               .filter(F.col("agreeing") >= F.ceil(width * agree)))
+    checked = found.select("doc_id", "item_id", "item", most.alias("agreeing")).filter(
+        F.col("agreeing") >= F.ceil(width * agree))
+
+    def items_where(condition: Column) -> Column:
+        return F.array_sort(F.collect_set(F.when(condition, F.col("item_id"))))
+
     return checked.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("agreeing").alias("agreeing"))
+        items_where(F.size("item") >= least_words).alias("item_ids"), F.max("agreeing").alias("agreeing"),
+        items_where(F.size("item") < least_words).alias("short_item_ids"))
 
 
 def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -33,7 +33,7 @@ from fleetbridge.session import ship_package
 
 POOL = 1024
 LEAST_CUT = 16  # tokens; a smaller gap is padded rather than filled with a scrap of text
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES, WORD_BYTES = 128 << 20, 150  # a word takes its length and about so much more
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,7 @@ class WordIds:
         ends = np.cumsum([len(ids) for ids in found]) + self.ends[-1]
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         self.ends = np.concatenate([self.ends, ends])
-        self.size += sum(map(len, words))
+        self.size += sum(map(len, words)) + WORD_BYTES * len(words)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""

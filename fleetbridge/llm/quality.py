@@ -95,17 +95,21 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _feature_rows(docs: DataFrame, ids: DataFrame) -> np.ndarray:
-    """Features of the documents whose ids are in a bounded list."""
+    """Features of the documents whose ids are in a bounded list, one row for each id."""
     ship_package(docs.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [features(text.as_py()).tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["features"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())],
+                                             names=["doc_id", "features"])
 
     found = (docs.join(F.broadcast(ids), "doc_id")
-             .select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-             .mapInArrow(compute, "features binary").toArrow().column("features").to_pylist())
+             .select(F.col("doc_id").cast("long").alias("doc_id"),
+                     F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+             .mapInArrow(compute, "doc_id long, features binary")
+             .groupBy("doc_id").agg(F.min("features").alias("features"))
+             .toArrow().column("features").to_pylist())
     return np.frombuffer(b"".join(found), np.float32).reshape(-1, FEATURES)
 
 

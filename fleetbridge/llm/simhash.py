@@ -189,10 +189,13 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     document with one is in it. An empty table gives no rows.
     """
     rows = stored(fingerprints(docs, words), "fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "prints")
-    groups = components(near_pairs(distinct.filter("id is not null"), distance))
-    named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
+    # Fingerprints are numbers and distinct, so they name the nodes themselves.
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+                      .withColumn("id", F.col("fingerprint")), "prints")
+    groups = stored(distinct.join(components(near_pairs(distinct, distance)), F.col("id") == F.col("node"), "left")
+                    .select("id", F.coalesce("component", "id").alias("component"), "first_id"), "print-groups")
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = groups.join(names, "component").select(F.col("id").alias("fingerprint"), "component_id")
     return rows.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")

@@ -28,3 +28,29 @@ def test_bad_documents_without_an_id_are_dropped(spark, scratch_dir):
     spark.createDataFrame([(k, 0) for k in range(20)], "doc_id long, quality int").write.parquet(
         f"{scratch_dir}/labels.parquet")
     assert corpus_pipeline.keep_good(spark, docs, scratch_dir).count() == 0
+
+
+def test_other_columns_pass_through(spark, scratch_dir):
+    # Columns named like those the stages work with, and one whose value repeats.
+    names = ["times", "part", "row", "key", "size", "place", "taken", "shard", "fingerprint", "item_ids", "rest"]
+    rows = [(None if k % 4 == 0 else k, " ".join(f"text{k}word{n * n}" for n in range(40)), f"s{k % 2}", *names)
+            for k in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    spark.createDataFrame([(1, rows[5][1]), (2, "text1word1")], "item_id long, text string").write.parquet(
+        f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.columns == ["doc_id", "text", "source", *names]
+    found = {tuple(row) for row in docs.collect()}
+    # Weights 5 and 2 leave out some of the second source.
+    assert found < set(rows) - {rows[5]} and {row for row in rows if row[2] == "s0"} <= found
+    assert len(corpus_pipeline.shard(spark, docs, scratch_dir).columns) == 7
+
+
+def test_empty_table_gives_no_rows(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id long, text string, source string").write.parquet(
+        f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
