@@ -31,6 +31,7 @@ JOBS = {
     "decode_csv_actual_lines": ingest.decode_csv_actual_lines,
     "collect_fixed_width_actuals": ingest.collect_fixed_width_actuals,
     "collect_csv_actuals": ingest.collect_csv_actuals,
+    "build_actuals_history": ingest.build_actuals_history,
     "recollected_line_report": ingest.recollected_line_report,
     "expiry_date_violations": ingest.expiry_date_violations,
     "amount_consistency_check": ingest.amount_consistency_check,

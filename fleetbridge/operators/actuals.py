@@ -28,6 +28,15 @@ ACTUALS_COLUMNS = (
     "label_start", "text", "occurrence",
 )
 
+# Types of those columns and of ``line_key``, for tables that keep them.
+ACTUALS_SCHEMA = (
+    "file_path string, line_no int, area string, device_id string, order_no string, landed_at timestamp, "
+    "format string, product_id string, store_id string, shift_no string, machine_no string, process_date date, "
+    "expiry_date date, unit_price long, actual_qty long, actual_weight long, actual_amount long, "
+    "pricing_mode string, label_start string, text string, occurrence int, line_key string")
+QUARANTINE_SCHEMA = (
+    "file_path string, line_no int, area string, device_id string, reject_reason string, text string")
+
 IDENTITY = ("format", "area", "device_id", "order_no", "text", "occurrence")
 
 
@@ -55,6 +64,19 @@ def accepted_csv(lines: DataFrame, workspace: DataFrame) -> DataFrame:
     return df.select(*ACTUALS_COLUMNS)
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Lines of rejected files and rejected rows of both formats, with their reason."""
+    fixed, csv = decode_fixed_width(lines), decode_positional_csv(lines)
+    columns = ["file_path", "line_no", "area", "device_id", "reject_reason", "text"]
+    return (fixed.select(*columns).unionByName(csv.select(*columns))
+            .filter(F.col("reject_reason").isNotNull()))
+
+
+def with_line_key(accepted: DataFrame) -> DataFrame:
+    """Add ``line_key``, a checksum of the line's identity that joins without its text."""
+    return accepted.withColumn("line_key", F.md5(F.to_json(F.struct(*IDENTITY))))
+
+
 def drop_recollected(accepted: DataFrame) -> DataFrame:
     """Keep the first copy of each line identity (earliest landed file)."""
     w = Window.partitionBy(*IDENTITY).orderBy("landed_at", "file_path")

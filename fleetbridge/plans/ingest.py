@@ -12,9 +12,11 @@ from fleetbridge.operators.actuals import (
     control_totals,
     drop_recollected,
 )
+from fleetbridge.session import new_work_dir
 from fleetbridge.sources.fixed_width import DECODED_FIELDS, decode_fixed_width
 from fleetbridge.sources.positional_csv import decode_positional_csv
 from fleetbridge.sources.tables import Tables
+from fleetbridge.streaming.jobs import ActualsLoader
 
 
 def decode_fixed_width_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +45,24 @@ def collect_csv_actuals(spark: SparkSession, root: str) -> DataFrame:
     return control_totals(drop_recollected(accepted_csv(t.landed_lines, t.workspace)))
 
 
+HISTORY_COLUMNS = ["file_path", "line_no", "landed_at", "format", "area", "device_id", "order_no", "shift_no",
+                   "machine_no", "product_id", "store_id", "process_date", "label_start", "pricing_mode",
+                   "unit_price", "actual_qty", "actual_weight", "actual_amount"]
+
+
+def build_actuals_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed actuals file into a new history table and return its rows.
+
+    The table holds each production line once, with where it came from. To
+    keep one history over many loads, use ``publish.load_actuals`` or the
+    streaming ingest, which write the same tables.
+    """
+    t = Tables(spark, root)
+    loader = ActualsLoader(spark, new_work_dir(spark, "actuals-history"), t.workspace)
+    loader.load(t.landed_lines, 0)
+    return loader.history.read().select(*HISTORY_COLUMNS)
+
+
 def recollected_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per device: files, accepted lines, lines kept and re-collected lines dropped."""
     t = Tables(spark, root)

@@ -141,6 +141,11 @@ COLLECT_FIXED_WIDTH_ACTUALS_SQL = WITH_CONSOLIDATED + CONTROL_TOTALS_SELECT.form
 
 COLLECT_CSV_ACTUALS_SQL = WITH_CONSOLIDATED + CONTROL_TOTALS_SELECT.format(fmt="csv")
 
+BUILD_ACTUALS_HISTORY_SQL = WITH_CONSOLIDATED + r"""
+SELECT file_path, line_no, landed_at, format, area, device_id, order_no, shift_no, machine_no,
+  product_id, store_id, process_date, label_start, pricing_mode, unit_price, actual_qty,
+  actual_weight, actual_amount FROM kept"""
+
 RECOLLECTED_LINE_REPORT_SQL = WITH_CONSOLIDATED + r"""
 SELECT a.area, a.device_id, count(DISTINCT a.file_path) AS files, count(*) AS lines,
   coalesce(max(k.kept), 0) AS kept, count(*) - coalesce(max(k.kept), 0) AS dropped

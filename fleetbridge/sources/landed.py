@@ -12,12 +12,18 @@ by ``file_path``, so a single hash exchange on the path serves all of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetbridge.functions import area_of, device_of
 
 LANDED_COLUMNS = ["file_path", "line_no", "line", "landed_at"]
+DEVICE_LINES_SCHEMA = (
+    "file_path string, line_no int, line string, landed_at timestamp, area string, device_id string")
+# What the names of actuals files end with, per format.
+ACTUALS_SUFFIXES = {"fixed": "_LCU0301.TXT", "csv": "_RFD100.csv"}
 
 
 def files_named(lines: DataFrame, suffix: str) -> DataFrame:
@@ -26,6 +32,12 @@ def files_named(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.filter(path.endswith(suffix) & ~path.endswith(".tmp"))
 
 
+def actuals_lines(lines: DataFrame) -> DataFrame:
+    """Lines of landed actuals files of all formats."""
+    path = F.col("file_path")
+    return lines.filter(reduce(Column.__or__, map(path.endswith, ACTUALS_SUFFIXES.values())))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_path, line_no)``; copies are identical rows.
 

@@ -38,12 +38,12 @@ class ChangelogTable:
         fs, _, jvm = _fs(self.spark, self.path)
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.batch_path(batch_id)))
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
         """Write one batch once; returns False when the batch was already written."""
         if self.has_batch(batch_id):
             return False
         tmp = f"{self.path}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(tmp)
+        df.write.mode("errorifexists").parquet(tmp, partitionBy=partition_by)
         fs, _, jvm = _fs(self.spark, self.path)
         target = jvm.org.apache.hadoop.fs.Path(self.batch_path(batch_id))
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), target):

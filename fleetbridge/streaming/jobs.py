@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetbridge.operators.commands import PENDING
 from fleetbridge.sources.audit import record_fields
 from fleetbridge.streaming.changelog import ChangelogTable
+from fleetbridge.streaming.device_table import DeviceTable, Scope
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
@@ -95,68 +96,74 @@ def run_audit_alerts(spark: SparkSession, lines_folder: str, schema: T.StructTyp
 # Actuals ingest ----------------------------------------------------------------
 
 class ActualsLoader:
-    """Loads landed actuals files of both formats into staging, quarantine and history.
+    """Loads landed actuals lines of both formats into staging, quarantine and history.
 
-    Used per micro-batch of landed lines (each batch holds whole files) and by
-    the batch loader. History keeps the first copy of each line identity
-    (device, batch, text, occurrence in its file); a line whose identity is
-    already in history is a re-collected copy and is not appended again.
+    Used per micro-batch of landed lines and by the batch loader. A file may
+    arrive in parts, in any order: every load looks at the whole of each file
+    it touches, and ends with the same tables as if all lines had come at once.
+
+    - ``landed``: every actuals line as it arrived
+    - ``staging``: the decoded lines of files and rows that aren't rejected
+    - ``quarantine``: the others, with the reason
+    - ``history``: one copy of each line identity (device, batch, text,
+      occurrence in its file), the one that landed first
+
+    All are partitioned by area and device bucket, and a load reads only the
+    partitions of the devices in it.
     """
 
     def __init__(self, spark: SparkSession, root: str, workspace: DataFrame):
+        from fleetbridge.operators.actuals import ACTUALS_SCHEMA, QUARANTINE_SCHEMA
+        from fleetbridge.sources.landed import DEVICE_LINES_SCHEMA
+
         self.spark = spark
         self.workspace = workspace
-        self.staging = ChangelogTable(spark, f"{root}/staging")
-        self.quarantine = ChangelogTable(spark, f"{root}/quarantine")
-        self.history = ChangelogTable(spark, f"{root}/history")
+        self.landed = DeviceTable(spark, f"{root}/landed", DEVICE_LINES_SCHEMA)
+        self.staging = DeviceTable(spark, f"{root}/staging", ACTUALS_SCHEMA)
+        self.quarantine = DeviceTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.history = DeviceTable(spark, f"{root}/history", ACTUALS_SCHEMA)
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
-        from fleetbridge.operators.actuals import IDENTITY, drop_recollected
-        from fleetbridge.sources.fixed_width import decode_fixed_width
-        from fleetbridge.sources.positional_csv import decode_positional_csv
+        """Load a batch; batch ids grow. A stopped load is completed by the next call with its id."""
+        from fleetbridge.operators.actuals import drop_recollected, rejected_lines
+        from fleetbridge.sources.landed import actuals_lines, with_device
 
         if self.history.has_batch(batch_id):
             return
-        # A file that comes again in a later batch is already staged.
-        for table in (self.staging, self.quarantine):
-            if table.exists():
-                files = table.read().filter(F.col("batch_id") != batch_id).select("file_path")
-                lines = lines.join(files.distinct(), "file_path", "left_anti")
-        lines = lines.persist()
-        fixed = decode_fixed_width(lines)
-        csv = decode_positional_csv(lines)
-        rejected = (fixed.filter(F.col("reject_reason").isNotNull())
-                    .select("file_path", "line_no", "area", "device_id", "reject_reason", "text")
-                    .unionByName(csv.filter(F.col("reject_reason").isNotNull())
-                                 .select("file_path", "line_no", "area", "device_id",
-                                         "reject_reason", "text")))
-        accepted = self._accepted(lines).persist()
-        self.quarantine.write(rejected, batch_id)
-        self.staging.write(accepted, batch_id)
-        fresh = drop_recollected(accepted)
-        if self.history.exists():
-            # Only the history of the devices and batches in this load can
-            # hold a copy; the semi-join lets the scan skip the rest.
-            scope = fresh.select("format", "area", "device_id", "order_no").distinct()
-            seen = (self.history.read().select(*IDENTITY)
-                    .join(scope, ["format", "area", "device_id", "order_no"], "left_semi"))
-            fresh = fresh.join(seen, list(IDENTITY), "left_anti")
-        # Sorted by device and batch so Parquet statistics can skip row groups.
-        self.history.write(fresh.sortWithinPartitions("area", "device_id", "order_no"),
-                           batch_id)
-        accepted.unpersist()
-        lines.unpersist()
+        lines = with_device(actuals_lines(lines))
+        scope = Scope(lines)
+        if not scope.areas:
+            return
+        known = self.landed.read(scope, batch_id).select("file_path", "line_no")
+        self.landed.add(lines.join(known, ["file_path", "line_no"], "left_anti")
+                        .dropDuplicates(["file_path", "line_no"]), batch_id)
+        here = (F.col("batch_id") == batch_id) & scope.condition
+        touched = self.landed.changes().filter(here).select("file_path").distinct()
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, "file_path", "left_semi")
+
+        whole = of_touched(self.landed.read(scope, batch_id + 1)).drop("area", "device_id")
+        reported = of_touched(self.quarantine.read(scope, batch_id)).select("file_path", "line_no")
+        self.quarantine.add(rejected_lines(whole).join(reported, ["file_path", "line_no"], "left_anti"), batch_id)
+        self.staging.replace(of_touched(self.staging.read(scope, batch_id)), self._accepted(whole),
+                             ["file_path", "line_no", "line_key"], batch_id)
+        # Only identities that the batch adds or withdraws can change their copy in the history.
+        keys = self.staging.changes().filter(here).select("line_key").distinct()
+        copies = self.staging.read(scope, batch_id + 1).join(keys, "line_key", "left_semi")
+        self.history.replace(self.history.read(scope, batch_id).join(keys, "line_key", "left_semi"),
+                             drop_recollected(copies), ["file_path", "line_no", "line_key"], batch_id)
 
     def _accepted(self, lines: DataFrame) -> DataFrame:
-        from fleetbridge.operators.actuals import accepted_csv, accepted_fixed_width
+        from fleetbridge.operators.actuals import accepted_csv, accepted_fixed_width, with_line_key
 
-        return (accepted_fixed_width(lines, self.workspace)
-                .unionByName(accepted_csv(lines, self.workspace)))
+        return with_line_key(accepted_fixed_width(lines, self.workspace)
+                             .unionByName(accepted_csv(lines, self.workspace)))
 
     def totals(self) -> DataFrame:
         from fleetbridge.operators.actuals import control_totals
 
-        return control_totals(self.history.read().drop("batch_id"))
+        return control_totals(self.history.read())
 
 
 def run_actuals_ingest(spark: SparkSession, landing: str, schema: T.StructType,
@@ -164,9 +171,7 @@ def run_actuals_ingest(spark: SparkSession, landing: str, schema: T.StructType,
                        files_per_batch: int = 1) -> ActualsLoader:
     """Load actuals files as they land; ``.tmp`` uploads and ack files are ignored."""
     loader = ActualsLoader(spark, out, workspace)
-    path = F.col("file_path")
-    stream = (read_landing(spark, landing, schema, files_per_batch)
-              .filter((path.endswith("_LCU0301.TXT") | path.endswith("_RFD100.csv"))))
+    stream = read_landing(spark, landing, schema, files_per_batch)
     query = (stream.writeStream.foreachBatch(lambda df, bid: loader.load(df, bid))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -181,7 +186,8 @@ def production_windows(kept_lines: DataFrame, minutes: int = 15,
     """Labels and packs per device in tumbling windows of label time.
 
     The watermark lets lines arrive up to ``lateness`` behind the latest label
-    time seen; older state is dropped, so the state stays bounded.
+    time seen; older state is dropped, so the state stays bounded. Lines with
+    a ``change`` of -1 take back earlier ones.
     """
     from fleetbridge.functions import label_time
 
@@ -189,21 +195,21 @@ def production_windows(kept_lines: DataFrame, minutes: int = 15,
              .filter(F.col("event_time").isNotNull())
              .withWatermark("event_time", lateness))
     w = F.window("event_time", f"{minutes} minutes")
+    change = F.col("change") if "change" in kept_lines.columns else F.lit(1)
     return (timed.groupBy("area", "device_id", w.alias("w"))
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.coalesce(F.sum("actual_qty"), F.lit(0)).cast("long").alias("packs"))
+            .agg(F.sum(change).cast("long").alias("records"),
+                 F.coalesce(F.sum(change * F.col("actual_qty")), F.lit(0)).cast("long").alias("packs"))
             .select("area", "device_id", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "records", "packs"))
 
 
-def run_production_windows(spark: SparkSession, history: ChangelogTable, out: str,
+def run_production_windows(spark: SparkSession, history: DeviceTable, out: str,
                            checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the loaded actuals history into 15-minute production windows."""
-    schema = history.read().drop("batch_id").schema
-    stream = read_landing(spark, f"{history.path}/batch_id=*", schema, files_per_batch)
+    stream = read_landing(spark, f"{history.path}/batch_id=*", history.stored, files_per_batch)
     table = ChangelogTable(spark, out, ["area", "device_id", "window_start"])
     run_to_changelog(production_windows(stream), table, checkpoint)
-    return table.current()
+    return table.current().filter("records > 0")
 
 
 # Reply tracking ------------------------------------------------------------------
