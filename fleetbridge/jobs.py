@@ -97,6 +97,7 @@ JOBS = {
     "route_delivery_plan": exports.route_delivery_plan,
     # Exchange steps over the fleet
     "export_master_files": files.export_master_files,
+    "device_file_manifest": files.device_file_manifest,
     "export_delete_files": files.export_delete_files,
     "export_reference_files": files.export_reference_files,
     "export_instruction_files": files.export_instruction_files,

@@ -7,8 +7,10 @@ many lines as the matching export report in ``plans.exports`` counts.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +24,14 @@ from fleetbridge.operators.registry import registered_only
 from fleetbridge.operators.replies import match_replies
 from fleetbridge.operators.routes import route_files, routes
 from fleetbridge.plans.acks import settle_acknowledged
-from fleetbridge.plans.exports import exportable_instructions
+from fleetbridge.plans.dispatch import COLLECT_TRIGGER, control_requests
+from fleetbridge.plans.exports import delete_rows_for_commands, exportable_instructions
+from fleetbridge.session import new_work_dir, saved
+from fleetbridge.sinks.command_files import write_command_files
 from fleetbridge.sources.tables import Tables
 
 DEVICE_KEY = ["area", "device_id"]
+SLICES = 32
 FILE = [*DEVICE_KEY, "file_name"]
 
 
@@ -81,15 +87,15 @@ def missing_master_rows(t: Tables, master: Master, targets: DataFrame) -> DataFr
     for text in master.texts:
         clean = clean.filter(~has_separator(text))
     held = delivered_ok(t.deliveries, master.file_code, master.key)
-    # Every target gets the whole master; both are sized by the fleet, not by its traffic.
-    return (targets.withColumn("file_code", F.lit(master.file_code))
-            .join(clean.withColumn("file_code", F.lit(master.file_code)), "file_code")
+    # Every target gets the whole master. The master is cut into slices and each target asks for
+    # all of them, so the work is spread and neither side needs to fit into one task.
+    return (targets.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+            .join(clean.withColumn("slice", F.pmod(F.hash(master.key), F.lit(SLICES))), "slice").drop("slice")
             .join(held, [*DEVICE_KEY, master.key], "left_anti"))
 
 
-def export_master_files(spark: SparkSession, root: str) -> DataFrame:
+def master_file_lines(t: Tables) -> DataFrame:
     """Lines of the product and store files for devices with a pending send of that master."""
-    t = Tables(spark, root)
 
     def lines(master: Master) -> DataFrame:
         targets = _commands(t, master.send_type).select(*DEVICE_KEY, "dialect").distinct()
@@ -102,9 +108,13 @@ def export_master_files(spark: SparkSession, root: str) -> DataFrame:
     return products.unionByName(stores)
 
 
-def export_delete_files(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that delete the products and stores that bom devices hold, per pending clear."""
-    t = Tables(spark, root)
+def export_master_files(spark: SparkSession, root: str) -> DataFrame:
+    """The product and store files that pending commands send, line by line."""
+    return master_file_lines(Tables(spark, root))
+
+
+def delete_file_lines(t: Tables) -> DataFrame:
+    """Lines that delete the products and stores that bom devices hold, for devices with a pending clear."""
 
     def lines(master: Master) -> DataFrame:
         targets = (_commands(t, master.clear_type).filter("dialect = 'bom'")
@@ -119,6 +129,11 @@ def export_delete_files(spark: SparkSession, root: str) -> DataFrame:
     return products.unionByName(stores)
 
 
+def export_delete_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that delete products and stores from bom devices, line by line."""
+    return delete_file_lines(Tables(spark, root))
+
+
 # Reference masters --------------------------------------------------------------------
 
 # The kind of reference rows that each file code carries.
@@ -130,12 +145,16 @@ REFERENCE_KINDS = {
 }
 
 
-def export_reference_files(spark: SparkSession, root: str) -> DataFrame:
+def reference_routes(t: Tables) -> DataFrame:
+    """The files of pending reference sends: ``command_id``, device, ``file_name`` and ``code``."""
+    return route_files(_commands(t, "13", "14").select("command_id", *DEVICE_KEY, "dialect", "profile", "order_type"),
+                       routes(t.spark)).select("command_id", *FILE, "code")
+
+
+def reference_file_lines(t: Tables) -> DataFrame:
     """Lines of the additive, storage, shift, tray, advert and message files, per device."""
-    t = Tables(spark, root)
     kinds = F.create_map(*[F.lit(x) for pair in REFERENCE_KINDS.items() for x in pair])
-    files = (route_files(_commands(t, "13", "14").select(*DEVICE_KEY, "dialect", "profile", "order_type"),
-                         routes(spark))
+    files = (reference_routes(t)
              .select(*FILE, "code", F.col("file_name").startswith("DEV_").alias("bom")).distinct()
              .withColumn("kind", kinds[F.col("code")]).withColumnRenamed("code", "file_code"))
     clean = t.reference_masters.filter(~has_separator("code") & ~has_separator("text"))
@@ -148,11 +167,15 @@ def export_reference_files(spark: SparkSession, root: str) -> DataFrame:
     return _numbered(rows, FILE, ["ref_id"])
 
 
+def export_reference_files(spark: SparkSession, root: str) -> DataFrame:
+    """The reference files that pending commands send, line by line."""
+    return reference_file_lines(Tables(spark, root))
+
+
 # Sorting instructions ------------------------------------------------------------------
 
-def export_instruction_files(spark: SparkSession, root: str) -> DataFrame:
+def instruction_file_lines(t: Tables) -> DataFrame:
     """Lines each pending send-instructions command sends: current, undelivered, with a quantity."""
-    t = Tables(spark, root)
     commands = _commands(t, "15").filter("order_no <> ''")
     batch = [*DEVICE_KEY, "order_no"]
     shelf = t.products.groupBy("product_code").agg(F.max("shelf_days").alias("shelf_days"))
@@ -166,6 +189,60 @@ def export_instruction_files(spark: SparkSession, root: str) -> DataFrame:
             .select("command_id", *FILE, "line_no", "line"))
 
 
+def export_instruction_files(spark: SparkSession, root: str) -> DataFrame:
+    """The instruction files that pending commands send, line by line."""
+    return instruction_file_lines(Tables(spark, root))
+
+
+# All files of a pass -------------------------------------------------------------------------
+
+def pass_file_content(t: Tables) -> DataFrame:
+    """What all files of one exchange pass consist of, as ``sinks.command_files`` takes it.
+
+    Commands of one device that send the same file share its content.
+    """
+
+    def shared(lines: DataFrame, files: DataFrame) -> DataFrame:
+        # A device with very many commands is dealt with in several groups.
+        groups = files.distinct().groupBy(*FILE, F.pmod(F.xxhash64("command_id"), F.lit(SLICES))).agg(
+            F.array_sort(F.collect_list("command_id")).alias("command_ids"))
+        return lines.join(groups.select(*FILE, "command_ids"), FILE)
+
+    def own(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("command_ids", F.array("command_id"))
+
+    masters, deletes = master_file_lines(t), delete_file_lines(t)
+    parts = [shared(reference_file_lines(t), reference_routes(t).select("command_id", *FILE)),
+             own(instruction_file_lines(t)),
+             own(delete_rows_for_commands(t.commands, t.devices, t.instructions))]
+    for master in MASTERS:
+        name = _by_dialect(F.lit(master.bom_file), F.lit(master.terminated_file)).alias("file_name")
+        own_names = F.col("file_name").isin(master.bom_file, master.terminated_file)
+        parts += [shared(masters.filter(own_names), _commands(t, master.send_type).select(
+                      "command_id", *DEVICE_KEY, name)),
+                  shared(deletes.filter(own_names), _commands(t, master.clear_type).filter("dialect = 'bom'").select(
+                      "command_id", *DEVICE_KEY, name))]
+    piece = [*FILE, "command_ids", "line_no"]
+    bom = F.col("file_name").endswith(".csv") & (F.col("line_no") == 1)
+    text = F.concat(F.when(bom, layout.BOM_PREAMBLE.decode()).otherwise(""), "line", F.lit("\n"))
+    lines = reduce(DataFrame.union, [part.select(*piece, "line") for part in parts]).select(
+        *piece, text.alias("content"), F.lit(1).alias("lines"))
+    control = control_requests(t.commands, t.devices).filter(F.col("file_name") != COLLECT_TRIGGER[0])
+    return lines.union(own(control).withColumn("line_no", F.lit(1)).select(
+        *piece, F.col("body").alias("content"), F.lit(0).alias("lines")))
+
+
+def device_file_manifest(spark: SparkSession, root: str, out: str | None = None,
+                         sent_at: dt.datetime | None = None) -> DataFrame:
+    """Write every data, delete and control file of one exchange pass and list them.
+
+    The files lie in ``out``, or else in a new folder of the shared work folder.
+    """
+    out = out or f"{new_work_dir(spark, 'device-files')}/pass"
+    stamp = (sent_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d%H%M%S")
+    return write_command_files(pass_file_content(Tables(spark, root)), out, stamp)
+
+
 # Settling and the ledger -----------------------------------------------------------------
 
 def settle_replied(t: Tables) -> DataFrame:
@@ -193,17 +270,22 @@ def settle_replied_commands(spark: SparkSession, root: str) -> DataFrame:
     return settle_replied(Tables(spark, root))
 
 
-def new_ledger_rows(t: Tables) -> DataFrame:
+def settled_sends(t: Tables) -> DataFrame:
+    """``command_id``, ``status``, ``memo`` and ``settled_at`` of commands answered by files or file events."""
+    columns = ["command_id", "status", "memo", "settled_at"]
+    return (settle_acknowledged(t.commands, t.devices, t.landed_lines).select(*columns)
+            .unionByName(settle_replied(t).withColumn("memo", F.lit(None).cast("string")).select(*columns))
+            .filter("status <> 1"))
+
+
+def new_ledger_rows(t: Tables, settled: DataFrame | None = None) -> DataFrame:
     """What devices accepted (OK) or refused (NO) of the rows their settled commands exported.
 
     One row per device, file code and item; of several commands that cover an
     item the one settled last decides, then the larger id.
     """
-    settled = (settle_acknowledged(t.commands, t.devices, t.landed_lines)
-               .select("command_id", "status", "settled_at")
-               .unionByName(settle_replied(t).select("command_id", "status", "settled_at"))
-               .filter("status <> 1").withColumnRenamed("status", "result")
-               .withColumnRenamed("settled_at", "ts"))
+    settled = settled_sends(t) if settled is None else settled
+    settled = settled.select("command_id", F.col("status").alias("result"), F.col("settled_at").alias("ts"))
     # A lite terminated device stores no masters.
     sends = (_commands(t, "11", "12", "15")
              .filter("order_type = '15' or dialect = 'bom' or not (profile <=> 'lite')")
@@ -224,14 +306,18 @@ def new_ledger_rows(t: Tables) -> DataFrame:
             F.lit(file_code).alias("file_code"), F.col(key).cast("string").alias("item"),
             F.md5(F.concat_ws("|", key, "updated_at").cast("binary")).alias("content_hash"))
 
-    rows = exported(exportable_instructions(t.instructions, t.deliveries).filter("order_no <> ''"),
+    send = [*DEVICE_KEY, "order_type", "batch"]
+    # Only what settled commands sent is worked out, and that is little.
+    decided = saved(last(sends, send), "settled-sends")
+    batches = decided.filter("order_type = '15'").select(*DEVICE_KEY, F.col("batch").alias("order_no"))
+    instructions = t.instructions.filter("order_no <> ''").join(batches, [*DEVICE_KEY, "order_no"], "left_semi")
+    rows = exported(exportable_instructions(instructions, t.deliveries),
                     "15", F.col("order_no"), "SFD001", "instruction_id")
     for master in MASTERS:
-        targets = _commands(t, master.send_type).select(*DEVICE_KEY).distinct()
+        targets = decided.filter(F.col("order_type") == master.send_type).select(*DEVICE_KEY)
         rows = rows.unionByName(exported(missing_master_rows(t, master, targets), master.send_type,
                                          F.lit(""), master.file_code, master.key))
-    send = [*DEVICE_KEY, "order_type", "batch"]
-    return last(rows.join(last(sends, send), send), [*DEVICE_KEY, "file_code", "item"], "content_hash")
+    return last(rows.join(decided, send), [*DEVICE_KEY, "file_code", "item"], "content_hash")
 
 
 def delivery_ledger_append(spark: SparkSession, root: str) -> DataFrame:

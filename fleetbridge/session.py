@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every fleetbridge job relies on: UTC wall clock for all timestamp
 # arithmetic, AQE for runtime coalescing and skew splitting, and a size-checked
@@ -84,6 +84,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, so that several steps use one result."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[int] = set()
 
 
