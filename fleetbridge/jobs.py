@@ -19,6 +19,7 @@ from fleetbridge.plans import (
     exchange,
     exports,
     files,
+    fleet_pass,
     ingest,
     models,
     production,
@@ -47,6 +48,7 @@ JOBS = {
     "batch_production_summary": production.batch_production_summary,
     "heavy_hitter_products": production.heavy_hitter_products,
     "approx_distinct_products_per_device": production.approx_distinct_products_per_device,
+    "machine_weight_bias": production.machine_weight_bias,
     "fleet_daily_kpis": production.fleet_daily_kpis,
     # Command queue
     "rank_command_backlog": dispatch.rank_command_backlog,
@@ -107,6 +109,7 @@ JOBS = {
     "collection_requests": exchange.collection_requests,
     "relay_staging_tiers": exchange.relay_staging_tiers,
     "send_reference_masters": exchange.send_reference_masters,
+    "exchange_pass_totals": fleet_pass.exchange_pass_totals,
     "run_fleet_exchange_pass": exchange.run_fleet_exchange_pass,
     # Models
     "predict_command_failure": models.predict_command_failure,

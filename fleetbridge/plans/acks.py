@@ -80,7 +80,11 @@ def settle_acknowledged_sends(spark: SparkSession, root: str) -> DataFrame:
 
 def command_file_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per reference-master send under the any-file and last-file rules."""
-    t = Tables(spark, root)
+    return reference_outcomes(Tables(spark, root))
+
+
+def reference_outcomes(t: Tables) -> DataFrame:
+    """Outcomes of pending reference-master sends of bom devices, from their four acknowledgements."""
     cmds = (registered_only(pending(t.commands), t.devices)
             .filter((F.col("dialect") == "bom") & (F.col("order_type") == "14")))
     positions = F.posexplode(F.array(*[F.lit(r) for r in REFERENCE_MASTER_REPLIES]))

@@ -68,9 +68,8 @@ def audit_step_error_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.countDistinct("area", "device_id").alias("devices")))
 
 
-def retained_files(spark: SparkSession, root: str) -> DataFrame:
+def retained_files(t: Tables) -> DataFrame:
     """Every landed and log file with its time, before the retention rule."""
-    t = Tables(spark, root)
     landed = (t.landed_lines.groupBy("file_path").agg(F.min("landed_at").alias("file_ts"))
               .withColumn("kind", F.lit("landed")))
     logs = (t.audit_lines.select("file_path").distinct()
@@ -84,7 +83,7 @@ def retained_files(spark: SparkSession, root: str) -> DataFrame:
 def expire_retained_files(spark: SparkSession, root: str,
                           as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     """Landed and log files split into expired and kept by the three-day retention."""
-    return retention(retained_files(spark, root), "file_ts", as_of)
+    return retention(retained_files(Tables(spark, root)), "file_ts", as_of)
 
 
 def publish_kept(files: DataFrame, snapshot_root: str, snapshot_id: str) -> str:

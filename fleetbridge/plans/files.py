@@ -19,7 +19,7 @@ from fleetbridge.functions import has_separator
 from fleetbridge.operators import exports as layout
 from fleetbridge.operators.asof import next_at_or_after
 from fleetbridge.operators.commands import pending
-from fleetbridge.operators.ledger import delivered_ok, item_key, latest_state
+from fleetbridge.operators.ledger import ITEM_COLUMN, delivered_ok, item_key, latest_state
 from fleetbridge.operators.registry import registered_only
 from fleetbridge.operators.replies import match_replies
 from fleetbridge.operators.routes import route_files, routes
@@ -29,6 +29,7 @@ from fleetbridge.plans.exports import delete_rows_for_commands, exportable_instr
 from fleetbridge.session import new_work_dir, saved
 from fleetbridge.sinks.command_files import write_command_files
 from fleetbridge.sources.tables import Tables
+from fleetbridge.streaming.changelog import ChangelogTable
 
 DEVICE_KEY = ["area", "device_id"]
 SLICES = 32
@@ -320,6 +321,20 @@ def new_ledger_rows(t: Tables, settled: DataFrame | None = None) -> DataFrame:
     return last(rows.join(decided, send), [*DEVICE_KEY, "file_code", "item"], "content_hash")
 
 
+def ledger_additions(t: Tables, settled: DataFrame, written: ChangelogTable) -> DataFrame:
+    """New rows in the ledger's own columns, without those that it or ``written`` already has."""
+    known = t.deliveries
+    if written.exists():
+        known = known.unionByName(written.read().drop("batch_id"))
+    known = known.withColumn("item", item_key())
+    last = known.agg(F.coalesce(F.max("delivery_id"), F.lit(-1))).first()[0]
+    key = [*DEVICE_KEY, "file_code", "item", "ts"]
+    return new_ledger_rows(t, settled).join(known.select(*key), key, "left_anti").withColumns(
+        {"delivery_id": F.lit(last) + 1 + F.monotonically_increasing_id()}
+        | {column: F.when(F.col("file_code") == code, F.col("item")).cast(t.deliveries.schema[column].dataType)
+           for code, column in ITEM_COLUMN.items()}).select(t.deliveries.columns)
+
+
 def delivery_ledger_append(spark: SparkSession, root: str) -> DataFrame:
     """The ledger rows that settling the pending sends adds, for all three masters."""
     return new_ledger_rows(Tables(spark, root)).drop("content_hash")

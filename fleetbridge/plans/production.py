@@ -10,6 +10,7 @@ from fleetbridge.operators.actuals import consolidated_actuals
 from fleetbridge.operators.batches import attribute_to_batches
 from fleetbridge.operators.batches import batch_intervals as intervals_of
 from fleetbridge.operators.exports import latest_instructions
+from fleetbridge.operators.two_way import row_effects
 from fleetbridge.sources.acks import parse_acks
 from fleetbridge.sources.tables import Tables
 
@@ -198,3 +199,19 @@ def fleet_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     for c in counts:
         any_nonzero = any_nonzero | (F.col(c) != 0)
     return out.filter(any_nonzero)
+
+
+def machine_weight_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How much heavier each machine weighs than the fleet, allowing for the products it packs.
+
+    A factor of 1.02 means two percent heavier than expected. The logarithm of
+    a line's weight per pack is a common level plus an effect of its product
+    plus one of its machine; machines with few lines stay close to 1.
+    """
+    t = Tables(spark, root)
+    lines = consolidated_actuals(t.landed_lines, t.workspace, ("fixed",)).filter(
+        "pricing_mode = '0' and actual_qty > 0 and actual_weight > 0")
+    cells = lines.groupBy(F.struct("area", "device_id", "machine_no").alias("row"),
+                          F.col("product_id").alias("col")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("actual_weight") / F.col("actual_qty"))).alias("total"))
+    return row_effects(cells).select("row.*", F.col("n").alias("lines"), F.exp("effect").alias("factor"))

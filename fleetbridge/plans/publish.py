@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from fleetbridge.operators.commands import settle
 from fleetbridge.operators.exports import BOM_PREAMBLE
-from fleetbridge.operators.ledger import ITEM_COLUMN
 from fleetbridge.plans import audit, exports, files
-from fleetbridge.plans.acks import settle_acknowledged
 from fleetbridge.plans.dispatch import control_requests
+from fleetbridge.session import saved
 from fleetbridge.sinks.device_files import publish_device_files
 from fleetbridge.sources.tables import Tables
+from fleetbridge.streaming.changelog import ChangelogTable
 from fleetbridge.streaming.jobs import ActualsLoader
 
 FILE_FOLDERS = ["area", "device_id", "order_no"]
@@ -88,23 +88,19 @@ def publish_settled_commands(spark: SparkSession, root: str, out: str,
     The commands snapshot keeps every command; only pending commands whose
     acknowledgement or replies arrived change (status 2 or 3, memo cut to 200
     characters). The products, stores and instructions that settled sends
-    exported get an OK or NO ledger row each.
+    exported get an OK or NO ledger row each, appended to ``deliveries`` in
+    ``out``; settling the same answers again adds none.
     """
     t = Tables(spark, root)
-    acknowledged = settle_acknowledged(t.commands, t.devices, t.landed_lines).select(
-        "command_id", "status", "memo")
-    replied = files.settle_replied(t).select("command_id", "status", F.lit(None).cast("string").alias("memo"))
-    outcomes = acknowledged.unionByName(replied).filter("status <> 1").select(
-        "command_id", F.when(F.col("status") == 3, F.coalesce("memo", F.lit("rejected")))
-        .otherwise("").alias("error"))
-    settle(t.commands, outcomes, at).write.mode("errorifexists").parquet(f"{out}/commands")
-    last_id = t.deliveries.agg(F.coalesce(F.max("delivery_id"), F.lit(-1))).scalar()
-    ledger = files.new_ledger_rows(t).withColumns(
-        {"delivery_id": last_id + 1 + F.monotonically_increasing_id()}
-        | {column: F.when(F.col("file_code") == code, F.col("item")).cast(
-            t.deliveries.schema[column].dataType) for code, column in ITEM_COLUMN.items()})
-    ledger.select(t.deliveries.columns).write.mode("errorifexists").parquet(f"{out}/deliveries")
-    return (spark.read.parquet(f"{out}/commands"), spark.read.parquet(f"{out}/deliveries"))
+    settled = saved(files.settled_sends(t), "settled")
+    errors = settled.select("command_id", F.when(F.col("status") == 3, F.coalesce("memo", F.lit("rejected")))
+                            .otherwise("").alias("error"))
+    snapshots = ChangelogTable(spark, f"{out}/commands")
+    snapshot = snapshots.next_batch()
+    snapshots.write(settle(t.commands, errors, at), snapshot)
+    ledger = ChangelogTable(spark, f"{out}/deliveries")
+    ledger.write(files.ledger_additions(t, settled, ledger), ledger.next_batch())
+    return (spark.read.parquet(snapshots.batch_path(snapshot)), ledger.read().drop("batch_id"))
 
 
 def load_actuals(spark: SparkSession, root: str, out: str,

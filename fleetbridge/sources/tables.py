@@ -32,6 +32,18 @@ class Tables:
         return self.read(name)
 
 
+class PinnedTables(Tables):
+    """The tables as they are now: what is written to them later isn't seen by any query on these."""
+
+    def __init__(self, spark: SparkSession, root: str, names: list[str]):
+        super().__init__(spark, root)
+        # A DataFrame keeps the list of files that it was made with.
+        self._pinned = {name: super(PinnedTables, self).read(name) for name in names}
+
+    def read(self, name: str) -> DataFrame:
+        return self._pinned[name]
+
+
 def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None,
                **equals) -> DataFrame:
     """Read a table with a projection and bound equality predicates.

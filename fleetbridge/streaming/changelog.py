@@ -24,10 +24,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 class ChangelogTable:
-    """Per-batch folders under ``path``; ``current()`` resolves the latest row per key."""
+    """Per-batch folders under ``path``; ``current()`` resolves the latest row per key.
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None):
+    If ``valid`` is given, readers only see the batches in it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None,
+                 valid: list[int] | None = None):
         self.spark = spark
+        self.valid = valid
         self.path = path.rstrip("/")
         self.key = key
 
@@ -66,8 +71,11 @@ class ChangelogTable:
 
     def read(self) -> DataFrame:
         """All batches, with their ``batch_id``."""
-        return (self.spark.read.option("basePath", self.path)
-                .parquet(f"{self.path}/batch_id=*"))
+        return self._valid(self.spark.read.option("basePath", self.path)
+                           .parquet(f"{self.path}/batch_id=*"))
+
+    def _valid(self, rows: DataFrame) -> DataFrame:
+        return rows if self.valid is None else rows.filter(F.col("batch_id").isin(self.valid))
 
     def current(self) -> DataFrame:
         """Latest row per key (all rows when the table has no key)."""

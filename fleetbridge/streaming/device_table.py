@@ -41,8 +41,8 @@ class Scope:
 class DeviceTable(ChangelogTable):
     """Rows with ``area``, ``device_id``, ``file_path`` and ``line_no``, told apart by the last two."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str, valid: list[int] | None = None):
+        super().__init__(spark, path, valid=valid)
         self.columns = T.StructType.fromDDL(schema)
         self.stored = T.StructType([*self.columns, T.StructField("change", T.IntegerType())])
 
@@ -64,8 +64,8 @@ class DeviceTable(ChangelogTable):
                                *[T.StructField(name, kind) for name, kind in PARTITION.items()]])
         if not self.exists():
             return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", self.path)
-                .parquet(f"{self.path}/batch_id=*"))
+        return self._valid(self.spark.read.schema(schema).option("basePath", self.path)
+                           .parquet(f"{self.path}/batch_id=*"))
 
     def read(self, scope: Scope | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those before a batch; a scope skips all other partitions."""

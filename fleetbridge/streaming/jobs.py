@@ -109,19 +109,21 @@ class ActualsLoader:
       occurrence in its file), the one that landed first
 
     All are partitioned by area and device bucket, and a load reads only the
-    partitions of the devices in it.
+    partitions of the devices in it. If ``valid`` is given, all other batches
+    are ignored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, workspace: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, workspace: DataFrame,
+                 valid: list[int] | None = None):
         from fleetbridge.operators.actuals import ACTUALS_SCHEMA, QUARANTINE_SCHEMA
         from fleetbridge.sources.landed import DEVICE_LINES_SCHEMA
 
         self.spark = spark
         self.workspace = workspace
-        self.landed = DeviceTable(spark, f"{root}/landed", DEVICE_LINES_SCHEMA)
-        self.staging = DeviceTable(spark, f"{root}/staging", ACTUALS_SCHEMA)
-        self.quarantine = DeviceTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-        self.history = DeviceTable(spark, f"{root}/history", ACTUALS_SCHEMA)
+        self.landed = DeviceTable(spark, f"{root}/landed", DEVICE_LINES_SCHEMA, valid)
+        self.staging = DeviceTable(spark, f"{root}/staging", ACTUALS_SCHEMA, valid)
+        self.quarantine = DeviceTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, valid)
+        self.history = DeviceTable(spark, f"{root}/history", ACTUALS_SCHEMA, valid)
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
         """Load a batch; batch ids grow. A stopped load is completed by the next call with its id."""

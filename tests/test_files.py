@@ -77,6 +77,8 @@ def test_each_exported_row_gets_one_ledger_row_with_its_own_verdict(spark, made_
         ("T", "SFM001", None, "000001", "OK"), ("T", "SFM001", None, "000003", "OK")}
     assert len(rows) == 4 == len({r.delivery_id for r in rows}) and min(r.delivery_id for r in rows) > 8
     assert {r.command_id: r.status for r in commands.collect()} == {1: 2, 2: 3, 3: 2, 4: 1, 5: 1}
+    _, again = publish.publish_settled_commands(spark, made_up, scratch_dir, at)
+    assert again.count() == 4
 
 
 def test_files_have_as_many_lines_as_the_reports_count(spark, data_dir, scratch_dir):
