@@ -34,6 +34,7 @@ JOBS = {
     "collect_csv_actuals": ingest.collect_csv_actuals,
     "build_actuals_history": ingest.build_actuals_history,
     "recollected_line_report": ingest.recollected_line_report,
+    "upload_overlaps": ingest.upload_overlaps,
     "expiry_date_violations": ingest.expiry_date_violations,
     "amount_consistency_check": ingest.amount_consistency_check,
     # Production reports
@@ -49,6 +50,7 @@ JOBS = {
     "heavy_hitter_products": production.heavy_hitter_products,
     "approx_distinct_products_per_device": production.approx_distinct_products_per_device,
     "machine_weight_bias": production.machine_weight_bias,
+    "peak_busy_devices": production.peak_busy_devices,
     "fleet_daily_kpis": production.fleet_daily_kpis,
     # Command queue
     "rank_command_backlog": dispatch.rank_command_backlog,
@@ -83,6 +85,7 @@ JOBS = {
     "load_audit_logs": audit.load_audit_logs,
     "exchange_stats_by_device": audit.exchange_stats_by_device,
     "audit_step_error_summary": audit.audit_step_error_summary,
+    "log_message_templates": audit.log_message_templates,
     "expire_retained_files": audit.expire_retained_files,
     "archive_exchanged_files": audit.archive_exchanged_files,
     # Exports and the delivery ledger

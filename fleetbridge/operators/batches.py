@@ -7,7 +7,7 @@ the current batch. Events may arrive out of order and about one percent twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbridge.operators.asof import next_in_group
@@ -60,3 +60,31 @@ def attribute_to_batches(lines: DataFrame, intervals: DataFrame, time_col: str)
                .filter(F.col("start_ts") <= t)
                .drop("start_ts"))
     return by_day.unionByName(by_open)
+
+
+def busy_devices(intervals: DataFrame, until) -> DataFrame:
+    """Per area and day: the most devices on a batch at once, when that was first, and their busy time.
+
+    Intervals without an end last until ``until``. They are cut at midnight,
+    so each area and day is counted on its own: along the borders of its
+    intervals a running sum tells how many are open.
+    """
+    end = F.coalesce("end_ts", until)
+    days = F.sequence(F.to_date("start_ts"), F.to_date(end - F.expr("interval 1 microsecond")))
+    midnight = F.col("day").cast("timestamp")
+    parts = (intervals.filter(F.col("start_ts") < end).select("area", "start_ts", end.alias("end_ts"),
+                                                              F.explode(days).alias("day"))
+             .select("area", "day", F.greatest("start_ts", midnight).alias("start_ts"),
+                     F.least("end_ts", midnight + F.expr("interval 1 day")).alias("end_ts")))
+    borders = (parts.select("area", "day", F.explode(F.array(
+        F.struct(F.col("start_ts").alias("ts"), F.lit(1).alias("change")),
+        F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("change")))).alias("border"))
+        .groupBy("area", "day", "border.ts").agg(
+            F.sum("border.change").alias("change"),
+            # Each part adds its end and takes off its start.
+            F.sum(-F.col("border.change") * F.unix_micros("border.ts")).alias("micros")))
+    along = Window.partitionBy("area", "day").orderBy("ts")
+    busy = borders.withColumn("busy", F.sum("change").over(along))
+    return busy.groupBy("area", "day").agg(
+        F.max("busy").alias("peak"), F.max_by("ts", F.struct("busy", -F.unix_micros("ts"))).alias("peak_at"),
+        (F.sum("micros") / 1e6).alias("busy_seconds"))

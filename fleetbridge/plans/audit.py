@@ -68,6 +68,29 @@ def audit_step_error_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.countDistinct("area", "device_id").alias("devices")))
 
 
+def log_message_templates(spark: SparkSession, root: str, share: float = 0.02) -> DataFrame:
+    """Kinds of log messages, with their variable parts replaced by ``<*>``.
+
+    A word is constant at its position if at least ``share`` of all messages
+    have it there. Any other run of words is a variable part.
+    """
+    recs = _records(spark, root).withColumn("words", F.split("message", " ", -1))
+    least = recs.agg(F.count(F.lit(1)) * share).scalar()
+    frequent = (recs.select(F.posexplode("words").alias("at", "word")).groupBy("at", "word")
+                .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least))
+    # At most 1 / share words for each position.
+    constant = frequent.agg(F.collect_set(F.struct("at", "word"))).scalar()
+    words = F.transform("words", lambda word, at: F.when(
+        F.array_contains("constant", F.struct(at.alias("at"), word.alias("word"))), word))
+    kept = F.filter("words", lambda word, at: word.isNotNull() | (at == 0)
+                    | F.get("words", at - 1).isNotNull())
+    return (recs.withColumn("constant", constant).withColumn("words", words)
+            .withColumn("template", F.array_join(kept, " ", "<*>"))
+            .groupBy("template").agg(
+                F.count(F.lit(1)).alias("messages"), F.countDistinct("area", "device_id").alias("devices"),
+                F.min("log_ts").alias("first_ts"), F.max("log_ts").alias("last_ts")))
+
+
 def retained_files(t: Tables) -> DataFrame:
     """Every landed and log file with its time, before the retention rule."""
     landed = (t.landed_lines.groupBy("file_path").agg(F.min("landed_at").alias("file_ts"))

@@ -57,6 +57,25 @@ SELECT step, CAST(log_ts AS DATE) AS log_date, count(*) AS lines,
   count(DISTINCT (area, device_id)) AS devices
 FROM events WHERE NOT is_continuation GROUP BY ALL"""
 
+LOG_MESSAGE_TEMPLATES_SQL = "WITH " + AUDIT_EVENTS_CTE + r""",
+m AS (SELECT row_number() OVER () AS id, * FROM events WHERE NOT is_continuation),
+w AS (
+  SELECT id, unnest(string_split(message, ' ')) AS word,
+    generate_subscripts(string_split(message, ' '), 1) AS place FROM m
+),
+c AS (
+  SELECT id, place, CASE WHEN count(*) OVER (PARTITION BY place, word) >= 0.02 * (SELECT count(*) FROM m)
+    THEN word END AS word FROM w
+),
+t AS (
+  SELECT id, string_agg(coalesce(word, '<*>'), ' ' ORDER BY place) AS template
+  FROM (SELECT *, lag(word) OVER (PARTITION BY id ORDER BY place) AS before FROM c)
+  WHERE word IS NOT NULL OR place = 1 OR before IS NOT NULL GROUP BY id
+)
+SELECT template, count(*) AS messages, count(DISTINCT (area, device_id)) AS devices,
+  min(log_ts) AS first_ts, max(log_ts) AS last_ts
+FROM m JOIN t USING (id) GROUP BY template"""
+
 EXPIRE_RETAINED_FILES_SQL = r"""
 WITH f AS (
   SELECT file_path, 'landed' AS kind, min(landed_at) AS file_ts FROM landed_lines GROUP BY ALL

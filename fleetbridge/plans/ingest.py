@@ -12,6 +12,7 @@ from fleetbridge.operators.actuals import (
     control_totals,
     drop_recollected,
 )
+from fleetbridge.operators.uploads import overlaps
 from fleetbridge.session import new_work_dir
 from fleetbridge.sources.fixed_width import DECODED_FIELDS, decode_fixed_width
 from fleetbridge.sources.positional_csv import decode_positional_csv
@@ -78,6 +79,11 @@ def recollected_line_report(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("lines") - F.coalesce("kept", F.lit(0))).alias("dropped")))
 
 
+def upload_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each actuals upload repeats the one before it; devices that ignore the cursor start over."""
+    return overlaps(Tables(spark, root).landed_lines)
+
+
 def expiry_date_violations(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-width lines whose expiry date is earlier than their production date."""
     t = Tables(spark, root)

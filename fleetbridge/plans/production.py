@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetbridge.functions import hhmmss_valid, label_time
 from fleetbridge.operators.actuals import consolidated_actuals
-from fleetbridge.operators.batches import attribute_to_batches
+from fleetbridge.operators.batches import attribute_to_batches, busy_devices
 from fleetbridge.operators.batches import batch_intervals as intervals_of
 from fleetbridge.operators.exports import latest_instructions
 from fleetbridge.operators.two_way import row_effects
@@ -176,6 +176,12 @@ def batch_intervals(spark: SparkSession, root: str) -> DataFrame:
     return intervals_of(Tables(spark, root).batch_events)
 
 
+def peak_busy_devices(spark: SparkSession, root: str) -> DataFrame:
+    """How many devices of each area work on a batch at the same time at most, per day."""
+    events = Tables(spark, root).batch_events
+    return busy_devices(intervals_of(events), events.agg(F.max("ts")).scalar())
+
+
 def fleet_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily commands created and failed, files landed, packs and fatal ack lines."""
     t = Tables(spark, root)

@@ -110,6 +110,28 @@ intervals AS (
 
 BATCH_INTERVALS_SQL = "WITH " + BATCH_INTERVALS_CTE + "\nSELECT * FROM intervals"
 
+PEAK_BUSY_DEVICES_SQL = "WITH " + BATCH_INTERVALS_CTE + r""",
+i AS (
+  SELECT area, timezone('UTC', start_ts) AS a,
+    timezone('UTC', coalesce(end_ts, (SELECT max(ts) FROM batch_events))) AS b FROM intervals
+),
+parts AS (
+  SELECT area, CAST(d AS DATE) AS day, greatest(a, d) AS a, least(b, d + INTERVAL 1 DAY) AS b
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', a), b, INTERVAL 1 DAY)) AS d FROM i WHERE a < b)
+  WHERE d < b
+),
+starts AS (
+  SELECT p.area, p.day, p.a, count(*) AS busy
+  FROM (SELECT DISTINCT area, day, a FROM parts) p
+  JOIN parts q ON q.area = p.area AND q.day = p.day AND q.a <= p.a AND p.a < q.b GROUP BY ALL
+),
+most AS (
+  SELECT * FROM starts QUALIFY row_number() OVER (PARTITION BY area, day ORDER BY busy DESC, a) = 1
+)
+SELECT m.area, m.day, m.busy AS peak, timezone('UTC', m.a) AS peak_at, s.busy_seconds
+FROM most m JOIN (SELECT area, day, sum(epoch_us(b) - epoch_us(a)) / 1e6 AS busy_seconds FROM parts GROUP BY ALL) s
+  ON s.area = m.area AND s.day = m.day"""
+
 BATCH_PRODUCTION_SUMMARY_SQL = WITH_CONSOLIDATED + "," + BATCH_INTERVALS_CTE + f"""
 , l AS (
   SELECT area, device_id, actual_qty, actual_amount, {_LABEL_TIME} AS ts

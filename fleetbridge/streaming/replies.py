@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,26 +56,24 @@ def channel_events(file_events: DataFrame, lateness: str = "3 days") -> DataFram
     return ev.filter(known).withColumn("channel", channel).filter(F.col("channel").isNotNull())
 
 
-def decide(sent_us: int, window_end_us: int | None, reply: str,
-           events: pd.DataFrame) -> tuple[int | None, str]:
-    """(done_at in microseconds or None, state) of one request."""
-    in_window = (events["ts_us"] >= sent_us) & (
-        True if window_end_us is None else events["ts_us"] < window_end_us)
-    appeared = events[in_window & (events["kind"] == "appeared")]["ts_us"]
-    appeared_at = int(appeared.min()) if len(appeared) else None
-    deadline = sent_us + DEADLINE_SECONDS * 1_000_000
+def _first(times: np.ndarray, start: int, end: int | None) -> int | None:
+    """The first of the sorted times from ``start`` on and before ``end``."""
+    at = np.searchsorted(times, start)
+    return int(times[at]) if at < len(times) and (end is None or times[at] < end) else None
+
+
+def decide(sent_us: int, window_end_us: int | None, reply: str, appeared: np.ndarray,
+           vanished: np.ndarray) -> tuple[int | None, str]:
+    """(done_at in microseconds or None, state) of one request, from the channel's sorted event times."""
+    appeared_at = _first(appeared, sent_us, window_end_us)
+    state, done = "done", appeared_at
     if reply.endswith(".LCU"):
-        quick = appeared_at is not None and appeared_at <= sent_us + TRANSIENT_WAIT_SECONDS * 1_000_000
-        if not quick:
-            done, state = sent_us + TRANSIENT_WAIT_SECONDS * 1_000_000, "assumed"
+        latest = sent_us + TRANSIENT_WAIT_SECONDS * 1_000_000
+        if appeared_at is None or appeared_at > latest:
+            state, done = "assumed", latest
         else:
-            vanished = events[in_window & (events["kind"] == "vanished")
-                              & (events["ts_us"] > appeared_at)]["ts_us"]
-            done = int(vanished.min()) if len(vanished) else None
-            state = "done"
-    else:
-        done, state = appeared_at, "done"
-    if done is None or done > deadline:
+            done = _first(vanished, appeared_at + 1, window_end_us)
+    if done is None or done > sent_us + DEADLINE_SECONDS * 1_000_000:
         return None, "timed_out"
     return done, state
 
@@ -99,17 +98,16 @@ def track_channel(key: tuple, batches: Iterator[pd.DataFrame],
         events = new
     events = events.drop_duplicates("event_id").sort_values(["ts_us", "event_id"])
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    sent = events[events["kind"] == "sent"]
-    out_rows, open_sent = [], []
-    sent_list = list(sent.itertuples(index=False))
-    for i, r in enumerate(sent_list):
-        deadline = r.ts_us + DEADLINE_SECONDS * 1_000_000
-        if deadline >= watermark_us:
+    times = {kind: events.loc[events["kind"] == kind, "ts_us"].to_numpy() for kind in ("appeared", "vanished")}
+    out_rows, open_sent, next_send = [], [], {}
+    # Backwards, so that the next send of the same file is known.
+    for r in reversed(list(events[events["kind"] == "sent"].itertuples(index=False))):
+        window_end = next_send.get(r.file_name)
+        next_send[r.file_name] = r.ts_us
+        if r.ts_us + DEADLINE_SECONDS * 1_000_000 >= watermark_us:
             open_sent.append(r.ts_us)
             continue
-        nxt = [s.ts_us for s in sent_list[i + 1:] if s.file_name == r.file_name]
-        window_end = nxt[0] if nxt else None
-        done, st = decide(r.ts_us, window_end, channel, events)
+        done, st = decide(r.ts_us, window_end, channel, times["appeared"], times["vanished"])
         out_rows.append((r.event_id, area, device_id, r.file_name,
                          pd.Timestamp(r.ts_us, unit="us", tz="UTC"),
                          None if done is None else pd.Timestamp(done, unit="us", tz="UTC"), st))

@@ -7,7 +7,7 @@ import pytest
 from fleetbridge.jobs import JOBS
 
 # Jobs whose plans carry Python on purpose.
-PYTHON_ALLOWED = set()
+PYTHON_ALLOWED = {"upload_overlaps"}  # matches the lines of two uploads in one pass
 # The only ranking over all rows: the top-k list, whose input is cut to the
 # codes at or above the k-th line count first.
 GLOBAL_WINDOW_ALLOWED = {"top_fatal_ack_codes"}
