@@ -21,11 +21,11 @@ from fleetbridge.streaming.device_table import DeviceTable, Scope
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files arriving in ``folder``."""
+    """A stream of the rows of Parquet files arriving in ``folder`` or below it."""
     from fleetbridge.session import ensure_utc
 
     ensure_utc(spark)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -206,9 +206,13 @@ def production_windows(kept_lines: DataFrame, minutes: int = 15,
 
 
 def run_production_windows(spark: SparkSession, history: DeviceTable, out: str,
-                           checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the loaded actuals history into 15-minute production windows."""
-    stream = read_landing(spark, f"{history.path}/batch_id=*", history.stored, files_per_batch)
+                           checkpoint: str) -> DataFrame:
+    """Stream the loaded actuals history into 15-minute production windows.
+
+    All new files are read together: one load leaves a file per partition, and
+    read one by one, the first would make the lines of the others late.
+    """
+    stream = read_landing(spark, f"{history.path}/batch_id=*", history.stored)
     table = ChangelogTable(spark, out, ["area", "device_id", "window_start"])
     run_to_changelog(production_windows(stream), table, checkpoint)
     return table.current().filter("records > 0")
