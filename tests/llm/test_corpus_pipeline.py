@@ -43,8 +43,8 @@ def test_other_columns_pass_through(spark, scratch_dir):
         docs = stage(spark, docs, scratch_dir)
         assert docs.columns == ["doc_id", "text", "source", *names]
     found = {tuple(row) for row in docs.collect()}
-    # Weights 5 and 2 leave out some of the second source.
-    assert found < set(rows) - {rows[5]} and {row for row in rows if row[2] == "s0"} <= found
+    # Only the benchmark text goes; the document that shares a short item with it stays.
+    assert found == set(rows) - {rows[5]}
     assert len(corpus_pipeline.shard(spark, docs, scratch_dir).columns) == 7
 
 
