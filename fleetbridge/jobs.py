@@ -43,6 +43,8 @@ JOBS = {
     "hourly_label_throughput": production.hourly_label_throughput,
     "shift_production_summary": production.shift_production_summary,
     "instruction_fulfilment": production.instruction_fulfilment,
+    "trace_instructions": production.trace_instructions,
+    "restate_daily_production": production.restate_daily_production,
     "master_price_mismatch": production.master_price_mismatch,
     "label_gap_detection": production.label_gap_detection,
     "batch_intervals": production.batch_intervals,
@@ -81,6 +83,7 @@ JOBS = {
     "match_reply_events": replies.match_reply_events,
     "reply_wait_percentiles": replies.reply_wait_percentiles,
     "approx_wait_quantiles": replies.approx_wait_quantiles,
+    "device_turning_points": replies.device_turning_points,
     # Logs, archive, retention
     "load_audit_logs": audit.load_audit_logs,
     "exchange_stats_by_device": audit.exchange_stats_by_device,
@@ -88,6 +91,7 @@ JOBS = {
     "log_message_templates": audit.log_message_templates,
     "expire_retained_files": audit.expire_retained_files,
     "archive_exchanged_files": audit.archive_exchanged_files,
+    "archive_without_repeats": audit.archive_without_repeats,
     # Exports and the delivery ledger
     "render_terminated_files": exports.render_terminated_files,
     "render_bom_files": exports.render_bom_files,
@@ -99,6 +103,7 @@ JOBS = {
     "master_export_readiness": exports.master_export_readiness,
     "undelivered_export_backlog": exports.undelivered_export_backlog,
     "latest_delivery_state": exports.latest_delivery_state,
+    "rebuild_device_masters": exports.rebuild_device_masters,
     "route_delivery_plan": exports.route_delivery_plan,
     # Exchange steps over the fleet
     "export_master_files": files.export_master_files,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetbridge.functions import area_of, device_of
 from fleetbridge.operators.archive import file_payloads, retention
+from fleetbridge.operators.chunks import ChunkArchive
+from fleetbridge.session import new_work_dir
 from fleetbridge.sources.audit import EVENT_COLUMNS, audit_events, log_date, record_fields
 from fleetbridge.sources.tables import Tables
 
@@ -123,3 +125,13 @@ def publish_kept(files: DataFrame, snapshot_root: str, snapshot_id: str) -> str:
 def archive_exchanged_files(spark: SparkSession, root: str) -> DataFrame:
     """Every received file's archive name, date, size and checksum."""
     return file_payloads(Tables(spark, root).landed_lines).drop("content")
+
+
+def archive_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every received file with repeated content stored once, and restore each to prove it.
+
+    To keep one archive over many runs, use ``ChunkArchive`` with a lasting folder.
+    """
+    archive = ChunkArchive(spark, new_work_dir(spark, "chunk-archive"))
+    archive.add(Tables(spark, root).landed_lines)
+    return archive.report()

@@ -108,3 +108,22 @@ SELECT file_path, split_part(file_path, '/', 2) AS area, split_part(file_path, '
   CAST(timezone('UTC', landed_at) AS DATE) AS archive_date, line_count,
   CAST(octet_length(encode(content)) AS BIGINT) AS size_bytes, sha256(content) AS sha256
 FROM n"""
+
+ARCHIVE_WITHOUT_REPEATS_SQL = r"""
+WITH l AS (
+  SELECT * FROM landed_lines WHERE NOT suffix(file_path, '.tmp')
+  QUALIFY row_number() OVER (PARTITION BY file_path, line_no) = 1
+), p AS (
+  SELECT *, coalesce(sum(CASE WHEN prefix(sha256(line), '0') THEN 1 ELSE 0 END) OVER (
+    PARTITION BY file_path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS place FROM l
+), c AS (
+  SELECT file_path, place, min(landed_at) AS landed_at, string_agg(line || chr(10), '' ORDER BY line_no) AS text
+  FROM p GROUP BY file_path, place
+), n AS (
+  SELECT *, octet_length(encode(text)) AS bytes,
+    row_number() OVER (PARTITION BY text ORDER BY landed_at, file_path, place) = 1 AS new FROM c
+)
+SELECT file_path, CAST(sum(bytes) AS BIGINT) AS size_bytes, count(*) AS chunks,
+  count(*) FILTER (WHERE new) AS new_chunks, CAST(coalesce(sum(bytes) FILTER (WHERE new), 0) AS BIGINT) AS new_bytes,
+  sha256(string_agg(text, '' ORDER BY place)) AS restored_sha256
+FROM n GROUP BY file_path"""

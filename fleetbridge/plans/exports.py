@@ -20,7 +20,7 @@ from fleetbridge.operators.exports import (
     number_lines,
     terminated_instruction_cells,
 )
-from fleetbridge.operators.ledger import delivered_ok, delivery_history, latest_state
+from fleetbridge.operators.ledger import delivered_ok, delivery_history, device_masters, latest_state
 from fleetbridge.operators.registry import registered_only, registrations
 from fleetbridge.plans.dispatch import control_requests
 from fleetbridge.sources.tables import Tables
@@ -257,6 +257,12 @@ def latest_delivery_state(spark: SparkSession, root: str) -> DataFrame:
     return delivery_history(Tables(spark, root).deliveries)
 
 
+def rebuild_device_masters(spark: SparkSession, root: str) -> DataFrame:
+    """Products and stores each device holds, and cleared ones that the next send would leave out."""
+    t = Tables(spark, root)
+    return device_masters(t.deliveries, t.commands, t.devices)
+
+
 def route_delivery_plan(spark: SparkSession, root: str) -> DataFrame:
     """Instructed packs per delivery route and delivery date."""
     t = Tables(spark, root)

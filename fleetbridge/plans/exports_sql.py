@@ -185,3 +185,32 @@ SELECT command_id, area, device_id, dialect,
       WHEN '114' THEN 'DEV_RFM007_ANS.csv' WHEN '115' THEN 'DEV_RFD001_ANS.csv' END END AS reply_name,
   CAST(CASE WHEN dialect = 'terminated' THEN 0 ELSE n END AS BIGINT) AS rows
 FROM n""")
+
+REBUILD_DEVICE_MASTERS_SQL = "WITH " + REGISTRATION_CTE + r""",
+d AS (
+  SELECT *, CASE file_code WHEN 'SFM001' THEN product_code ELSE store_code END AS item
+  FROM deliveries WHERE file_code IN ('SFM001', 'SFM002')
+),
+ok AS (
+  SELECT area, device_id, file_code, item, max((ts, delivery_id)) AS at FROM d
+  WHERE state = 'OK' AND item IS NOT NULL GROUP BY ALL
+),
+cl AS (
+  SELECT area, device_id, CASE order_type WHEN '111' THEN 'SFM001' ELSE 'SFM002' END AS file_code, settled_at AS ts
+  FROM commands WHERE status = 2 AND order_type IN ('111', '112') AND settled_at IS NOT NULL
+),
+removed AS (
+  SELECT ok.area, ok.device_id, ok.file_code, ok.item, min(cl.ts) AS ts
+  FROM ok JOIN reg g ON g.area = ok.area AND g.device_id = ok.device_id
+  JOIN cl ON cl.area = ok.area AND cl.device_id = ok.device_id AND cl.file_code = ok.file_code AND cl.ts > ok.at[1]
+  WHERE g.dialect <> 'bom' OR (
+    SELECT arg_max(d.state, (d.ts, d.delivery_id)) FROM d WHERE d.area = ok.area AND d.device_id = ok.device_id
+      AND d.file_code = ok.file_code AND d.item = ok.item AND d.ts < cl.ts) = 'OK'
+  GROUP BY ALL
+),
+last AS (SELECT area, device_id, file_code, item, arg_max(state, (ts, delivery_id)) AS state FROM d GROUP BY ALL)
+SELECT ok.area, ok.device_id, ok.file_code, ok.item,
+  CASE WHEN r.ts IS NULL THEN 'held' ELSE 'cleared' END AS state, coalesce(r.ts, ok.at[1]) AS since,
+  r.ts IS NOT NULL AND last.state = 'OK' AS skipped
+FROM ok JOIN reg USING (area, device_id) JOIN last USING (area, device_id, file_code, item)
+LEFT JOIN removed r USING (area, device_id, file_code, item)"""

@@ -10,10 +10,13 @@ from fleetbridge.operators.actuals import consolidated_actuals
 from fleetbridge.operators.batches import attribute_to_batches, busy_devices
 from fleetbridge.operators.batches import batch_intervals as intervals_of
 from fleetbridge.operators.exports import latest_instructions
+from fleetbridge.operators.ledger import latest_state
+from fleetbridge.operators.restatements import VERSION_KEY, daily_versions, keep_versions
 from fleetbridge.operators.two_way import row_effects
+from fleetbridge.session import new_work_dir
 from fleetbridge.sources.acks import parse_acks
 from fleetbridge.sources.tables import Tables
-
+from fleetbridge.streaming.changelog import ChangelogTable
 
 
 def _kept(spark: SparkSession, root: str, formats=("fixed", "csv")) -> DataFrame:
@@ -86,6 +89,41 @@ def instruction_fulfilment(spark: SparkSession, root: str) -> DataFrame:
                         - F.coalesce("instructed", F.lit(0))).alias("gap"))
 
 
+def trace_instructions(spark: SparkSession, root: str) -> DataFrame:
+    """How far each current sorting instruction got: waiting, rejected, delivered, started or packed.
+
+    Packs of a device, day, product and store fill its instructions one after
+    another, by shift, batch and id; what is left over belongs to none.
+    """
+    t = Tables(spark, root)
+    key = ["area", "device_id", "process_date", "product_code", "store_code"]
+    produced = (_kept(spark, root).withColumnsRenamed({"product_id": "product_code", "store_id": "store_code"})
+                .groupBy(*key).agg(F.sum("actual_qty").alias("produced")))
+    delivery = latest_state(t.deliveries, "SFD001").select(
+        "area", "device_id", F.col("item").cast("long").alias("instruction_id"), "state", "ts")
+    earlier = (Window.partitionBy(*key).orderBy("shift_no", "order_no", "instruction_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    left = F.coalesce("produced", F.lit(0)) - F.coalesce(F.sum("qty").over(earlier), F.lit(0))
+    packed = F.greatest(F.lit(0), F.least("qty", left)).cast("long")
+    traced = (latest_instructions(t.instructions).filter("qty >= 1").join(produced, key, "left")
+              .withColumn("packed", packed).join(delivery, ["area", "device_id", "instruction_id"], "left"))
+    stage = (F.when(F.col("packed") == F.col("qty"), "packed").when(F.col("packed") > 0, "started")
+             .when(F.col("state") == "OK", "delivered").when(F.col("state") == "NO", "rejected").otherwise("waiting"))
+    return traced.select("instruction_id", "area", "device_id", "qty", "packed",
+                         F.when(F.col("state") == "OK", F.col("ts")).alias("delivered_at"), stage.alias("stage"))
+
+
+def restate_daily_production(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each device's daily production, as its files landed.
+
+    The versions are kept in the table under ``out`` (a new one if not given),
+    to which a later run adds those that are new.
+    """
+    table = ChangelogTable(spark, out or new_work_dir(spark, "daily-production"), VERSION_KEY)
+    keep_versions(table, daily_versions(_kept(spark, root)))
+    return table.current()
+
+
 def master_price_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Products whose lines were charged a unit price other than the master's."""
     t = Tables(spark, root)

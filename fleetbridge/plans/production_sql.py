@@ -162,3 +162,38 @@ FROM d LEFT JOIN c ON c.day = d.day LEFT JOIN f ON f.day = d.day LEFT JOIN p ON
 LEFT JOIN x ON x.day = d.day
 WHERE coalesce(c.commands_created, 0) + coalesce(c.commands_failed, 0)
   + coalesce(f.files_landed, 0) + coalesce(p.packs, 0) + coalesce(x.fatal_lines, 0) <> 0""")
+
+RESTATE_DAILY_PRODUCTION_SQL = WITH_CONSOLIDATED + r""",
+d AS (SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM kept WHERE process_date IS NOT NULL),
+v AS (SELECT DISTINCT area, device_id, process_date, day AS landed_on FROM d)
+SELECT v.area, v.device_id, v.process_date, v.landed_on,
+  CAST(count(DISTINCT d.day) AS INTEGER) AS version, count(*) AS records,
+  CAST(coalesce(sum(actual_qty), 0) AS BIGINT) AS packs,
+  CAST(coalesce(sum(actual_weight), 0) AS BIGINT) AS weight,
+  CAST(coalesce(sum(actual_amount), 0) AS BIGINT) AS amount, v.landed_on > v.process_date AS late
+FROM v JOIN d ON d.area = v.area AND d.device_id = v.device_id AND d.process_date = v.process_date
+  AND d.day <= v.landed_on
+GROUP BY v.area, v.device_id, v.process_date, v.landed_on"""
+
+TRACE_INSTRUCTIONS_SQL = WITH_CONSOLIDATED + "," + LATEST_INSTRUCTIONS_CTE + r""",
+produced AS (
+  SELECT area, device_id, process_date, product_id, store_id, sum(actual_qty) AS packs FROM kept GROUP BY ALL
+),
+sent AS (
+  SELECT area, device_id, instruction_id, arg_max(state, (ts, delivery_id)) AS state, max(ts) AS ts
+  FROM deliveries WHERE file_code = 'SFD001' GROUP BY ALL
+),
+i AS (SELECT * FROM latest_instr WHERE qty >= 1),
+f AS (
+  SELECT i.*, greatest(0, least(i.qty, coalesce((
+      SELECT sum(packs) FROM produced p WHERE p.area = i.area AND p.device_id = i.device_id
+        AND p.process_date = i.process_date AND p.product_id = i.product_code AND p.store_id = i.store_code), 0)
+    - coalesce(sum(i.qty) OVER (PARTITION BY area, device_id, process_date, product_code, store_code
+      ORDER BY shift_no, order_no, instruction_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS packed
+  FROM i
+)
+SELECT f.instruction_id, f.area, f.device_id, f.qty, CAST(f.packed AS BIGINT) AS packed,
+  CASE WHEN s.state = 'OK' THEN s.ts END AS delivered_at,
+  CASE WHEN f.packed = f.qty THEN 'packed' WHEN f.packed > 0 THEN 'started' WHEN s.state = 'OK' THEN 'delivered'
+    WHEN s.state = 'NO' THEN 'rejected' ELSE 'waiting' END AS stage
+FROM f LEFT JOIN sent s ON s.area = f.area AND s.device_id = f.device_id AND s.instruction_id = f.instruction_id"""
