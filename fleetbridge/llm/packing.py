@@ -33,7 +33,8 @@ from fleetbridge.session import ship_package
 
 POOL = 1024
 LEAST_CUT = 16  # tokens; a smaller gap is padded rather than filled with a scrap of text
-REMEMBERED_BYTES = 64 << 20
+# Words that a worker remembers at most: some 200 bytes each, and their characters.
+REMEMBERED_WORDS, REMEMBERED_BYTES = 2_000_000, 64 << 20
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        if self.size > REMEMBERED_BYTES:
+        if self.size > REMEMBERED_BYTES or len(self.known) > REMEMBERED_WORDS:
             self.forget()
         words = pc.ascii_split_whitespace(texts)
         coded = pc.dictionary_encode(words.flatten())

@@ -62,7 +62,7 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hash and position of the anchors of a block, in order of hash and position."""
     data = np.frombuffer(block.text, np.uint8)
     total = len(data) - GRAM + 1
-    hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
     for begin in range(0, total, PIECE):
         low, high = max(0, begin - BEFORE), min(total, begin + PIECE + BEFORE)
         word = words_at(data[low:high + GRAM - 1])
@@ -77,13 +77,11 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
         smallest = np.pad(_slide(np.minimum, h, WINDOWS), BEFORE)
         found = np.nonzero(h == _slide(np.maximum, smallest, WINDOWS))[0] + low
         found = found[(found >= begin) & (found < begin + PIECE)]
+        found = found[found + GRAM <= block.ends[np.searchsorted(block.ends, found, side="right")]]
         # Anchors have small hashes; a second factor spreads them over the key space again.
         hashes.append(h[found - low] * np.uint64(0xD6E8FEB86659FD93))
-        places.append(found)
+        places.append(found.astype(np.int32))
     key, place = np.concatenate(hashes), np.concatenate(places)
-    inside = place + GRAM <= block.ends[np.searchsorted(block.ends, place, side="right")] if len(
-        place) else np.empty(0, bool)
-    key, place = key[inside], place[inside]
     order = np.argsort(key, kind="stable")
     return key[order], place[order]
 
@@ -92,10 +90,13 @@ def _first_of_each(key: np.ndarray) -> np.ndarray:
     return np.nonzero(np.concatenate([[True], key[1:] != key[:-1]]))[0] if len(key) else np.empty(0, int)
 
 
-def _cut_out(block: Block, place: np.ndarray) -> np.ndarray:
+def _padded(block: Block) -> np.ndarray:
+    """The bytes of a block with room for the windows at both ends."""
+    return np.pad(np.frombuffer(block.text, np.uint8), (BEFORE, WINDOW))
+
+
+def _cut_out(block: Block, data: np.ndarray, place: np.ndarray) -> np.ndarray:
     """The bytes around anchors, zero beyond the document, and how many there are on both sides."""
-    data = np.concatenate([np.zeros(BEFORE, np.uint8), np.frombuffer(block.text, np.uint8),
-                           np.zeros(WINDOW, np.uint8)])
     doc = np.searchsorted(block.ends, place, side="right")
     before = np.minimum(BEFORE, place - block.starts[doc])
     after = np.minimum(WINDOW, block.ends[doc] - place)
@@ -115,25 +116,58 @@ def _valid(rows: np.ndarray) -> np.ndarray:
     return np.where(last >= first, bits, 0)
 
 
-def _known_copies(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows equal to a row of a smaller id; and for every row a number of its text."""
+def _mixed(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row."""
     words = rows.view(np.uint64)
     mixed = np.zeros(len(rows), np.uint64)
     for k in range(words.shape[1]):
         mixed = (mixed ^ words[:, k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _leaders(mixed: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row the row with the smallest id of those with the same hash."""
     order = np.lexsort((ids, mixed))
-    head = np.zeros(len(rows), np.int64)
+    head = np.zeros(len(order), np.int64)
     new = _first_of_each(mixed[order])
     head[new] = new
-    leader = order[np.maximum.accumulate(head)]
-    text = np.empty(len(rows), np.int64)
-    text[order] = leader
-    odd = np.nonzero((words != words[text]).any(axis=1))[0]  # equal hashes of unequal rows
+    leaders = np.empty(len(order), np.int64)
+    leaders[order] = order[np.maximum.accumulate(head)]
+    return leaders
+
+
+def _known_copies(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows equal to a row of a smaller id; and for every row a number of its text."""
+    text = _leaders(_mixed(rows), ids)
+    odd = np.nonzero((rows != rows[text]).any(axis=1))[0]  # equal hashes of unequal rows
     text[odd] = odd
     return ids > ids[text], text
 
 
+def _slices(size: int) -> Iterator[slice]:
+    return (slice(at, min(at + ROWS_AT_ONCE, size)) for at in range(0, size, ROWS_AT_ONCE))
+
+
+def _copies_in(block: Block, data: np.ndarray, place: np.ndarray,
+               ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for the bytes around anchors of a block, and the windows within the document.
+
+    In a text that repeats one character every byte is an anchor, so only
+    some thousand rows are cut out at a time.
+    """
+    mixed, valid = np.empty(len(place), np.uint64), np.empty(len(place), np.uint32)
+    for part in _slices(len(place)):
+        rows = _cut_out(block, data, place[part])
+        mixed[part], valid[part] = _mixed(rows), _valid(rows)
+    text = _leaders(mixed, ids)
+    for part in _slices(len(place)):
+        again = part.start + np.nonzero(text[part] != np.arange(part.start, part.stop))[0]
+        odd = again[(_cut_out(block, data, place[again]) != _cut_out(block, data, place[text[again]])).any(axis=1)]
+        text[odd] = odd
+    return ids > ids[text], text, valid
+
+
 def _anchor_keys(rows: np.ndarray) -> np.ndarray:
     """A number for the anchor of each row; rows with equal anchors have equal numbers."""
     anchor = rows[:, BEFORE:BEFORE + GRAM].copy().view(np.uint64)
@@ -219,7 +253,7 @@ def _repeated(blocks: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
         first = _first_of_each(key)
         bounds = shard_bounds(key[first], shards)
         bits = dict(zip(answers.column("shard").to_pylist(), answers.column("bits"), strict=True))
-        ends, out = np.append(first, len(key)), []
+        ends, out, data = np.append(first, len(key)), [], _padded(block)
         doc = np.searchsorted(block.ends, place, side="right")
         for shard, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
             if a == b:
@@ -230,17 +264,17 @@ def _repeated(blocks: DataFrame, shared: DataFrame, shards: int) -> DataFrame:
             own = place[ends[a]:ends[b]][chosen]
             if not len(own):
                 continue
-            rows, ids = _cut_out(block, own), block.ids[doc[ends[a]:ends[b]][chosen]]
+            ids = block.ids[doc[ends[a]:ends[b]][chosen]]
             # The shard sees each text once. What else the block knows, it tells itself.
-            copy, text = _known_copies(rows, ids)
+            copy, text, valid = _copies_in(block, data, own, ids)
             first_seen = text == np.arange(len(text))
             again = ~copy & ~first_seen
             out.append(message(-1 - number, number, own[copy],
-                               found=squeeze(_valid(rows[copy]).astype(np.uint32))))
+                               found=squeeze(valid[copy])))
             out.append(message(-1 - number, number, own[again],
                                like=squeeze(own[text[again]].astype(np.uint32))))
             out.append(message(shard, number, own[first_seen], ids=squeeze(ids[first_seen]),
-                               rows=squeeze(rows[first_seen].reshape(-1).view(f"V{ROW}"))))
+                               rows=squeeze(_cut_out(block, data, own[first_seen]).reshape(-1).view(f"V{ROW}"))))
         return pa.Table.from_pylist(out, schema=pa.schema([
             ("target", pa.int64()), ("block", pa.int64()), ("place", pa.binary()),
             ("ids", pa.binary()), ("rows", pa.binary()), ("found", pa.binary()),
@@ -294,11 +328,13 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
                 windows_at[place] = unsqueeze(found.as_py(), np.uint32)
         for place, like in later:
             windows_at[place] = windows_at[like]
-        place = np.nonzero(windows_at)[0]
-        found, start_of_repeat = windows_at[place], np.zeros(len(block.text) + 1, bool)
-        for window in range(WINDOWS):
-            hit = (found >> np.uint32(window)) & np.uint32(1) == 1
-            start_of_repeat[place[hit] - BEFORE + window] = True
+        start_of_repeat = np.zeros(len(block.text) + 1, bool)
+        for part in _slices(len(windows_at)):
+            place = part.start + np.nonzero(windows_at[part])[0]
+            found = windows_at[place]
+            for window in range(WINDOWS):
+                hit = (found >> np.uint32(window)) & np.uint32(1) == 1
+                start_of_repeat[place[hit] - BEFORE + window] = True
         spans, kept = [], []
         for start, text in zip(block.starts.tolist(), block.texts(), strict=True):
             first = np.nonzero(start_of_repeat[start:start + len(text)])[0]
