@@ -22,13 +22,13 @@ from fleetbridge.llm.simhash import near_duplicates
 class Keyed:
     """Documents that can all be told apart, whatever other columns they have.
 
-    ``docs`` has ``doc_id``, ``text``, ``source`` and ``row``, a struct of all
+    ``docs`` has ``doc_id``, ``text`` and ``row``, a struct of all
     original columns. Documents without an id get one above all others, from
     ``first_own`` on (null if there are none).
     """
 
     def __init__(self, docs: DataFrame):
-        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", F.struct("*").alias("row"))
+        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct("*").alias("row"))
         nameless, self.docs, self.first_own = rows.filter("doc_id is null"), rows, None
         if not nameless.isEmpty():
             self.first_own = (rows.agg(F.max("doc_id")).first()[0] or 0) + 1
@@ -70,7 +70,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
     Texts without words are left out. Repeated rows are documents of their own.
     """
-    docs = Keyed(docs).docs
+    docs = Keyed(docs).docs.withColumn("source", F.col("row.source"))
     plan = plan_mix(stored(measured(docs), "mix-sizes"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     return take(measured(docs, "row").filter("size > 0"), plan).select(
