@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetbridge.functions import has_separator
@@ -33,6 +33,9 @@ from fleetbridge.streaming.changelog import ChangelogTable
 
 DEVICE_KEY = ["area", "device_id"]
 SLICES = 32
+PIECE_LINES = 1000
+# So many commands of a device share one file's content; beyond that another task helps.
+COMMANDS_TOGETHER = 500
 FILE = [*DEVICE_KEY, "file_name"]
 
 
@@ -175,8 +178,8 @@ def export_reference_files(spark: SparkSession, root: str) -> DataFrame:
 
 # Sorting instructions ------------------------------------------------------------------
 
-def instruction_file_lines(t: Tables) -> DataFrame:
-    """Lines each pending send-instructions command sends: current, undelivered, with a quantity."""
+def _batch_files(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The pending commands that send a batch's instructions, and the lines of each batch once."""
     commands = _commands(t, "15").filter("order_no <> ''")
     batch = [*DEVICE_KEY, "order_no"]
     shelf = t.products.groupBy("product_code").agg(F.max("shelf_days").alias("shelf_days"))
@@ -184,10 +187,15 @@ def instruction_file_lines(t: Tables) -> DataFrame:
             .join(commands.select(*batch, "dialect").distinct(), batch)
             .join(shelf, "product_code", "left")
             .withColumn("line", _line(layout.bom_instruction_cells(), layout.terminated_instruction_cells())))
-    lines = _numbered(rows, batch, layout.INSTRUCTION_ORDER)
     name = _by_dialect(F.lit(layout.BOM_INSTRUCTION_FILE), F.lit(layout.TERMINATED_INSTRUCTION_FILE))
-    return (commands.select("command_id", *batch, name.alias("file_name")).join(lines, batch)
-            .select("command_id", *FILE, "line_no", "line"))
+    return (commands.select("command_id", *batch, name.alias("file_name")),
+            _numbered(rows, batch, layout.INSTRUCTION_ORDER))
+
+
+def instruction_file_lines(t: Tables) -> DataFrame:
+    """Lines each pending send-instructions command sends: current, undelivered, with a quantity."""
+    commands, lines = _batch_files(t)
+    return commands.join(lines, [*DEVICE_KEY, "order_no"]).select("command_id", *FILE, "line_no", "line")
 
 
 def export_instruction_files(spark: SparkSession, root: str) -> DataFrame:
@@ -200,37 +208,49 @@ def export_instruction_files(spark: SparkSession, root: str) -> DataFrame:
 def pass_file_content(t: Tables) -> DataFrame:
     """What all files of one exchange pass consist of, as ``sinks.command_files`` takes it.
 
-    Commands of one device that send the same file share its content.
+    Commands that send the same lines to a device share them.
     """
-
-    def shared(lines: DataFrame, files: DataFrame) -> DataFrame:
-        # A device with very many commands is dealt with in several groups.
-        groups = files.distinct().groupBy(*FILE, F.pmod(F.xxhash64("command_id"), F.lit(SLICES))).agg(
-            F.array_sort(F.collect_list("command_id")).alias("command_ids"))
-        return lines.join(groups.select(*FILE, "command_ids"), FILE)
+    piece = [*FILE, "command_ids", "line_no", "content", "lines"]
+
+    def shared(lines: DataFrame, files: DataFrame, key: list[str]) -> DataFrame:
+        """Files of many commands; lines that are equal in ``key`` are the content of all files that are."""
+        # A file is put together from pieces of many lines, so that not every line carries its commands.
+        pieces = lines.groupBy(*key, F.floor((F.col("line_no") - 1) / PIECE_LINES)).agg(
+            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("all"))
+        number = F.row_number().over(Window.partitionBy(*key, "file_name").orderBy("command_id"))
+        groups = (files.distinct().withColumn("group", F.floor((number - 1) / COMMANDS_TOGETHER))
+                  .groupBy(*dict.fromkeys([*key, *FILE]), "group")
+                  .agg(F.array_sort(F.collect_list("command_id")).alias("command_ids")))
+        first = F.col("all")[0]["line_no"]
+        return pieces.join(groups, key).select(
+            *FILE, "command_ids", first.alias("line_no"),
+            F.concat(preamble(first), F.array_join("all.line", "\n"), F.lit("\n")).alias("content"),
+            F.size("all").alias("lines"))
 
     def own(lines: DataFrame) -> DataFrame:
         return lines.withColumn("command_ids", F.array("command_id"))
 
-    masters, deletes = master_file_lines(t), delete_file_lines(t)
-    parts = [shared(reference_file_lines(t), reference_routes(t).select("command_id", *FILE)),
-             own(instruction_file_lines(t)),
-             own(delete_rows_for_commands(t.commands, t.devices, t.instructions))]
-    for master in MASTERS:
-        name = _by_dialect(F.lit(master.bom_file), F.lit(master.terminated_file)).alias("file_name")
-        own_names = F.col("file_name").isin(master.bom_file, master.terminated_file)
-        parts += [shared(masters.filter(own_names), _commands(t, master.send_type).select(
-                      "command_id", *DEVICE_KEY, name)),
-                  shared(deletes.filter(own_names), _commands(t, master.clear_type).filter("dialect = 'bom'").select(
-                      "command_id", *DEVICE_KEY, name))]
-    piece = [*FILE, "command_ids", "line_no"]
-    bom = F.col("file_name").endswith(".csv") & (F.col("line_no") == 1)
-    text = F.concat(F.when(bom, layout.BOM_PREAMBLE.decode()).otherwise(""), "line", F.lit("\n"))
-    lines = reduce(DataFrame.union, [part.select(*piece, "line") for part in parts]).select(
-        *piece, text.alias("content"), F.lit(1).alias("lines"))
-    control = control_requests(t.commands, t.devices).filter(F.col("file_name") != COLLECT_TRIGGER[0])
-    return lines.union(own(control).withColumn("line_no", F.lit(1)).select(
-        *piece, F.col("body").alias("content"), F.lit(0).alias("lines")))
+    def preamble(line_no: Column) -> Column:
+        return F.when(F.col("file_name").endswith(".csv") & (line_no == 1), layout.BOM_PREAMBLE.decode()).otherwise("")
+
+    def named(order_type: str, master: Master) -> DataFrame:
+        name = _by_dialect(F.lit(master.bom_file), F.lit(master.terminated_file))
+        return _commands(t, order_type).select("command_id", *DEVICE_KEY, "dialect", name.alias("file_name"))
+
+    sends = reduce(DataFrame.union, [named(m.send_type, m) for m in MASTERS]).drop("dialect")
+    clears = reduce(DataFrame.union, [named(m.clear_type, m) for m in MASTERS]).filter("dialect = 'bom'").drop("dialect")
+    batch_sends, batch_lines = _batch_files(t)
+    deletes = own(delete_rows_for_commands(t.commands, t.devices, t.instructions))
+    control = own(control_requests(t.commands, t.devices).filter(F.col("file_name") != COLLECT_TRIGGER[0]))
+    return reduce(DataFrame.union, [
+        shared(master_file_lines(t), sends, FILE),
+        shared(delete_file_lines(t), clears, FILE),
+        shared(reference_file_lines(t), reference_routes(t).select("command_id", *FILE), FILE),
+        shared(batch_lines, batch_sends, [*DEVICE_KEY, "order_no"]),
+        deletes.withColumns({"content": F.concat(preamble(F.col("line_no")), "line", F.lit("\n")),
+                             "lines": F.lit(1)}).select(*piece),
+        control.select(*FILE, "command_ids", F.lit(1).alias("line_no"), F.col("body").alias("content"),
+                       F.lit(0).alias("lines"))])
 
 
 def device_file_manifest(spark: SparkSession, root: str, out: str | None = None,

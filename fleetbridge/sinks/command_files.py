@@ -15,8 +15,10 @@ the same files under ``archive`` with the time of sending in their names, and
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -43,6 +45,18 @@ class TaskManifest(WriterCommitMessage):
     name: str
 
 
+def share(store: fs.FileSystem, source: str, target: str) -> None:
+    """Give a finished file a second name, or copy it where the store has no links.
+
+    Files are never written again, so both stay as they are, and either may be removed.
+    """
+    if isinstance(store, fs.LocalFileSystem):
+        with suppress(OSError):
+            os.link(source, target)
+            return
+    store.copy_file(source, target)
+
+
 class CommandFilesWriter(DataSourceArrowWriter):
     """Writes files below ``path``; ``sent_at`` goes into the names of archived copies."""
 
@@ -65,7 +79,7 @@ class CommandFilesWriter(DataSourceArrowWriter):
             if move:
                 store.move(source, target)
             else:
-                store.copy_file(source, f"{target}.{attempt}")
+                share(store, source, f"{target}.{attempt}")
                 store.move(f"{target}.{attempt}", target)
 
         store.create_dir(f"{root}/attempts", recursive=True)

@@ -72,3 +72,14 @@ def test_a_failed_job_publishes_no_file(spark, scratch_dir):
     with pytest.raises(Exception, match="broken"):
         write_command_files(rows, f"{scratch_dir}/pass", "20240101000000")
     assert os.listdir(scratch_dir) == []
+
+
+def test_commands_with_the_same_file_take_its_space_once(spark, scratch_dir):
+    pieces = [("A01", "D1", "DEV_SFM001.csv", [7, 8, 9], 1, "made up\n" * 1000, 1000)]
+    content = spark.createDataFrame(pieces, "area string, device_id string, file_name string, command_ids array<long>, "
+                                            "line_no int, content string, lines int")
+    write_command_files(content, f"{scratch_dir}/pass", "20240101000000")
+    found = [os.stat(f"{folder}/{name}") for top in ("files", "archive")
+             for folder, _, names in os.walk(f"{scratch_dir}/pass/{top}") for name in names if not name.endswith(".crc")]
+    assert [file.st_size for file in found] == [8000] * 6
+    assert len({file.st_ino for file in found}) == 1
