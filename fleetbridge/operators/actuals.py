@@ -12,13 +12,22 @@ spread over all tasks; totals are ordinary partial aggregations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbridge.operators.registry import current_batch
-from fleetbridge.sources.fixed_width import decode_fixed_width
-from fleetbridge.sources.landed import occurrence
-from fleetbridge.sources.positional_csv import decode_positional_csv
+from fleetbridge.session import saved
+from fleetbridge.sources.fixed_width import damaged_files, decode_fixed_width, record_fields, record_lines
+from fleetbridge.sources.landed import occurrence, with_device
+from fleetbridge.sources.positional_csv import (
+    MAX_FIELDS,
+    data_lines,
+    decode_positional_csv,
+    split_fields,
+    typed_views,
+)
 
 # Columns of a consolidated actuals line, shared by both file formats.
 ACTUALS_COLUMNS = (
@@ -77,25 +86,41 @@ def with_line_key(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("line_key", F.md5(F.to_json(F.struct(*IDENTITY))))
 
 
-def drop_recollected(accepted: DataFrame) -> DataFrame:
+def drop_recollected(accepted: DataFrame, identity=IDENTITY) -> DataFrame:
     """Keep the first copy of each line identity (earliest landed file)."""
-    w = Window.partitionBy(*IDENTITY).orderBy("landed_at", "file_path")
-    return (accepted.withColumn("_copy", F.row_number().over(w))
-            .filter(F.col("_copy") == 1).drop("_copy"))
+    # Copies are few. Asking for a line before this one, not for a rank of 1, saves sorting all lines before the shuffle.
+    earlier = F.lag("file_path").over(Window.partitionBy(*identity).orderBy("landed_at", "file_path"))
+    return accepted.withColumn("_earlier", earlier).filter(F.col("_earlier").isNull()).drop("_earlier")
 
 
 def consolidated_actuals(lines: DataFrame, workspace: DataFrame,
                          formats=("fixed", "csv")) -> DataFrame:
-    """All kept actuals lines of the chosen formats with decoded fields."""
-    parts = []
+    """All kept actuals lines of the chosen formats with decoded fields.
+
+    Equal texts of a device meet in one shuffle, where they are numbered within
+    their files and all but the first copies are dropped. Fields are decoded
+    after the shuffle, so that only the text itself goes through it.
+    """
+    columns = ["format", "file_path", "line_no", "landed_at", "text"]
+    parts, missing = [], F.lit(None)
     if "fixed" in formats:
-        parts.append(accepted_fixed_width(lines, workspace))
+        # Files with a short line are few, so their names are found first and every task can have them.
+        damaged = saved(damaged_files(lines), "damaged-files")
+        parts.append(record_lines(lines).join(damaged, "file_path", "left_anti").withColumn("format", F.lit("fixed")))
     if "csv" in formats:
-        parts.append(accepted_csv(lines, workspace))
-    accepted = parts[0]
-    for p in parts[1:]:
-        accepted = accepted.unionByName(p)
-    return drop_recollected(accepted)
+        parts.append(data_lines(lines).filter(F.size(split_fields(F.col("text"))) <= MAX_FIELDS)
+                     .withColumn("format", F.lit("csv")))
+    uploaded = with_device(reduce(DataFrame.unionByName, [part.select(*columns) for part in parts]))
+    same_text = ["format", "area", "device_id", "text"]
+    # A line that is registered twice gets the same number twice, so it is one more copy.
+    in_file = Window.partitionBy(*same_text, "file_path").orderBy("line_no")
+    numbered = (uploaded.repartition(*same_text).withColumn("occurrence", F.dense_rank().over(in_file))
+                .withColumn("values", F.when(F.col("format") == "csv", split_fields(F.col("text")))))
+    fixed, csv = record_fields(), typed_views(F.col("values"))
+    fields = {name: F.when(F.col("format") == "fixed", fixed.get(name, missing)).otherwise(csv.get(name, missing))
+              for name in ACTUALS_COLUMNS if name in fixed or name in csv}
+    kept = drop_recollected(numbered.withColumns(fields), [*same_text, "occurrence"])
+    return stamp_batch(kept, workspace).select(*ACTUALS_COLUMNS)
 
 
 def control_totals(kept: DataFrame) -> DataFrame:

@@ -37,13 +37,13 @@ def decode_csv_actual_lines(spark: SparkSession, root: str) -> DataFrame:
 def collect_fixed_width_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Control totals per device, batch and product of loaded fixed-width actuals."""
     t = Tables(spark, root)
-    return control_totals(drop_recollected(accepted_fixed_width(t.landed_lines, t.workspace)))
+    return control_totals(consolidated_actuals(t.landed_lines, t.workspace, ("fixed",)))
 
 
 def collect_csv_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Control totals per device, batch and product of loaded CSV actuals."""
     t = Tables(spark, root)
-    return control_totals(drop_recollected(accepted_csv(t.landed_lines, t.workspace)))
+    return control_totals(consolidated_actuals(t.landed_lines, t.workspace, ("csv",)))
 
 
 HISTORY_COLUMNS = ["file_path", "line_no", "landed_at", "format", "area", "device_id", "order_no", "shift_no",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbridge.functions import digits_long, strip_trailing_cr, yymmdd_date
@@ -83,6 +83,22 @@ def field_expr(text, field: Field):
     return raw
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines of fixed-width files, with ``text``: the line without its trailing CR."""
+    return files_named(lines, FILE_SUFFIX).withColumn("text", strip_trailing_cr("line")).filter("text <> ''")
+
+
+def damaged_files(lines: DataFrame) -> DataFrame:
+    """``file_path`` of the fixed-width files that hold a short line."""
+    return record_lines(lines).filter(F.length("text") < RECORD_WIDTH).select("file_path").distinct()
+
+
+def record_fields(layout=ACTUALS_LAYOUT, fields=DECODED_FIELDS) -> dict[str, Column]:
+    """The typed fields of a whole line in ``text``."""
+    by_name = {f.name: f for f in layout}
+    return {name: field_expr(F.col("text"), by_name[name]) for name in fields}
+
+
 def decode_fixed_width(lines: DataFrame, layout=ACTUALS_LAYOUT,
                        fields=DECODED_FIELDS, on_error: str = "file") -> DataFrame:
     """Decode landed fixed-width lines into typed fields.
@@ -93,10 +109,7 @@ def decode_fixed_width(lines: DataFrame, layout=ACTUALS_LAYOUT,
     ``on_error='file'`` rejects a whole file holding a short line
     (``short_line``); ``'row'`` rejects only the short line itself.
     """
-    by_name = {f.name: f for f in layout}
-    df = distinct_lines(files_named(lines, FILE_SUFFIX))
-    df = (df.withColumn("text", strip_trailing_cr("line"))
-            .filter(F.col("text") != ""))
+    df = distinct_lines(record_lines(lines))
     short = F.length("text") < RECORD_WIDTH
     if on_error == "file":
         bad = F.max(short.cast("int")).over(Window.partitionBy("file_path")) == 1
@@ -104,7 +117,7 @@ def decode_fixed_width(lines: DataFrame, layout=ACTUALS_LAYOUT,
         bad = short
     df = df.withColumn("reject_reason", F.when(bad, F.lit("short_line")))
     ok = F.col("reject_reason").isNull()
-    decoded = {name: F.when(ok, field_expr(F.col("text"), by_name[name])) for name in fields}
+    decoded = {name: F.when(ok, field) for name, field in record_fields(layout, fields).items()}
     df = with_device(df).withColumns(decoded)
     return df.select("file_path", "line_no", "area", "device_id", *fields,
                      "reject_reason", "text", "landed_at")

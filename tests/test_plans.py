@@ -54,3 +54,13 @@ def test_fixed_width_scan_prunes_columns(spark, data_dir):
     plan = daily_store_production(spark, f"{data_dir}/sf0.001")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("name", [
+    "amount_consistency_check", "batch_production_summary", "daily_store_production", "heavy_hitter_products",
+    "hourly_label_throughput", "instruction_fulfilment", "master_price_mismatch", "product_daily_output",
+    "shift_production_summary", "trace_instructions"])
+def test_actuals_lines_are_shuffled_once(spark, data_dir, name):
+    plan = _plan(JOBS[name](spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(format" in plan
+    assert "hashpartitioning(file_path" not in plan
