@@ -75,6 +75,9 @@ class DeviceTable(ChangelogTable):
         if before is not None:
             rows = rows.filter(F.col("batch_id") < before)
         withdrawn = rows.filter("change = -1").select(*LINE, F.col("batch_id").alias("withdrawn_in"))
+        # Mostly there are none, which the files' statistics tell, and then no row needs to be compared.
+        if withdrawn.isEmpty():
+            return rows.select(*self.columns.fieldNames())
         return (rows.filter("change = 1")
                 .join(withdrawn, (rows["file_path"] == withdrawn["file_path"])
                       & (rows["line_no"] == withdrawn["line_no"])

@@ -9,11 +9,12 @@ processed are not read again and replayed batches are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetbridge.operators.commands import PENDING
+from fleetbridge.session import saved
 from fleetbridge.sources.audit import record_fields
 from fleetbridge.streaming.changelog import ChangelogTable
 from fleetbridge.streaming.device_table import DeviceTable, Scope
@@ -127,8 +128,7 @@ class ActualsLoader:
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
         """Load a batch; batch ids grow. A stopped load is completed by the next call with its id."""
-        from fleetbridge.operators.actuals import drop_recollected, rejected_lines
-        from fleetbridge.sources.landed import actuals_lines, with_device
+        from fleetbridge.sources.landed import actuals_lines, distinct_lines, with_device
 
         if self.history.has_batch(batch_id):
             return
@@ -136,10 +136,47 @@ class ActualsLoader:
         scope = Scope(lines)
         if not scope.areas:
             return
-        known = self.landed.read(scope, batch_id).select("file_path", "line_no")
-        self.landed.add(lines.join(known, ["file_path", "line_no"], "left_anti")
-                        .dropDuplicates(["file_path", "line_no"]), batch_id)
+        if self.landed.exists():
+            paths = saved(lines.select("file_path").distinct(), "loaded-files")
+            known = self.landed.read(scope, batch_id).join(paths, "file_path", "left_semi").select("file_path", "line_no")
+            known = saved(known, "known-lines")
+            lines = lines.join(known, ["file_path", "line_no"], "left_anti")
+            continued = not known.isEmpty()
+        else:
+            continued = False
+        self.landed.add(distinct_lines(lines), batch_id)
         here = (F.col("batch_id") == batch_id) & scope.condition
+        if continued:
+            self._load_continued(scope, here, batch_id)
+        else:
+            self._load_new(scope, here, batch_id)
+
+    def _load_new(self, scope: Scope, here: Column, batch_id: int) -> None:
+        """Load a batch of files of which no line came before: earlier lines stay, except copies that landed later."""
+        from fleetbridge.operators.actuals import drop_recollected, rejected_lines
+
+        landed = self.landed.changes().filter(here).select("file_path", "line_no", "line", "landed_at")
+        self.quarantine.add(rejected_lines(landed), batch_id)
+        self.staging.add(self._accepted(landed), batch_id)
+        new = self.staging.changes().filter(here).select(*self.staging.columns.fieldNames())
+        if not self.history.exists():
+            self.history.add(drop_recollected(new, ["line_key"]), batch_id)
+            return
+        # Few lines come again, so the keys of those are found first, and only their rows are compared.
+        before = self.history.read(scope, batch_id)
+        again = saved(before.select("line_key").join(new.select("line_key"), "line_key", "left_semi"), "repeated-lines")
+        old = before.join(again, "line_key", "left_semi")
+        first = saved(drop_recollected(new.join(again, "line_key", "left_semi").unionByName(old), ["line_key"]),
+                      "first-copies")
+        same = ["file_path", "line_no", "line_key"]
+        added = drop_recollected(new.join(again, "line_key", "left_anti"), ["line_key"])
+        self.history.add(added.unionByName(first.join(old, same, "left_anti")), batch_id,
+                         old.join(first, same, "left_anti"))
+
+    def _load_continued(self, scope: Scope, here: Column, batch_id: int) -> None:
+        """Load a batch with further lines of files that came before, which may change what became of those."""
+        from fleetbridge.operators.actuals import drop_recollected, rejected_lines
+
         touched = self.landed.changes().filter(here).select("file_path").distinct()
 
         def of_touched(rows: DataFrame) -> DataFrame:

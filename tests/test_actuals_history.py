@@ -63,3 +63,16 @@ def test_a_load_reads_only_its_devices(spark, scratch_dir):
     plan = loader.history.read(scope)._jdf.queryExecution().executedPlan().toString()
     filters = [part.split("PushedFilters")[0] for part in plan.split("PartitionFilters: ")[1:]]
     assert filters and all("in_area" in f and "bucket" in f for f in filters)
+
+
+def test_whole_files_that_landed_earlier_but_load_later(spark, scratch_dir):
+    ws = workspace(spark, [(1, "A01", "D0000", "B1", ts(1))])
+    everything = landed(spark, files())
+    loader = ActualsLoader(spark, f"{scratch_dir}/actuals", ws)
+    loader.load(everything.filter(F.hour("landed_at") >= 4), 0)
+    # Nothing is withdrawn yet, so reading compares no rows.
+    assert "Join" not in loader.history.read()._jdf.queryExecution().executedPlan().toString()
+    loader.load(everything.filter(F.hour("landed_at") < 4), 1)
+    assert found(loader, "history") == sorted(map(str, consolidated_actuals(everything, ws).collect()))
+    assert loader.history.changes().filter("change = -1").count() > 0
+    assert loader.staging.changes().filter("change = -1").isEmpty()
