@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetbridge.operators.registry import current_batch
 from fleetbridge.session import saved
 from fleetbridge.sources.fixed_width import damaged_files, decode_fixed_width, record_fields, record_lines
-from fleetbridge.sources.landed import occurrence, with_device
+from fleetbridge.sources.landed import distinct_lines, occurrence, with_device
 from fleetbridge.sources.positional_csv import (
     MAX_FIELDS,
     data_lines,
@@ -37,12 +37,12 @@ ACTUALS_COLUMNS = (
     "label_start", "text", "occurrence",
 )
 
-# Types of those columns and of ``line_key``, for tables that keep them.
+# Types of those columns, for tables that keep them.
 ACTUALS_SCHEMA = (
     "file_path string, line_no int, area string, device_id string, order_no string, landed_at timestamp, "
     "format string, product_id string, store_id string, shift_no string, machine_no string, process_date date, "
     "expiry_date date, unit_price long, actual_qty long, actual_weight long, actual_amount long, "
-    "pricing_mode string, label_start string, text string, occurrence int, line_key string")
+    "pricing_mode string, label_start string, text string, occurrence int")
 QUARANTINE_SCHEMA = (
     "file_path string, line_no int, area string, device_id string, reject_reason string, text string")
 
@@ -75,15 +75,20 @@ def accepted_csv(lines: DataFrame, workspace: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines of rejected files and rejected rows of both formats, with their reason."""
-    fixed, csv = decode_fixed_width(lines), decode_positional_csv(lines)
-    columns = ["file_path", "line_no", "area", "device_id", "reject_reason", "text"]
-    return (fixed.select(*columns).unionByName(csv.select(*columns))
-            .filter(F.col("reject_reason").isNotNull()))
+    # They are few, so they are found before copies are removed, which shuffles them.
+    damaged = saved(damaged_files(lines), "damaged-files")
+    short = record_lines(lines).join(damaged, "file_path", "left_semi").withColumn("reject_reason", F.lit("short_line"))
+    long = (data_lines(lines).filter(F.size(split_fields(F.col("text"))) > MAX_FIELDS)
+            .withColumn("reject_reason", F.lit("too_many_fields")))
+    columns = ["file_path", "line_no", "reject_reason", "text"]
+    found = short.select(*columns).unionByName(long.select(*columns)).repartitionByRange("file_path")
+    rejected = with_device(distinct_lines(found))
+    return rejected.select("file_path", "line_no", "area", "device_id", "reject_reason", "text")
 
 
 def with_line_key(accepted: DataFrame) -> DataFrame:
-    """Add ``line_key``, a checksum of the line's identity that joins without its text."""
-    return accepted.withColumn("line_key", F.md5(F.to_json(F.struct(*IDENTITY))))
+    """Add ``line_key``, a number that finds lines which may be copies: they have the same one, and few others do."""
+    return accepted.withColumn("line_key", F.xxhash64(*IDENTITY))
 
 
 def drop_recollected(accepted: DataFrame, identity=IDENTITY) -> DataFrame:
@@ -93,16 +98,31 @@ def drop_recollected(accepted: DataFrame, identity=IDENTITY) -> DataFrame:
     return accepted.withColumn("_earlier", earlier).filter(F.col("_earlier").isNull()).drop("_earlier")
 
 
+def with_fields(rows: DataFrame) -> DataFrame:
+    """Add the decoded fields of accepted lines, given their ``format`` and ``text``."""
+    fixed, csv, missing = record_fields(), typed_views(F.col("values")), F.lit(None)
+    fields = {name: F.when(F.col("format") == "fixed", fixed.get(name, missing)).otherwise(csv.get(name, missing))
+              for name in ACTUALS_COLUMNS if name in fixed or name in csv}
+    return (rows.withColumn("values", F.when(F.col("format") == "csv", split_fields(F.col("text"))))
+            .withColumns(fields).drop("values"))
+
+
+def first_copies(accepted: DataFrame) -> DataFrame:
+    """Like ``drop_recollected``, for many lines: only texts are shuffled, and each device's lines stay together."""
+    lines = accepted.select("file_path", "line_no", "landed_at", *IDENTITY).repartitionByRange("area", "device_id", "text")
+    return with_fields(drop_recollected(lines)).select(*ACTUALS_COLUMNS)
+
+
 def consolidated_actuals(lines: DataFrame, workspace: DataFrame,
                          formats=("fixed", "csv")) -> DataFrame:
     """All kept actuals lines of the chosen formats with decoded fields.
 
     Equal texts of a device meet in one shuffle, where they are numbered within
     their files and all but the first copies are dropped. Fields are decoded
-    after the shuffle, so that only the text itself goes through it.
+    of the lines that are kept, so that only the text itself is shuffled and sorted.
     """
     columns = ["format", "file_path", "line_no", "landed_at", "text"]
-    parts, missing = [], F.lit(None)
+    parts = []
     if "fixed" in formats:
         # Files with a short line are few, so their names are found first and every task can have them.
         damaged = saved(damaged_files(lines), "damaged-files")
@@ -114,13 +134,9 @@ def consolidated_actuals(lines: DataFrame, workspace: DataFrame,
     same_text = ["format", "area", "device_id", "text"]
     # A line that is registered twice gets the same number twice, so it is one more copy.
     in_file = Window.partitionBy(*same_text, "file_path").orderBy("line_no")
-    numbered = (uploaded.repartition(*same_text).withColumn("occurrence", F.dense_rank().over(in_file))
-                .withColumn("values", F.when(F.col("format") == "csv", split_fields(F.col("text")))))
-    fixed, csv = record_fields(), typed_views(F.col("values"))
-    fields = {name: F.when(F.col("format") == "fixed", fixed.get(name, missing)).otherwise(csv.get(name, missing))
-              for name in ACTUALS_COLUMNS if name in fixed or name in csv}
-    kept = drop_recollected(numbered.withColumns(fields), [*same_text, "occurrence"])
-    return stamp_batch(kept, workspace).select(*ACTUALS_COLUMNS)
+    numbered = uploaded.repartition(*same_text).withColumn("occurrence", F.dense_rank().over(in_file))
+    kept = drop_recollected(numbered, [*same_text, "occurrence"])
+    return stamp_batch(with_fields(kept), workspace).select(*ACTUALS_COLUMNS)
 
 
 def control_totals(kept: DataFrame) -> DataFrame:

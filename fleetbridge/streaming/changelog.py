@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetbridge.session import shuffles_removed
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,7 +50,8 @@ class ChangelogTable:
         if self.has_batch(batch_id):
             return False
         tmp = f"{self.path}/_tmp-{batch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(tmp, partitionBy=partition_by)
+        with shuffles_removed(df.sparkSession):
+            df.write.mode("errorifexists").parquet(tmp, partitionBy=partition_by, compression="zstd")
         fs, _, jvm = _fs(self.spark, self.path)
         target = jvm.org.apache.hadoop.fs.Path(self.batch_path(batch_id))
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), target):

@@ -96,6 +96,10 @@ def run_audit_alerts(spark: SparkSession, lines_folder: str, schema: T.StructTyp
 
 # Actuals ingest ----------------------------------------------------------------
 
+# A stored line stays as it is while these do.
+SAME = ["file_path", "line_no", "order_no", "occurrence"]
+
+
 class ActualsLoader:
     """Loads landed actuals lines of both formats into staging, quarantine and history.
 
@@ -144,7 +148,8 @@ class ActualsLoader:
             continued = not known.isEmpty()
         else:
             continued = False
-        self.landed.add(distinct_lines(lines), batch_id)
+        # Paths in order put a device's files into few tasks, so a load writes few files.
+        self.landed.add(distinct_lines(lines.repartitionByRange("file_path")), batch_id)
         here = (F.col("batch_id") == batch_id) & scope.condition
         if continued:
             self._load_continued(scope, here, batch_id)
@@ -153,29 +158,28 @@ class ActualsLoader:
 
     def _load_new(self, scope: Scope, here: Column, batch_id: int) -> None:
         """Load a batch of files of which no line came before: earlier lines stay, except copies that landed later."""
-        from fleetbridge.operators.actuals import drop_recollected, rejected_lines
+        from fleetbridge.operators.actuals import drop_recollected, first_copies, rejected_lines, with_line_key
 
         landed = self.landed.changes().filter(here).select("file_path", "line_no", "line", "landed_at")
         self.quarantine.add(rejected_lines(landed), batch_id)
-        self.staging.add(self._accepted(landed), batch_id)
+        self.staging.add(self._accepted(landed.repartitionByRange("file_path")), batch_id)
         new = self.staging.changes().filter(here).select(*self.staging.columns.fieldNames())
         if not self.history.exists():
-            self.history.add(drop_recollected(new, ["line_key"]), batch_id)
+            self.history.add(first_copies(new), batch_id)
             return
         # Few lines come again, so the keys of those are found first, and only their rows are compared.
-        before = self.history.read(scope, batch_id)
-        again = saved(before.select("line_key").join(new.select("line_key"), "line_key", "left_semi"), "repeated-lines")
+        new, before = with_line_key(new), with_line_key(self.history.read(scope, batch_id))
+        again = saved(before.select("line_key").join(new.select("line_key"), "line_key", "left_semi").distinct(),
+                      "repeated-lines")
         old = before.join(again, "line_key", "left_semi")
-        first = saved(drop_recollected(new.join(again, "line_key", "left_semi").unionByName(old), ["line_key"]),
-                      "first-copies")
-        same = ["file_path", "line_no", "line_key"]
-        added = drop_recollected(new.join(again, "line_key", "left_anti"), ["line_key"])
-        self.history.add(added.unionByName(first.join(old, same, "left_anti")), batch_id,
-                         old.join(first, same, "left_anti"))
+        first = saved(drop_recollected(new.join(again, "line_key", "left_semi").unionByName(old)), "first-copies")
+        added = first_copies(new.join(again, "line_key", "left_anti"))
+        self.history.add(added.unionByName(first.join(old, SAME, "left_anti").select(*added.columns)), batch_id,
+                         old.join(first, SAME, "left_anti"))
 
     def _load_continued(self, scope: Scope, here: Column, batch_id: int) -> None:
         """Load a batch with further lines of files that came before, which may change what became of those."""
-        from fleetbridge.operators.actuals import drop_recollected, rejected_lines
+        from fleetbridge.operators.actuals import drop_recollected, rejected_lines, with_line_key
 
         touched = self.landed.changes().filter(here).select("file_path").distinct()
 
@@ -185,19 +189,17 @@ class ActualsLoader:
         whole = of_touched(self.landed.read(scope, batch_id + 1)).drop("area", "device_id")
         reported = of_touched(self.quarantine.read(scope, batch_id)).select("file_path", "line_no")
         self.quarantine.add(rejected_lines(whole).join(reported, ["file_path", "line_no"], "left_anti"), batch_id)
-        self.staging.replace(of_touched(self.staging.read(scope, batch_id)), self._accepted(whole),
-                             ["file_path", "line_no", "line_key"], batch_id)
+        self.staging.replace(of_touched(self.staging.read(scope, batch_id)), self._accepted(whole), SAME, batch_id)
         # Only identities that the batch adds or withdraws can change their copy in the history.
-        keys = self.staging.changes().filter(here).select("line_key").distinct()
-        copies = self.staging.read(scope, batch_id + 1).join(keys, "line_key", "left_semi")
-        self.history.replace(self.history.read(scope, batch_id).join(keys, "line_key", "left_semi"),
-                             drop_recollected(copies), ["file_path", "line_no", "line_key"], batch_id)
+        keys = with_line_key(self.staging.changes().filter(here)).select("line_key").distinct()
+        copies = with_line_key(self.staging.read(scope, batch_id + 1)).join(keys, "line_key", "left_semi")
+        self.history.replace(with_line_key(self.history.read(scope, batch_id)).join(keys, "line_key", "left_semi"),
+                             drop_recollected(copies), SAME, batch_id)
 
     def _accepted(self, lines: DataFrame) -> DataFrame:
-        from fleetbridge.operators.actuals import accepted_csv, accepted_fixed_width, with_line_key
+        from fleetbridge.operators.actuals import accepted_csv, accepted_fixed_width
 
-        return with_line_key(accepted_fixed_width(lines, self.workspace)
-                             .unionByName(accepted_csv(lines, self.workspace)))
+        return accepted_fixed_width(lines, self.workspace).unionByName(accepted_csv(lines, self.workspace))
 
     def totals(self) -> DataFrame:
         from fleetbridge.operators.actuals import control_totals

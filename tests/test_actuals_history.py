@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
 from helpers import fw_line, landed, ts, workspace
 from pyspark.sql import functions as F
 
 from fleetbridge.operators.actuals import consolidated_actuals, rejected_lines
+from fleetbridge.session import saved
+from fleetbridge.streaming.changelog import ChangelogTable
 from fleetbridge.streaming.device_table import Scope
 from fleetbridge.streaming.jobs import ActualsLoader
 
@@ -76,3 +79,35 @@ def test_whole_files_that_landed_earlier_but_load_later(spark, scratch_dir):
     assert found(loader, "history") == sorted(map(str, consolidated_actuals(everything, ws).collect()))
     assert loader.history.changes().filter("change = -1").count() > 0
     assert loader.staging.changes().filter("change = -1").isEmpty()
+
+
+def test_a_load_writes_few_files(spark, scratch_dir):
+    lines = [(FIXED.format(1 + k % 2, k % 3, 10, k), [fw_line(product_id=f"{k:06}")] * 3, ts(5, 10)) for k in range(48)]
+    loader = ActualsLoader(spark, f"{scratch_dir}/actuals", workspace(spark, []))
+    joins = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joins, "false")  # as if there were too many lines to join tasks
+    try:
+        loader.load(landed(spark, lines).repartition(8), 0)
+    finally:
+        spark.conf.set(joins, "true")
+    assert loader.history.read().count() == 48 * 3
+    folders = loader.landed.changes().select("in_area", "bucket").distinct().count()
+    # A task that begins within a device adds a file.
+    for table in (loader.landed, loader.staging, loader.history):
+        assert len(table.changes().inputFiles()) <= folders + 8
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+
+def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
+    before = shuffle_files(spark)
+    saved(spark.range(1000).repartition(4, "id"), "rows")
+    ChangelogTable(spark, f"{scratch_dir}/table").write(spark.range(1000).repartition(4, "id"), 0)
+    # Spark removes them in the background.
+    until = time.monotonic() + 20
+    while shuffle_files(spark) - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
