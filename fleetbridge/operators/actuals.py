@@ -134,7 +134,9 @@ def consolidated_actuals(lines: DataFrame, workspace: DataFrame,
     same_text = ["format", "area", "device_id", "text"]
     # A line that is registered twice gets the same number twice, so it is one more copy.
     in_file = Window.partitionBy(*same_text, "file_path").orderBy("line_no")
-    numbered = uploaded.repartition(*same_text).withColumn("occurrence", F.dense_rank().over(in_file))
+    # A fixed number of tasks: joined by their size as compressed text, a few would sort most of the lines.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = uploaded.repartition(tasks, *same_text).withColumn("occurrence", F.dense_rank().over(in_file))
     kept = drop_recollected(numbered, [*same_text, "occurrence"])
     return stamp_batch(with_fields(kept), workspace).select(*ACTUALS_COLUMNS)
 

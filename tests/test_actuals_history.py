@@ -111,3 +111,8 @@ def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
     while shuffle_files(spark) - before and time.monotonic() < until:
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
+
+
+def test_consolidation_spreads_lines_over_all_tasks(spark):
+    kept = consolidated_actuals(landed(spark, files()), workspace(spark, []))
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
