@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from fleetbridge.session import ship_package
+from fleetbridge.session import ship_package, shuffles_removed
 
 CONTENT = ["area", "device_id", "file_name", "command_ids", "lines", "content"]
 MANIFEST = pa.schema([
@@ -142,7 +142,8 @@ def write_command_files(content: DataFrame, path: str, sent_at: str) -> DataFram
     ship_package(spark)
     spark.dataSource.register(CommandFiles)
     file = ["area", "device_id", "file_name", "command_ids"]
-    (content.repartition(*file).sortWithinPartitions(*file, "line_no").select(*CONTENT)
-     .write.format("command_files").mode("append").option("path", path).option("sent_at", sent_at).save())
+    pieces = content.repartition(*file).sortWithinPartitions(*file, "line_no").select(*CONTENT)
+    with shuffles_removed(spark):
+        pieces.write.format("command_files").mode("append").option("path", path).option("sent_at", sent_at).save()
     return spark.read.schema("command_id long, area string, device_id string, file_name string, path string, "
                              "lines long, bytes long, sha256 string").parquet(f"{path}/manifest")

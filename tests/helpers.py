@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import types as T
 
@@ -53,3 +54,16 @@ def workspace(spark, rows):
         T.StructField("device_id", T.StringType()), T.StructField("order_no", T.StringType()),
         T.StructField("updated_at", T.TimestampType())])
     return spark.createDataFrame(rows, schema)
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+
+def shuffle_files_left(spark, before: set[str], seconds: int = 20) -> set[str]:
+    """Shuffle files that are new since ``before`` and stay; Spark removes them in the background."""
+    until = time.monotonic() + seconds
+    while shuffle_files(spark) - before and time.monotonic() < until:
+        time.sleep(0.1)
+    return shuffle_files(spark) - before

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import random
-import time
 
-from helpers import fw_line, landed, ts, workspace
+from helpers import fw_line, landed, shuffle_files, shuffle_files_left, ts, workspace
 from pyspark.sql import functions as F
 
 from fleetbridge.operators.actuals import consolidated_actuals, rejected_lines
@@ -97,20 +96,11 @@ def test_a_load_writes_few_files(spark, scratch_dir):
         assert len(table.changes().inputFiles()) <= folders + 8
 
 
-def shuffle_files(spark) -> set[str]:
-    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
-
-
 def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
     before = shuffle_files(spark)
     saved(spark.range(1000).repartition(4, "id"), "rows")
     ChangelogTable(spark, f"{scratch_dir}/table").write(spark.range(1000).repartition(4, "id"), 0)
-    # Spark removes them in the background.
-    until = time.monotonic() + 20
-    while shuffle_files(spark) - before and time.monotonic() < until:
-        time.sleep(0.1)
-    assert not shuffle_files(spark) - before
+    assert not shuffle_files_left(spark, before)
 
 
 def test_consolidation_spreads_lines_over_all_tasks(spark):

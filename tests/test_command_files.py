@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from helpers import shuffle_files, shuffle_files_left
 from pyspark.sql import functions as F
 
 from fleetbridge.plans import dispatch, exports, files
@@ -83,3 +84,13 @@ def test_commands_with_the_same_file_take_its_space_once(spark, scratch_dir):
              for folder, _, names in os.walk(f"{scratch_dir}/pass/{top}") for name in names if not name.endswith(".crc")]
     assert [file.st_size for file in found] == [8000] * 6
     assert len({file.st_ino for file in found}) == 1
+
+
+def test_written_files_leave_no_shuffle_files(spark, scratch_dir):
+    before = shuffle_files(spark)
+    content = spark.range(100).selectExpr(
+        "'A01' as area", "'D0001' as device_id", "'HST0021.TXT' as file_name", "array(id) as command_ids",
+        "1 as line_no", "'one' as content", "1 as lines")
+    write_command_files(content, f"{scratch_dir}/pass", "20240101000000")
+    # Later, garbage collection would remove them in any case.
+    assert not shuffle_files_left(spark, before, seconds=1)
