@@ -13,6 +13,7 @@ spread over all tasks; totals are ordinary partial aggregations.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ QUARANTINE_SCHEMA = (
     "file_path string, line_no int, area string, device_id string, reject_reason string, text string")
 
 IDENTITY = ("format", "area", "device_id", "order_no", "text", "occurrence")
+# A task that consolidates lines sorts about so many; they take 200 to 300 MB.
+LINES_PER_TASK = 250_000
 
 
 def stamp_batch(decoded: DataFrame, workspace: DataFrame) -> DataFrame:
@@ -134,8 +137,9 @@ def consolidated_actuals(lines: DataFrame, workspace: DataFrame,
     same_text = ["format", "area", "device_id", "text"]
     # A line that is registered twice gets the same number twice, so it is one more copy.
     in_file = Window.partitionBy(*same_text, "file_path").orderBy("line_no")
-    # A fixed number of tasks: joined by their size as compressed text, a few would sort most of the lines.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The number of tasks grows with the lines, so that none sorts more when there are more. Joined by their size as
+    # compressed text, a few tasks would sort most of them.
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(lines.count() / LINES_PER_TASK))
     numbered = uploaded.repartition(tasks, *same_text).withColumn("occurrence", F.dense_rank().over(in_file))
     kept = drop_recollected(numbered, [*same_text, "occurrence"])
     return stamp_batch(with_fields(kept), workspace).select(*ACTUALS_COLUMNS)

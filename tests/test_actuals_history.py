@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from math import ceil
 
 from helpers import fw_line, landed, shuffle_files, shuffle_files_left, ts, workspace
 from pyspark.sql import functions as F
 
+from fleetbridge.operators import actuals
 from fleetbridge.operators.actuals import consolidated_actuals, rejected_lines
 from fleetbridge.session import saved
 from fleetbridge.streaming.changelog import ChangelogTable
@@ -106,3 +108,10 @@ def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
 def test_consolidation_spreads_lines_over_all_tasks(spark):
     kept = consolidated_actuals(landed(spark, files()), workspace(spark, []))
     assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_consolidation_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(actuals, "LINES_PER_TASK", 2)
+    lines = landed(spark, files() * 10)
+    kept = consolidated_actuals(lines, workspace(spark, []))
+    assert kept.rdd.getNumPartitions() == ceil(lines.count() / 2) > int(spark.conf.get("spark.sql.shuffle.partitions"))
